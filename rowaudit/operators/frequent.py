@@ -1,0 +1,56 @@
+"""Frequent items in one pass over the data.
+
+Each partition counts its keys exactly with pandas and keeps only those above
+``1/capacity`` of its own rows (the rest can hide at most that share of the partition).
+Merging the kept counts by key gives, for every key, an estimate at most ``N/capacity``
+below its true count, where N is the total number of rows.  Only the kept counts are
+shuffled: at most ``capacity`` per partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_TOTAL = "__total__"
+
+
+def _summaries(key: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        total = 0
+        for pdf in batches:
+            keys = pdf[key].dropna()
+            total += len(keys)
+            vc = keys.value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None:
+            return
+        kept = counts[counts > total / capacity]
+        yield pd.DataFrame(
+            {
+                "item": list(kept.index.astype(str)) + [None],
+                "count": list(kept.astype("int64").values) + [total],
+                "is_total": [False] * len(kept) + [True],
+            }
+        )
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, key: str, capacity: int) -> DataFrame:
+    """(item, est, total) for the keys kept by some partition, est >= true - N/capacity.
+
+    ``total`` is N, the number of non-NULL keys, repeated on every row.
+    """
+    summaries = df.select(key).mapInPandas(
+        _summaries(key, capacity), "item string, count long, is_total boolean"
+    )
+    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est"))
+    total = merged.filter("is_total").select(F.lit(1).alias("_one"), F.col("est").alias("total"))
+    # The total is a single row: a bounded broadcast.
+    items = merged.filter(~F.col("is_total")).withColumn("_one", F.lit(1))
+    return items.join(F.broadcast(total), "_one").select("item", "est", "total")
