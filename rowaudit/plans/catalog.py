@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rowaudit.plans import activity, profiling, quality, referrals, reporting
+from rowaudit.plans import activity, network, profiling, quality, referrals, reporting
 
 QUERIES = {
     # the audit and its steps
@@ -59,4 +59,8 @@ QUERIES = {
     "approx_grant_latency_quantiles": reporting.approx_grant_latency_quantiles,
     "approx_distinct_referees": reporting.approx_distinct_referees,
     "heavy_hitter_referrers": reporting.heavy_hitter_referrers,
+    # referral network
+    "referral_graph_components": network.referral_graph_components,
+    "referral_generations": network.referral_generations,
+    "referrer_influence_rank": network.referrer_influence_rank,
 }

@@ -300,11 +300,22 @@ REPORT_COLUMNS = [
 ]
 
 
+# Rows of one referral id differ in their exported state or in a repeated payment; these
+# columns order them so that numbering is reproducible.
+REPORT_TIE_BREAKERS = [
+    "updated_at_local",
+    "transaction_status",
+    "transaction_at_local",
+    "transaction_location",
+    "transaction_type",
+]
+
+
 def report(judged: DataFrame) -> DataFrame:
     """The 23-column report: a gap-free id in referral_id order, local times under the
     UTC names."""
     cols = [c if isinstance(c, str) else c[0] for c in REPORT_COLUMNS if c != "referral_details_id"]
-    numbered = sequential_id(judged.select(*cols), "referral_id", "referral_details_id")
+    numbered = sequential_id(judged.select(*cols), "referral_id", "referral_details_id", tie_breakers=REPORT_TIE_BREAKERS)
     return numbered.select(*[F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1]) for c in REPORT_COLUMNS])
 
 

@@ -32,8 +32,7 @@ def test_step_matches_sql(spark, sf01, name):
 
 def test_report_matches_sql(spark, sf01):
     rep = referrals.referral_audit(spark, sf01)
-    # Equal referral ids may take their consecutive numbers in either order.
-    assert_same_rows(rep, SQL["referral_audit"], sf01, drop=("referral_details_id",))
+    assert_same_rows(rep, SQL["referral_audit"], sf01)
     stats = rep.agg(
         F.min("referral_details_id"), F.max("referral_details_id"), F.count_distinct("referral_details_id"), F.count("*")
     ).first()
