@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from rowaudit.plans import activity, network, profiling, quality, referrals, reporting
+from rowaudit.plans import activity, network, profiling, quality, referrals, reporting, state
+from rowaudit.streaming import jobs
 
 QUERIES = {
     # the audit and its steps
@@ -63,4 +64,9 @@ QUERIES = {
     "referral_graph_components": network.referral_graph_components,
     "referral_generations": network.referral_generations,
     "referrer_influence_rank": network.referrer_influence_rank,
+    # keyed state and streams
+    "latest_referral_state": state.latest_referral_state,
+    "member_dimension_upsert": state.member_dimension_upsert,
+    "stream_reward_rollup": jobs.stream_reward_rollup,
+    "stream_latest_referral_state": jobs.stream_latest_referral_state,
 }
