@@ -144,40 +144,50 @@ def profile_table(df: DataFrame, table_name: str, normalize: bool = True) -> Dat
 def approx_profile_table(df: DataFrame, table_name: str, normalize: bool = True, exact_below: int = 100) -> DataFrame:
     """Profile with estimated distinct counts, for very large tables.
 
-    The distinct count comes from a HyperLogLog++ sketch (relative error about 1%);
-    columns whose estimate is small are then counted exactly, so counts under
-    ``exact_below`` are exact.  Samples are any three distinct values: the smallest,
-    the second smallest and the largest text, or all values of a small column.
-    Only one row of scalars per table reaches the Spark driver.
+    The values are unpivoted once to (column, text) and grouped by column: a
+    HyperLogLog++ sketch (relative error about 1%) estimates each distinct count, and
+    the same aggregate gives the smallest and largest text.  Columns whose estimate is
+    small are then counted exactly, so counts under ``exact_below`` are exact.  Samples
+    are three distinct values: the smallest, second smallest and largest text, or the
+    three smallest values of a small column.  One row per column reaches the driver.
     """
     if normalize:
         df = normalize_nulls_any_type(df)
-    fields = df.schema.fields
-    texts = [as_text(_ref(f.name), f.dataType) for f in fields]
-    sketch = df.agg(
-        *[F.approx_count_distinct(t, 0.01).alias(f"_d{i}") for i, t in enumerate(texts)],
-        *[F.min(t).alias(f"_lo{i}") for i, t in enumerate(texts)],
-        *[F.max(t).alias(f"_hi{i}") for i, t in enumerate(texts)],
-    ).first()
+    values = _values_as_text(df)
+    sketch = {
+        r["ordinal"]: r
+        for r in values.groupBy("ordinal")
+        .agg(
+            F.approx_count_distinct("value", 0.01).alias("est"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
+        )
+        .collect()
+    }
     # A sketch with 1% error puts any count under `exact_below` well below this bound.
-    small = [i for i in range(len(fields)) if sketch[f"_d{i}"] < 2 * exact_below]
-    large = [i for i in range(len(fields)) if i not in small]
-    parts = [_distinct_and_samples(_values_as_text(df, small))]
+    small = [i for i in range(len(df.columns)) if i not in sketch or sketch[i]["est"] < 2 * exact_below]
+    large = [i for i in range(len(df.columns)) if i not in small]
+    parts = [_distinct_and_samples(values.filter(F.col("ordinal").isin(small)))]
     if large:
-        second = df.agg(
-            *[F.min(F.when(texts[i] > F.lit(sketch[f"_lo{i}"]), texts[i])).alias(f"_s{i}") for i in large]
+        spark = df.sparkSession
+        # One row per large column: a bounded broadcast.
+        known = spark.createDataFrame(
+            [(i, int(sketch[i]["est"]), sketch[i]["lo"], sketch[i]["hi"]) for i in large],
+            "ordinal int, distinct_value_count long, lo string, hi string",
         )
-        rows = [
-            F.struct(
-                F.lit(i).alias("ordinal"),
-                F.lit(sketch[f"_d{i}"]).cast("long").alias("distinct_value_count"),
-                F.concat_ws(
-                    SAMPLE_SEPARATOR, F.lit(sketch[f"_lo{i}"]), F.col(f"_s{i}"), F.lit(sketch[f"_hi{i}"])
-                ).alias("sample_values"),
+        second = (
+            values.join(F.broadcast(known.select("ordinal", "lo")), "ordinal")
+            .filter(F.col("value") > F.col("lo"))
+            .groupBy("ordinal")
+            .agg(F.min("value").alias("second"))
+        )
+        parts.append(
+            known.join(second, "ordinal", "left").select(
+                "ordinal",
+                "distinct_value_count",
+                F.concat_ws(SAMPLE_SEPARATOR, "lo", "second", "hi").alias("sample_values"),
             )
-            for i in large
-        ]
-        parts.append(second.select(F.inline(F.array(*rows))))
+        )
     extra = reduce(DataFrame.unionByName, parts)
     return _finish(_column_stats(df, table_name), extra)
 

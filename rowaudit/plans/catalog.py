@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rowaudit.plans import activity, network, profiling, quality, referrals, reporting, state
-from rowaudit.streaming import jobs
+from rowaudit.streaming import hourly, jobs
 
 QUERIES = {
     # the audit and its steps
@@ -69,4 +69,5 @@ QUERIES = {
     "member_dimension_upsert": state.member_dimension_upsert,
     "stream_reward_rollup": jobs.stream_reward_rollup,
     "stream_latest_referral_state": jobs.stream_latest_referral_state,
+    "stream_hourly_grants": hourly.stream_hourly_grants,
 }
