@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rowaudit.plans import activity, network, profiling, quality, referrals, reporting, state
+from rowaudit.plans import activity, insights, network, profiling, quality, referrals, reporting, state
 from rowaudit.streaming import hourly, jobs
 
 QUERIES = {
@@ -70,4 +70,6 @@ QUERIES = {
     "stream_reward_rollup": jobs.stream_reward_rollup,
     "stream_latest_referral_state": jobs.stream_latest_referral_state,
     "stream_hourly_grants": hourly.stream_hourly_grants,
+    "referrer_anomaly_score": insights.referrer_anomaly_score,
+    "reward_demand_forecast": insights.reward_demand_forecast,
 }
