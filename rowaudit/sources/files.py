@@ -25,8 +25,9 @@ def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> Non
     """Write a headed CSV folder, replacing what is there.
 
     NULL is written as an empty field and the empty string as ``""``, so the two stay
-    apart when read back.  ``single_file`` funnels everything through one task and is
-    meant for small outputs only.
+    apart in the file (Spark's own CSV reader reads both back as NULL).  Times carry all
+    six fraction digits, so they read back exactly.  ``single_file`` funnels everything
+    through one task and is meant for small outputs only.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -34,8 +35,8 @@ def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> Non
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
 

@@ -50,11 +50,30 @@ def test_reason_null_exactly_when_valid(spark, sf01):
 
 
 def test_report_same_in_other_session_zone(spark, sf001):
-    before = sorted(map(tuple, referrals.referral_audit(spark, sf001).drop("referral_details_id").collect()), key=str)
+    def snapshot():
+        rep = referrals.referral_audit(spark, sf001)
+        # Local times are timestamp_ntz and must not move; verdicts must not change.
+        cols = ["referral_details_id", "referral_at", "transaction_at", "updated_at", "reward_granted_at",
+                "is_business_logic_valid", "fraud_reason"]
+        return sorted(tuple(r) for r in rep.select(*cols).collect())
+
+    before = snapshot()
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        after = sorted(map(tuple, referrals.referral_audit(spark, sf001).drop("referral_details_id").collect()), key=str)
+        after = snapshot()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Stored instants print in the session zone; local times and verdicts must not move.
-    assert len(before) == len(after)
+    assert before == after
+
+
+def test_report_same_for_any_partition_count(spark, sf001):
+    def snapshot():
+        return sorted(tuple(r) for r in referrals.referral_audit(spark, sf001).collect())
+
+    before = snapshot()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after
