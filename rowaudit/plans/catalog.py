@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from rowaudit.plans import activity, insights, network, profiling, quality, referrals, reporting, state
-from rowaudit.streaming import hourly, jobs
+from rowaudit.plans import activity, incremental, insights, network, profiling, quality, referrals, reporting, state
+from rowaudit.streaming import audit, hourly, jobs
 
 QUERIES = {
     # the audit and its steps
@@ -70,6 +70,8 @@ QUERIES = {
     "stream_reward_rollup": jobs.stream_reward_rollup,
     "stream_latest_referral_state": jobs.stream_latest_referral_state,
     "stream_hourly_grants": hourly.stream_hourly_grants,
+    "incremental_referral_audit": incremental.incremental_referral_audit,
+    "stream_referral_audit": audit.stream_referral_audit,
     "referrer_anomaly_score": insights.referrer_anomaly_score,
     "reward_demand_forecast": insights.reward_demand_forecast,
 }
