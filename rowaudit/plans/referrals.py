@@ -311,11 +311,18 @@ REPORT_TIE_BREAKERS = [
 ]
 
 
-def report(judged: DataFrame) -> DataFrame:
+def report(judged: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
     """The 23-column report: a gap-free id in referral_id order, local times under the
-    UTC names."""
+    UTC names.  ``key_sample`` (referral ids of the fact table) lets the numbering pick
+    its ranges without computing the joins twice."""
     cols = [c if isinstance(c, str) else c[0] for c in REPORT_COLUMNS if c != "referral_details_id"]
-    numbered = sequential_id(judged.select(*cols), "referral_id", "referral_details_id", tie_breakers=REPORT_TIE_BREAKERS)
+    numbered = sequential_id(
+        judged.select(*cols),
+        "referral_id",
+        "referral_details_id",
+        tie_breakers=REPORT_TIE_BREAKERS,
+        key_sample=key_sample,
+    )
     return numbered.select(*[F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1]) for c in REPORT_COLUMNS])
 
 
@@ -428,7 +435,8 @@ def rule_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def referral_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship report: one row per referral row, 23 columns, gap-free id."""
-    return report(judged_referrals(spark, source_dir))
+    t = _load(spark, source_dir)
+    return report(judge(details_from_tables(t)), key_sample=t["user_referrals"].select("referral_id"))
 
 
 def run_referral_audit(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

@@ -42,12 +42,9 @@ def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> Non
 
 
 def write_report(report: DataFrame, path: str, order_column: str = "referral_details_id") -> None:
-    """Write the audit report ordered by its id.
-
-    The report comes range-partitioned on the id's order, so sorting within partitions
-    keeps the global order across part files without another shuffle.
-    """
-    write_csv_folder(report.sortWithinPartitions(order_column), path)
+    """Write the audit report ordered by its id: a distributed range sort, so part
+    files follow each other in id order."""
+    write_csv_folder(report.orderBy(order_column), path)
 
 
 def write_profiles(profile: DataFrame, path: str) -> None:

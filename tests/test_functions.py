@@ -76,7 +76,7 @@ def test_grant_rollup_independent_maxima(spark):
 def test_sequential_id_gap_free_any_partitioning(spark):
     keys = [f"k{i % 37:03d}" for i in range(500)]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(7)
-    out = sequential_id(df, "k", "n", partitions=5).collect()
+    out = sequential_id(df, "k", "n", ranges=5).collect()
     ns = sorted(r.n for r in out)
     assert ns == list(range(1, 501))
     by_key = {}
@@ -87,6 +87,13 @@ def test_sequential_id_gap_free_any_partitioning(spark):
     assert all(b[0] == a[1] + 1 for a, b in zip(spans, spans[1:]))
 
 
+def test_sequential_id_with_null_keys_and_ties(spark):
+    rows = [(None, 1), ("b", 2), ("a", 3), ("b", 1), (None, 0), ("a", 3)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    out = [(r.n, r.k, r.t) for r in sequential_id(df, "k", "n", ranges=3, tie_breakers=["t"]).collect()]
+    assert sorted(out) == [(1, None, 0), (2, None, 1), (3, "a", 3), (4, "a", 3), (5, "b", 1), (6, "b", 2)]
+
+
 def test_prior_max_matches_brute_force(spark):
     import random
 
