@@ -104,22 +104,23 @@ def _values_as_text(df: DataFrame, columns: list[int] | None = None) -> DataFram
     return df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull())
 
 
-def _distinct_and_samples(values: DataFrame) -> DataFrame:
-    """Exact distinct count and the smallest values per column, from (ordinal, value)."""
-    distinct = values.select("ordinal", "value").distinct()
-    counts = distinct.groupBy("ordinal").agg(F.count(F.lit(1)).alias("distinct_value_count"))
-    w = Window.partitionBy("ordinal").orderBy("value")
+def _distinct_and_samples(values: DataFrame, keys: tuple[str, ...] = ("ordinal",)) -> DataFrame:
+    """Exact distinct count and the smallest values per column, from (keys..., value)."""
+    k = list(keys)
+    distinct = values.select(*k, "value").distinct()
+    counts = distinct.groupBy(*k).agg(F.count(F.lit(1)).alias("distinct_value_count"))
+    w = Window.partitionBy(*k).orderBy("value")
     smallest = (
         distinct.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= SAMPLE_SIZE)
-        .groupBy("ordinal")
+        .groupBy(*k)
         .agg(F.array_join(F.sort_array(F.collect_list("value")), SAMPLE_SEPARATOR).alias("sample_values"))
     )
-    return counts.join(smallest, "ordinal", "full")
+    return counts.join(smallest, k, "full")
 
 
-def _finish(stats: DataFrame, extra: DataFrame) -> DataFrame:
-    out = stats.join(extra, "ordinal", "left")
+def _finish(stats: DataFrame, extra: DataFrame, keys: tuple[str, ...] = ("ordinal",)) -> DataFrame:
+    out = stats.join(extra, list(keys), "left")
     return out.select(
         "table_name",
         "column_name",
@@ -141,22 +142,26 @@ def profile_table(df: DataFrame, table_name: str, normalize: bool = True) -> Dat
     return _finish(_column_stats(df, table_name), _distinct_and_samples(_values_as_text(df)))
 
 
-def approx_profile_table(df: DataFrame, table_name: str, normalize: bool = True, exact_below: int = 100) -> DataFrame:
-    """Profile with estimated distinct counts, for very large tables.
-
-    The values are unpivoted once to (column, text) and grouped by column: a
-    HyperLogLog++ sketch (relative error about 1%) estimates each distinct count, and
-    the same aggregate gives the smallest and largest text.  Columns whose estimate is
-    small are then counted exactly, so counts under ``exact_below`` are exact.  Samples
-    are three distinct values: the smallest, second smallest and largest text, or the
-    three smallest values of a small column.  One row per column reaches the driver.
+def approx_profile_tables(tables: dict[str, DataFrame], normalize: bool = True, exact_below: int = 100) -> DataFrame:
+    """Profiles with estimated distinct counts, for very large tables.
+
+    The values of all tables are unpivoted to (table, column, text) and grouped by
+    column in one job: a HyperLogLog++ sketch (relative error about 1%) estimates each
+    distinct count, and the same aggregate gives the smallest and largest text.  Columns
+    whose estimate is small are then counted exactly, so counts under ``exact_below`` are
+    exact.  Samples are three distinct values: the smallest, second smallest and largest
+    text, or the three smallest values of a small column.  One row per column reaches
+    the Spark driver.
     """
-    if normalize:
-        df = normalize_nulls_any_type(df)
-    values = _values_as_text(df)
+    keys = ("table_name", "ordinal")
+    prepared = {name: normalize_nulls_any_type(df) if normalize else df for name, df in tables.items()}
+    values = reduce(
+        DataFrame.unionByName,
+        [_values_as_text(df).withColumn("table_name", F.lit(name)) for name, df in prepared.items()],
+    )
     sketch = {
-        r["ordinal"]: r
-        for r in values.groupBy("ordinal")
+        (r["table_name"], r["ordinal"]): r
+        for r in values.groupBy(*keys)
         .agg(
             F.approx_count_distinct("value", 0.01).alias("est"),
             F.min("value").alias("lo"),
@@ -164,32 +169,39 @@ def approx_profile_table(df: DataFrame, table_name: str, normalize: bool = True,
         )
         .collect()
     }
+    every = [(name, i) for name, df in prepared.items() for i in range(len(df.columns))]
     # A sketch with 1% error puts any count under `exact_below` well below this bound.
-    small = [i for i in range(len(df.columns)) if i not in sketch or sketch[i]["est"] < 2 * exact_below]
-    large = [i for i in range(len(df.columns)) if i not in small]
-    parts = [_distinct_and_samples(values.filter(F.col("ordinal").isin(small)))]
+    large = [c for c in every if c in sketch and sketch[c]["est"] >= 2 * exact_below]
+    spark = next(iter(prepared.values())).sparkSession
+    # One row per column: bounded broadcasts.
+    large_cols = spark.createDataFrame(
+        [(t, i, int(sketch[(t, i)]["est"]), sketch[(t, i)]["lo"], sketch[(t, i)]["hi"]) for t, i in large],
+        "table_name string, ordinal int, distinct_value_count long, lo string, hi string",
+    )
+    small_values = values.join(F.broadcast(large_cols.select(*keys)), list(keys), "left_anti")
+    parts = [_distinct_and_samples(small_values, keys)]
     if large:
-        spark = df.sparkSession
-        # One row per large column: a bounded broadcast.
-        known = spark.createDataFrame(
-            [(i, int(sketch[i]["est"]), sketch[i]["lo"], sketch[i]["hi"]) for i in large],
-            "ordinal int, distinct_value_count long, lo string, hi string",
-        )
         second = (
-            values.join(F.broadcast(known.select("ordinal", "lo")), "ordinal")
+            values.join(F.broadcast(large_cols.select(*keys, "lo")), list(keys))
             .filter(F.col("value") > F.col("lo"))
-            .groupBy("ordinal")
+            .groupBy(*keys)
             .agg(F.min("value").alias("second"))
         )
         parts.append(
-            known.join(second, "ordinal", "left").select(
-                "ordinal",
+            large_cols.join(second, list(keys), "left").select(
+                *keys,
                 "distinct_value_count",
                 F.concat_ws(SAMPLE_SEPARATOR, "lo", "second", "hi").alias("sample_values"),
             )
         )
     extra = reduce(DataFrame.unionByName, parts)
-    return _finish(_column_stats(df, table_name), extra)
+    stats = reduce(DataFrame.unionByName, [_column_stats(df, name) for name, df in prepared.items()])
+    return _finish(stats, extra, keys)
+
+
+def approx_profile_table(df: DataFrame, table_name: str, normalize: bool = True, exact_below: int = 100) -> DataFrame:
+    """:func:`approx_profile_tables` for a single table."""
+    return approx_profile_tables({table_name: df}, normalize, exact_below)
 
 
 def union_profiles(profiles: list[DataFrame]) -> DataFrame:

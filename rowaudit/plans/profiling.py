@@ -12,7 +12,7 @@ from rowaudit.functions.flags import lenient_bool, strict_true
 from rowaudit.functions.nulls import is_null_token, null_token_kind
 from rowaudit.operators.profile import (
     PROFILE_COLUMNS,
-    approx_profile_table,
+    approx_profile_tables,
     profile_table,
     union_profiles,
 )
@@ -37,7 +37,7 @@ def run_profiling(spark: SparkSession, source_dir: str, output_dir: str) -> Data
 def approx_profile(spark: SparkSession, source_dir: str, tables=REFERRAL_TABLES) -> DataFrame:
     """The profile with sketched distinct counts, for loads too large to count exactly."""
     raw = load_tables(spark, source_dir, tables, on_missing="skip", raw=True)
-    return union_profiles([approx_profile_table(df, name) for name, df in raw.items()]).select(*PROFILE_COLUMNS)
+    return approx_profile_tables(raw).select(*PROFILE_COLUMNS)
 
 
 def null_token_census(spark: SparkSession, source_dir: str, tables=REFERRAL_TABLES) -> DataFrame:
