@@ -99,6 +99,7 @@ def hourly_counts(logs: DataFrame) -> DataFrame:
 
 
 def hourly_grant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reward-log events, grants and referrals per UTC hour of event time."""
     return hourly_counts(load_table(spark, source_dir, "user_referral_logs"))
 
 

@@ -344,18 +344,23 @@ def normalized_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def member_current_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per member: its lowest-id snapshot, deleted flag read leniently."""
     return member_current(load_table(spark, source_dir, "user_logs"))
 
 
 def lead_current_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per lead: its lowest-id snapshot as stored."""
     return lead_current(load_table(spark, source_dir, "lead_log"))
 
 
 def reward_log_rollup_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per referral id of the reward log: ever granted, last grant, greatest
+    granting transaction id."""
     return reward_log_rollup(load_table(spark, source_dir, "user_referral_logs"))
 
 
 def reward_days_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each reward's text value as a number of days (first run of digits)."""
     return reward_days(load_table(spark, source_dir, "referral_rewards"))
 
 
