@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowaudit.functions.text import title_case
 from rowaudit.functions.time import DEFAULT_ZONE, local_wallclock, month_start, utc_date
 from rowaudit.operators.lookup import Lookup, enrich
+from rowaudit.operators.ordered import previous_in_key
 from rowaudit.operators.sessions import gap_runs
 from rowaudit.plans.referrals import (
     UNKNOWN,
@@ -109,21 +110,14 @@ SNAPSHOT_COLUMNS = ["name", "phone_number", "homeclub", "timezone_homeclub", "me
 
 def member_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive snapshots of a member (by id) that differ, and which columns changed."""
-    ul = load_table(spark, source_dir, "user_logs")
-    w = Window.partitionBy("user_id").orderBy("id")
-    prev = ul.select(
-        "user_id",
-        "id",
-        F.lag("id").over(w).alias("from_id"),
-        *SNAPSHOT_COLUMNS,
-        *[F.lag(c).over(w).alias(f"_p_{c}") for c in SNAPSHOT_COLUMNS],
-    ).filter(F.col("from_id").isNotNull())
+    ul = load_table(spark, source_dir, "user_logs").select("user_id", "id", *SNAPSHOT_COLUMNS)
+    prev = previous_in_key(ul, "user_id", "id", SNAPSHOT_COLUMNS, prefix="_p_").filter(F.col("_p_id").isNotNull())
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c)) for c in SNAPSHOT_COLUMNS]),
         lambda x: x.isNotNull(),
     )
     return (
-        prev.select("user_id", "from_id", F.col("id").alias("to_id"), changed.alias("changed"))
+        prev.select("user_id", F.col("_p_id").alias("from_id"), F.col("id").alias("to_id"), changed.alias("changed"))
         .filter(F.size("changed") > 0)
     )
 
@@ -148,12 +142,10 @@ def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("referral_id", "updated_at", "user_referral_status_id")
         .dropDuplicates(["referral_id", "updated_at"])
     )
-    w = Window.partitionBy("referral_id").orderBy("updated_at")
-    pairs = states.select(
-        F.lag("user_referral_status_id").over(w).alias("from_status_id"),
-        F.col("user_referral_status_id").alias("to_status_id"),
-        F.row_number().over(w).alias("_n"),
-    ).filter(F.col("_n") > 1)
+    pairs = previous_in_key(states, "referral_id", "updated_at", ["user_referral_status_id"], prefix="_p_")
+    pairs = pairs.filter(F.col("_p_updated_at").isNotNull()).select(
+        F.col("_p_user_referral_status_id").alias("from_status_id"), F.col("user_referral_status_id").alias("to_status_id")
+    )
     return pairs.groupBy("from_status_id", "to_status_id").agg(F.count(F.lit(1)).alias("transitions"))
 
 
