@@ -165,7 +165,7 @@ def grant_latency_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         ),
     )
     ranked = lat.join(stats.select("club", F.ceil(F.col("n") / 2).alias("_k")), "club")
-    median = value_at_rank(ranked, ["club"], "latency_us", "_k", bucket_width=HOUR_US)
+    median = value_at_rank(ranked, ["club"], "latency_us", "_k")
     return stats.join(median, "club", "left").select(
         "club", "n", "min_hours", "max_hours", "mean_hours", (F.col("latency_us") / HOUR_US).alias("median_hours")
     )

@@ -119,3 +119,24 @@ def test_gap_runs_matches_brute_force(spark):
         want.append(("a", base + dt.timedelta(minutes=m), run))
         prev = m
     assert got == sorted(want + [("b", base, 1)])
+
+
+def test_value_at_rank_matches_sorting(spark):
+    import random
+
+    from rowaudit.operators.quantiles import value_at_rank
+
+    rnd = random.Random(3)
+    rows = []
+    for g, n in [("a", 1), ("b", 2), ("c", 57), ("d", 400)]:
+        for _ in range(n):
+            rows.append((g, rnd.choice([rnd.randint(-10**13, 10**13), rnd.randint(-5, 5), 7_200_000_123])))
+    df = spark.createDataFrame(rows, "g string, v long")
+    for q in (0.5, 0.9, 1.0):
+        import math
+
+        ks = {g: max(1, math.ceil(q * sum(1 for x, _ in rows if x == g))) for g in "abcd"}
+        ranked = df.join(spark.createDataFrame(list(ks.items()), "g string, k long"), "g")
+        got = {r.g: r.v for r in value_at_rank(ranked, ["g"], "v", "k").collect()}
+        want = {g: sorted(v for x, v in rows if x == g)[ks[g] - 1] for g in "abcd"}
+        assert got == want
