@@ -95,7 +95,7 @@ def lead_current(lead_log: DataFrame) -> DataFrame:
     )
 
 
-def granted_flag(log: DataFrame | None = None) -> Column:
+def granted_flag() -> Column:
     """A reward-log row grants when its flag text, upper-cased, is exactly TRUE."""
     return strict_true("is_reward_granted")
 
@@ -259,8 +259,7 @@ def judge(details: DataFrame) -> DataFrame:
     valid, invalid = reward_rules(details)
     flags = {r.code.lower(): holds(r.condition) for r in valid + invalid}
     df = details.withColumns(flags)
-    is_valid = F.col("v1") | F.col("v2")
-    df = df.withColumn("is_business_logic_valid", is_valid)
+    df = df.withColumn("is_business_logic_valid", verdict([Rule(r.code, F.col(r.code.lower())) for r in valid]))
     df = df.withColumn(
         "fraud_reason",
         first_reason(
