@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rowaudit.plans.catalog import QUERIES
@@ -9,9 +11,7 @@ from rowaudit.plans.oracle import reference_sql
 from tests.conftest import assert_same_rows
 
 SQL = reference_sql()
-# The audit report is compared without its id (equal referral ids may swap numbers);
-# its own test checks the ids.
-CHECKED = sorted(n for n in SQL if n in QUERIES and n != "referral_audit")
+CHECKED = sorted(n for n in SQL if n in QUERIES)
 
 
 @pytest.mark.parametrize("name", CHECKED)
@@ -19,5 +19,11 @@ def test_query_matches_sql(spark, sf01, name):
     assert_same_rows(QUERIES[name](spark, sf01), SQL[name], sf01)
 
 
+@pytest.mark.parametrize("name", CHECKED)
+def test_query_matches_sql_on_odd_tables(spark, name):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(QUERIES[name](spark, odd), SQL[name], odd)
+
+
 def test_every_sql_has_a_query():
     assert set(SQL) <= set(QUERIES)
