@@ -25,5 +25,16 @@ def test_query_matches_sql_on_odd_tables(spark, name):
     assert_same_rows(QUERIES[name](spark, odd), SQL[name], odd)
 
 
+@pytest.mark.parametrize("name", CHECKED)
+def test_query_independent_of_session_zone(spark, sf001, name):
+    # A zone with a half-hour offset catches hour, day and month cuts taken in the session zone.
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = QUERIES[name](spark, sf001)
+        assert_same_rows(df, SQL[name], sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_every_sql_has_a_query():
     assert set(SQL) <= set(QUERIES)
