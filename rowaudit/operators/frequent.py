@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowaudit.session import ensure_checkpoint_dir
+
 _TOTAL = "__total__"
 
 
@@ -46,11 +48,11 @@ def frequent_items(df: DataFrame, key: str, capacity: int) -> DataFrame:
 
     ``total`` is N, the number of non-NULL keys, repeated on every row.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     summaries = df.select(key).mapInPandas(
         _summaries(key, capacity), "item string, count long, is_total boolean"
     )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est"))
-    total = merged.filter("is_total").select(F.lit(1).alias("_one"), F.col("est").alias("total"))
-    # The total is a single row: a bounded broadcast.
-    items = merged.filter(~F.col("is_total")).withColumn("_one", F.lit(1))
-    return items.join(F.broadcast(total), "_one").select("item", "est", "total")
+    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est")).checkpoint(eager=True)
+    # N is a single number, read back once.
+    total = merged.filter("is_total").agg(F.sum("est")).first()[0] or 0
+    return merged.filter(~F.col("is_total")).select("item", "est", F.lit(total).cast("long").alias("total"))

@@ -96,38 +96,40 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: floa
 
     Links are directed and counted once; self-links are dropped.  The rank of nodes
     without outgoing links is spread evenly over all nodes, so ranks keep summing to 1.
-    The dangling total is a one-row aggregate joined by a constant key.
+    Each round's ranks are checkpointed, and that round's dangling total, a single
+    number, is read back to the Spark driver and enters the next round as a literal.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    v = nodes.select("node").distinct().checkpoint(eager=True)
-    n = v.count()
+    v = nodes.select("node").distinct()
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
     base = v.join(outdeg, "node", "left").withColumn("out", F.coalesce("out", F.lit(0))).checkpoint(eager=True)
-    e = e.checkpoint(eager=True)
+    n = base.count()
+    links = (
+        e.join(outdeg.withColumnRenamed("node", "src"), "src")
+        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+        .checkpoint(eager=True)
+    )
     ranks = base.withColumn("rank", F.lit(1.0 / n))
-    for i in range(1, rounds + 1):
+    for _ in range(rounds):
+        dangling = ranks.filter(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
-            ranks.filter(F.col("out") > 0)
-            .join(e, ranks["node"] == e["src"])
+            ranks.select(F.col("node").alias("src"), "rank")
+            .join(links, "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") / F.col("out")).alias("_in"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"))
         )
-        dangling = ranks.filter(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-        dangling = dangling.withColumn("_one", F.lit(1))
-        nxt = (
+        ranks = (
             ranks.select("node", "out")
             .join(contrib, "node", "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling), "_one")
             .select(
                 "node",
                 "out",
                 (
                     F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_d") / F.lit(n))
+                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n))
                 ).alias("rank"),
             )
+            .checkpoint(eager=True)
         )
-        ranks = _cut(nxt, i)
     return ranks.select("node", "rank")

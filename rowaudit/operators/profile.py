@@ -135,11 +135,25 @@ def _finish(stats: DataFrame, extra: DataFrame, keys: tuple[str, ...] = ("ordina
     )
 
 
+def profile_tables(tables: dict[str, DataFrame], normalize: bool = True) -> DataFrame:
+    """Exact profiles of several tables: one row per table and column.
+
+    Each table gets its wide aggregate; the values of all tables share one unpivot and
+    one de-duplication, so the number of shuffles does not grow with the tables.
+    """
+    keys = ("table_name", "ordinal")
+    prepared = {name: normalize_nulls_any_type(df) if normalize else df for name, df in tables.items()}
+    values = reduce(
+        DataFrame.unionByName,
+        [_values_as_text(df).withColumn("table_name", F.lit(name)) for name, df in prepared.items()],
+    )
+    stats = reduce(DataFrame.unionByName, [_column_stats(df, name) for name, df in prepared.items()])
+    return _finish(stats, _distinct_and_samples(values, keys), keys)
+
+
 def profile_table(df: DataFrame, table_name: str, normalize: bool = True) -> DataFrame:
-    """Exact profile of one table: one row per column, in the schema's column order."""
-    if normalize:
-        df = normalize_nulls_any_type(df)
-    return _finish(_column_stats(df, table_name), _distinct_and_samples(_values_as_text(df)))
+    """Exact profile of one table: one row per column."""
+    return profile_tables({table_name: df}, normalize)
 
 
 def approx_profile_tables(tables: dict[str, DataFrame], normalize: bool = True, exact_below: int = 100) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowaudit.functions.time import month_start
 from rowaudit.operators.sessions import gap_runs
 from rowaudit.plans.referrals import judged_referrals, member_current
+from rowaudit.session import ensure_checkpoint_dir
 from rowaudit.sources.tables import load_table
 
 # Per-referrer behaviour features scored against the population of referrers.
@@ -60,17 +61,18 @@ def referrer_anomaly_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual each referrer is: the largest robust z-score of its features.
 
     The median and median absolute deviation of each feature over all referrers are
-    learned with bounded-size quantile sketches (one row of statistics, broadcast).
+    learned with bounded-size quantile sketches (one row of statistics).
     """
-    feats = referrer_features(spark, source_dir)
-    med = feats.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in ANOMALY_FEATURES])
-    med = med.select(*[F.col(c).cast("double").alias(f"_m_{c}") for c in ANOMALY_FEATURES], F.lit(1).alias("_one"))
-    x = feats.withColumn("_one", F.lit(1)).join(F.broadcast(med), "_one")
+    ensure_checkpoint_dir(spark)
+    feats = referrer_features(spark, source_dir).checkpoint(eager=True)
+    # Population statistics are one row of numbers, read back and used as literals.
+    med = feats.agg(*[F.percentile_approx(c, 0.5, 10000).cast("double").alias(c) for c in ANOMALY_FEATURES]).first()
+    x = feats.withColumns({f"_m_{c}": F.lit(med[c]).cast("double") for c in ANOMALY_FEATURES})
     dev = x.agg(
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"_m_{c}")), 0.5, 10000).alias(f"_d_{c}") for c in ANOMALY_FEATURES],
         *[F.avg(F.abs(F.col(c) - F.col(f"_m_{c}"))).alias(f"_a_{c}") for c in ANOMALY_FEATURES],
-    ).withColumn("_one", F.lit(1))
-    x = x.join(F.broadcast(dev), "_one")
+    ).first()
+    x = x.withColumns({k: F.lit(dev[k]).cast("double") for k in dev.asDict()})
     # 1.4826 * MAD estimates the standard deviation of normal data; when most referrers
     # share one value the MAD is 0 and the mean absolute deviation (times 1.2533) stands in.
     z = {

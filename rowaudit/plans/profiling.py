@@ -13,8 +13,7 @@ from rowaudit.functions.nulls import is_null_token, null_token_kind
 from rowaudit.operators.profile import (
     PROFILE_COLUMNS,
     approx_profile_tables,
-    profile_table,
-    union_profiles,
+    profile_tables,
 )
 from rowaudit.sources.files import write_profiles
 from rowaudit.sources.tables import REFERRAL_TABLES, load_tables
@@ -24,7 +23,7 @@ def profile_all_tables(spark: SparkSession, source_dir: str, tables=REFERRAL_TAB
     """Exact profile of every column of every table present (missing tables are skipped
     with a warning)."""
     raw = load_tables(spark, source_dir, tables, on_missing="skip", raw=True)
-    return union_profiles([profile_table(df, name) for name, df in raw.items()]).select(*PROFILE_COLUMNS)
+    return profile_tables(raw).select(*PROFILE_COLUMNS)
 
 
 def run_profiling(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
