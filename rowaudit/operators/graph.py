@@ -56,7 +56,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .distinct()
         )
         nxt = small.checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct pairs: they differ exactly when a full outer join
+        # on the pair leaves a side empty.
+        diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+        changed = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break

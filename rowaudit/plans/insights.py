@@ -95,7 +95,8 @@ def reward_demand_forecast(spark: SparkSession, source_dir: str, history: int =
     per = j.groupBy("referral_id").agg(
         F.max("num_reward_days").alias("days"),
         F.max("reward_granted_at").alias("granted_at"),
-        F.first("referrer_homeclub").alias("club"),
+        # A referral's states may name different referrers; take one club deterministically.
+        F.max("referrer_homeclub").alias("club"),
     )
     monthly = per.groupBy("club", month_start("granted_at").alias("month")).agg(F.sum("days").alias("days"))
     w = Window.partitionBy("club").orderBy(F.col("month").desc())
