@@ -187,6 +187,7 @@ def late_log_rows(spark: SparkSession, source_dir: str, late_seconds: int = 24 *
     scanned = prior_max(logs, "id", "created_at", "_seen")
     lateness = F.unix_micros(F.col("_seen")) - F.unix_micros(F.col("created_at"))
     late = scanned.filter(lateness > late_seconds * 1_000_000)
+    # Rows sharing an id are copies, so whole-row distinct keeps one per id.
     return late.select(
         "id", "user_referral_id", "created_at", F.floor(lateness / 1_000_000).cast("long").alias("lateness_seconds")
-    ).dropDuplicates(["id"])
+    ).distinct()
