@@ -10,6 +10,7 @@ from rowaudit.functions.time import month_start
 from rowaudit.operators.frequent import frequent_items
 from rowaudit.operators.quantiles import value_at_rank
 from rowaudit.plans.referrals import FAILED, PENDING, SUCCESSFUL, UNKNOWN, judged_referrals
+from rowaudit.session import ensure_checkpoint_dir
 from rowaudit.sources.tables import load_table
 
 
@@ -153,8 +154,13 @@ HOUR_US = 3600 * 1_000_000
 
 
 def grant_latency_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact min, max, mean and lower median of payment-to-grant hours per club."""
-    lat = _latencies(spark, source_dir)
+    """Exact min, max, mean and lower median of payment-to-grant hours per club.
+
+    The latencies (two narrow columns) are read several times by the rank search, so
+    they are checkpointed once instead of re-running the audit joins each time.
+    """
+    ensure_checkpoint_dir(spark)
+    lat = _latencies(spark, source_dir).checkpoint(eager=True)
     stats = lat.groupBy("club").agg(
         F.count(F.lit(1)).alias("n"),
         (F.min("latency_us") / HOUR_US).alias("min_hours"),
