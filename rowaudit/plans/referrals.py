@@ -300,9 +300,11 @@ REPORT_COLUMNS = [
 
 
 # Rows of one referral id differ in their exported state or in a repeated payment; these
-# columns order them so that numbering is reproducible.
+# columns order them so that numbering is reproducible.  The UTC update time comes first:
+# ranges of the numbering are cut on (referral_id, update time), so even one referral
+# with very many rows is spread over several tasks.
 REPORT_TIE_BREAKERS = [
-    "updated_at_local",
+    "_updated_utc",
     "transaction_status",
     "transaction_at_local",
     "transaction_location",
@@ -316,11 +318,12 @@ def report(judged: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
     its ranges without computing the joins twice."""
     cols = [c if isinstance(c, str) else c[0] for c in REPORT_COLUMNS if c != "referral_details_id"]
     numbered = sequential_id(
-        judged.select(*cols),
+        judged.select(*cols, F.col("updated_at").alias("_updated_utc")),
         "referral_id",
         "referral_details_id",
         tie_breakers=REPORT_TIE_BREAKERS,
         key_sample=key_sample,
+        split_depth=2,
     )
     return numbered.select(*[F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1]) for c in REPORT_COLUMNS])
 
@@ -440,7 +443,8 @@ def rule_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def referral_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship report: one row per referral row, 23 columns, gap-free id."""
     t = _load(spark, source_dir)
-    return report(judge(details_from_tables(t)), key_sample=t["user_referrals"].select("referral_id"))
+    keys = t["user_referrals"].select("referral_id", F.col("updated_at").alias("_updated_utc"))
+    return report(judge(details_from_tables(t)), key_sample=keys)
 
 
 def run_referral_audit(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

@@ -140,3 +140,14 @@ def test_value_at_rank_matches_sorting(spark):
         got = {r.g: r.v for r in value_at_rank(ranked, ["g"], "v", "k").collect()}
         want = {g: sorted(v for x, v in rows if x == g)[ks[g] - 1] for g in "abcd"}
         assert got == want
+
+
+def test_sequential_id_spreads_a_hot_key(spark):
+    # One key holds most rows; ranges are cut on (key, t), so it spans several ranges.
+    rows = [("hot", i) for i in range(400)] + [(f"k{i:02d}", i) for i in range(40)] + [("hot", None)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    out = sequential_id(df, "k", "n", ranges=6, tie_breakers=["t"], split_depth=2).collect()
+    got = sorted((r.n, r.k, r.t) for r in out)
+    want = sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1]))
+    assert [(k, t) for _, k, t in got] == want
+    assert [n for n, _, _ in got] == list(range(1, len(rows) + 1))
