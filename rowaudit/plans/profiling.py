@@ -19,16 +19,16 @@ from rowaudit.sources.files import write_profiles
 from rowaudit.sources.tables import REFERRAL_TABLES, load_tables
 
 
-def profile_all_tables(spark: SparkSession, source_dir: str, tables=REFERRAL_TABLES) -> DataFrame:
+def profile_all_tables(spark: SparkSession, source_dir: str, tables=REFERRAL_TABLES, fmt: str = "parquet") -> DataFrame:
     """Exact profile of every column of every table present (missing tables are skipped
-    with a warning)."""
-    raw = load_tables(spark, source_dir, tables, on_missing="skip", raw=True)
+    with a warning).  ``fmt="csv"`` reads headed CSV exports."""
+    raw = load_tables(spark, source_dir, tables, fmt=fmt, on_missing="skip", raw=True)
     return profile_tables(raw).select(*PROFILE_COLUMNS)
 
 
-def run_profiling(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+def run_profiling(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Profile the tables and write per-table and combined profiles as CSV folders."""
-    prof = profile_all_tables(spark, source_dir)
+    prof = profile_all_tables(spark, source_dir, fmt=fmt)
     write_profiles(prof, output_dir)
     return prof
 

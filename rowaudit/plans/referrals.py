@@ -331,8 +331,8 @@ def report(judged: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
 # --------------------------------------------------------------------------- queries
 
 
-def _load(spark: SparkSession, source_dir: str, names=REFERRAL_TABLES) -> dict[str, DataFrame]:
-    return load_tables(spark, source_dir, names, on_missing="error")
+def _load(spark: SparkSession, source_dir: str, names=REFERRAL_TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:
+    return load_tables(spark, source_dir, names, fmt=fmt, on_missing="error")
 
 
 def judged_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,15 +440,16 @@ def rule_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def referral_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship report: one row per referral row, 23 columns, gap-free id."""
-    t = _load(spark, source_dir)
+def referral_audit(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The flagship report: one row per referral row, 23 columns, gap-free id.
+    ``fmt="csv"`` reads headed CSV exports with the same declared schemas."""
+    t = _load(spark, source_dir, fmt=fmt)
     keys = t["user_referrals"].select("referral_id", F.col("updated_at").alias("_updated_utc"))
     return report(judge(details_from_tables(t)), key_sample=keys)
 
 
-def run_referral_audit(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+def run_referral_audit(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Build the report and write it as a headed CSV folder ordered by its id."""
-    rep = referral_audit(spark, source_dir)
+    rep = referral_audit(spark, source_dir, fmt)
     write_report(rep, output_dir)
     return rep

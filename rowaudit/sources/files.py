@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a headed CSV.  Without a schema the types are inferred (one extra scan);
     malformed rows are kept with NULLs rather than failing the job."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -33,6 +38,9 @@ def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> Non
     (
         out.write.mode("overwrite")
         .option("header", True)
+        # Values keep their padding: the writer would trim it by default.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -60,6 +68,8 @@ def write_profiles(profile: DataFrame, path: str) -> None:
             .write.mode("overwrite")
             .partitionBy("_table")
             .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")
             .csv(f"{path}/by_table")
         )

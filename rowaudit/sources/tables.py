@@ -106,7 +106,13 @@ def load_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
     reader = spark.read.schema(SCHEMAS[name])
     path = table_path(source_dir, name, fmt)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return (
+            reader.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     return reader.format(fmt).load(path)
 
 

@@ -41,6 +41,7 @@ def test_missing_table_stops_the_audit_but_not_profiling(spark, sf001, scratch):
 def test_csv_round_trip_keeps_nulls_quotes_and_fractions(spark, scratch):
     rows = [
         ("a", 'say "hi", then go', dt.datetime(2024, 5, 1, 2, 54, 3, 250000), None),
+        ("p", "  padded ", dt.datetime(2024, 5, 1, 2, 54, 3, 1), 1),
         ("b", "", dt.datetime(2024, 5, 1, 2, 54, 3), 7),
         (None, "line\nbreak", None, 0),
     ]
@@ -49,7 +50,7 @@ def test_csv_round_trip_keeps_nulls_quotes_and_fractions(spark, scratch):
     write_csv_folder(df, path)
     back = spark.read.schema(df.schema).option("header", True).option("multiLine", True).csv(path)
     # Spark reads an empty string back as NULL; the file itself keeps it quoted.
-    want = [("b", None, *rows[1][2:]) if r[0] == "b" else r for r in rows]
+    want = [("b", None, *r[2:]) if r[0] == "b" else r for r in rows]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
     text = "".join(open(os.path.join(path, p)).read() for p in os.listdir(path) if p.startswith("part-"))
     assert 'b,"",2024-05-01 02:54:03.000000,7' in text
@@ -88,3 +89,27 @@ def test_profiles_written_per_table_and_combined(spark, sf001, scratch):
     assert tables == sorted(f"_table={t}" for t in REFERRAL_TABLES)
     combined = spark.read.option("header", True).csv(os.path.join(out, "all_tables"))
     assert combined.count() == 44
+
+
+def test_csv_exports_give_the_same_audit(spark, sf001, scratch):
+    folder = os.path.join(scratch, "csv")
+    for t in REFERRAL_TABLES:
+        df = spark.read.parquet(os.path.join(sf001, f"{t}.parquet"))
+        (
+            df.write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("emptyValue", "")
+            .csv(os.path.join(folder, f"{t}.csv"))
+        )
+    from_csv = referrals.referral_audit(spark, folder, fmt="csv")
+    from_parquet = referrals.referral_audit(spark, sf001)
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+    prof = {(r.table_name, r.column_name): r for r in profiling.profile_all_tables(spark, folder, fmt="csv").collect()}
+    ref = {(r.table_name, r.column_name): r for r in profiling.profile_all_tables(spark, sf001).collect()}
+    assert set(prof) == set(ref)
+    for k, r in ref.items():
+        # CSV cannot tell an empty string from NULL; everything else survives.
+        assert (prof[k].row_count, prof[k].min_value, prof[k].max_value) == (r.row_count, r.min_value, r.max_value)
+        assert prof[k].distinct_value_count == r.distinct_value_count
