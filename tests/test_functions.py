@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from rowaudit.functions import first_integer, lenient_bool, local_wallclock, normalize_nulls, strict_true, title_case
 from rowaudit.operators.dedup import keep_latest, keep_lowest_id

@@ -8,7 +8,6 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
 from rowaudit.operators.merge import KeyedTable
 from rowaudit.plans import referrals, state
