@@ -150,3 +150,45 @@ def test_sequential_id_spreads_a_hot_key(spark):
     want = sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1]))
     assert [(k, t) for _, k, t in got] == want
     assert [n for n, _, _ in got] == list(range(1, len(rows) + 1))
+
+
+def test_text_helpers_match_a_python_model(spark):
+    import random
+
+    from rowaudit.functions.nulls import NULL_TOKENS
+
+    rnd = random.Random(11)
+    alphabet = ["a", "B", " ", "-", "'", "\t", "1", "9", ".", "x", "Y", "é"]
+    words = NULL_TOKENS + ["TRUE", "true", " yes ", "No", "maybe", "0", "1", "T", "f"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(300)]
+    texts += [rnd.choice(words) + rnd.choice(["", " ", "  "]) for _ in range(100)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(
+        "s",
+        title_case("s").alias("tc"),
+        first_integer("s").alias("fi"),
+        lenient_bool("s").alias("lb"),
+        strict_true("s").alias("st"),
+    ).collect()
+    normalized = [r.s for r in normalize_nulls(df).collect()]
+
+    def title(s):
+        return " ".join(w[:1].upper() + w[1:].lower() for w in s.split(" "))
+
+    def first_int(s):
+        import re
+
+        m = re.search(r"[0-9]+", s)
+        return int(m.group(0)) if m and int(m.group(0)) < 2**31 else None
+
+    def lenient(s):
+        t = s.strip(" \t\n\r\f\v").lower()
+        return True if t in ("true", "t", "yes", "y", "1") else False if t in ("false", "f", "no", "n", "0") else None
+
+    for r, nn in zip(got, normalized):
+        s = r.s
+        assert r.tc == title(s), s
+        assert r.fi == first_int(s), s
+        assert r.lb == lenient(s), s
+        assert r.st == (s.upper() == "TRUE"), s
+        assert nn == (None if s.strip(" ") in NULL_TOKENS else s), s
