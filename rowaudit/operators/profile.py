@@ -2,9 +2,8 @@
 
 A profile has one row per column: type, row count, NULL count and share, distinct
 count, range and a few sample values.  Asking one question per column would scan the
-table a few times per column; here one wide aggregate answers the counts and ranges for
-all columns at once, and one unpivot of the values as text, de-duplicated per
-(column, value), answers distinct counts and samples.  The de-duplication is a partial
+table a few times per column; here one unpivot of the values as text, counted per
+(column, value), answers every question of the exact profile in a single scan.  The de-duplication is a partial
 aggregate, so hot values collapse on the map side, and the three smallest values per
 column are found with a per-partition group limit before the shuffle.
 """
@@ -15,7 +14,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ByteType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    NumericType,
+    ShortType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from rowaudit.functions.nulls import normalize_nulls_any_type
 from rowaudit.functions.time import utc_wallclock
@@ -135,20 +144,104 @@ def _finish(stats: DataFrame, extra: DataFrame, keys: tuple[str, ...] = ("ordina
     )
 
 
+def _sort_key(c: Column, dtype) -> tuple[Column, Column]:
+    """Exact numeric keys that order a column's values: (integral, fractional)."""
+    none_i, none_f = F.lit(None).cast("decimal(38,0)"), F.lit(None).cast("double")
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        micros = F.unix_micros(c) if isinstance(dtype, TimestampType) else F.unix_micros(c.cast("timestamp"))
+        return micros.cast("decimal(38,0)"), none_f
+    if isinstance(dtype, DateType):
+        return F.unix_date(c).cast("decimal(38,0)"), none_f
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)) or (
+        isinstance(dtype, DecimalType) and dtype.scale == 0 and dtype.precision <= 38
+    ):
+        return c.cast("decimal(38,0)"), none_f
+    if isinstance(dtype, NumericType):
+        return none_i, c.cast("double")
+    return none_i, none_f
+
+
 def profile_tables(tables: dict[str, DataFrame], normalize: bool = True) -> DataFrame:
-    """Exact profiles of several tables: one row per table and column.
+    """Exact profiles of several tables: one row per table and column, from one scan.
 
-    Each table gets its wide aggregate; the values of all tables share one unpivot and
-    one de-duplication, so the number of shuffles does not grow with the tables.
+    Every row is unpivoted to (table, column, text, sort keys) plus one marker per row.
+    A partial aggregate per (table, column, text) gives each value's count; from those
+    distinct values come the row count (markers), the NULL count (rows minus counted
+    values), the distinct count, the typed minimum and maximum (by exact numeric sort
+    keys) and the three smallest texts.  No table is read twice.
     """
-    keys = ("table_name", "ordinal")
-    prepared = {name: normalize_nulls_any_type(df) if normalize else df for name, df in tables.items()}
-    values = reduce(
-        DataFrame.unionByName,
-        [_values_as_text(df).withColumn("table_name", F.lit(name)) for name, df in prepared.items()],
+    keys = ["table_name", "ordinal"]
+    parts, meta = [], []
+    for name, df in tables.items():
+        df = normalize_nulls_any_type(df) if normalize else df
+        entries = [
+            F.struct(
+                F.lit(-1).alias("ordinal"),
+                F.lit(None).cast("string").alias("value"),
+                F.lit(None).cast("decimal(38,0)").alias("ki"),
+                F.lit(None).cast("double").alias("kf"),
+            )
+        ]
+        for i, f in enumerate(df.schema.fields):
+            c = _ref(f.name)
+            ki, kf = _sort_key(c, f.dataType)
+            entries.append(
+                F.struct(F.lit(i).alias("ordinal"), as_text(c, f.dataType).alias("value"), ki.alias("ki"), kf.alias("kf"))
+            )
+            meta.append((name, i, f.name, f.dataType.simpleString(), has_range(f.dataType)))
+        parts.append(
+            df.select(F.lit(name).alias("table_name"), F.inline(F.array(*entries))).filter(
+                F.col("value").isNotNull() | (F.col("ordinal") == -1)
+            )
+        )
+    values = reduce(DataFrame.unionByName, parts)
+    counted = values.groupBy(*keys, "value").agg(
+        F.count(F.lit(1)).alias("n"), F.max("ki").alias("ki"), F.max("kf").alias("kf")
+    )
+    rows = counted.filter(F.col("ordinal") == -1).groupBy("table_name").agg(F.sum("n").alias("row_count"))
+    per_col = (
+        counted.filter(F.col("ordinal") >= 0)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("_filled"),
+            F.count(F.lit(1)).alias("distinct_value_count"),
+            F.coalesce(F.min_by("value", "ki"), F.min_by("value", "kf")).alias("_lo"),
+            F.coalesce(F.max_by("value", "ki"), F.max_by("value", "kf")).alias("_hi"),
+        )
+    )
+    w = Window.partitionBy(*keys).orderBy("value")
+    samples = (
+        counted.filter(F.col("ordinal") >= 0)
+        .select(*keys, "value")
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= SAMPLE_SIZE)
+        .groupBy(*keys)
+        .agg(F.array_join(F.sort_array(F.collect_list("value")), SAMPLE_SEPARATOR).alias("sample_values"))
+    )
+    spark = values.sparkSession
+    # One row per column of the inputs: a small, bounded table.
+    columns = spark.createDataFrame(
+        meta, "table_name string, ordinal int, column_name string, data_type string, ranged boolean"
+    )
+    out = (
+        columns.join(rows, "table_name", "left")
+        .join(per_col, keys, "left")
+        .join(samples, keys, "left")
+        .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("long"))
+        .withColumn("null_count", (F.col("row_count") - F.coalesce("_filled", F.lit(0))).cast("long"))
+    )
+    return out.select(
+        "table_name",
+        "column_name",
+        "data_type",
+        "row_count",
+        "null_count",
+        null_percentage(F.col("null_count"), F.col("row_count")).alias("null_percentage"),
+        F.coalesce("distinct_value_count", F.lit(0)).cast("long").alias("distinct_value_count"),
+        F.when(F.col("ranged"), F.coalesce("_lo", F.lit(""))).otherwise(F.lit("")).alias("min_value"),
+        F.when(F.col("ranged"), F.coalesce("_hi", F.lit(""))).otherwise(F.lit("")).alias("max_value"),
+        F.coalesce("sample_values", F.lit("")).alias("sample_values"),
     )
-    stats = reduce(DataFrame.unionByName, [_column_stats(df, name) for name, df in prepared.items()])
-    return _finish(stats, _distinct_and_samples(values, keys), keys)
 
 
 def profile_table(df: DataFrame, table_name: str, normalize: bool = True) -> DataFrame:
