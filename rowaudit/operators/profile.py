@@ -70,49 +70,6 @@ def null_percentage(nulls: Column, rows: Column) -> Column:
     )
 
 
-def _column_stats(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column from a single wide aggregate: rows, NULLs, min and max."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = _ref(f.name)
-        aggs.append(F.count(c).alias(f"_n{i}"))
-        if has_range(f.dataType):
-            aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(fields):
-        if has_range(f.dataType):
-            lo = F.coalesce(as_text(F.col(f"_lo{i}"), f.dataType), F.lit(""))
-            hi = F.coalesce(as_text(F.col(f"_hi{i}"), f.dataType), F.lit(""))
-        else:
-            lo = hi = F.lit("")
-        entries.append(
-            F.struct(
-                F.lit(i).alias("ordinal"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                lo.alias("min_value"),
-                hi.alias("max_value"),
-            )
-        )
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(F.array(*entries)))
-
-
-def _values_as_text(df: DataFrame, columns: list[int] | None = None) -> DataFrame:
-    """(ordinal, value) for every non-NULL value of the chosen columns, as text."""
-    fields = df.schema.fields
-    chosen = range(len(fields)) if columns is None else columns
-    pairs = [
-        F.struct(F.lit(i).alias("ordinal"), as_text(_ref(fields[i].name), fields[i].dataType).alias("value"))
-        for i in chosen
-    ]
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "ordinal int, value string")
-    return df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull())
-
-
 def _distinct_and_samples(values: DataFrame, keys: tuple[str, ...] = ("ordinal",)) -> DataFrame:
     """Exact distinct count and the smallest values per column, from (keys..., value)."""
     k = list(keys)
@@ -128,22 +85,6 @@ def _distinct_and_samples(values: DataFrame, keys: tuple[str, ...] = ("ordinal",
     return counts.join(smallest, k, "full")
 
 
-def _finish(stats: DataFrame, extra: DataFrame, keys: tuple[str, ...] = ("ordinal",)) -> DataFrame:
-    out = stats.join(extra, list(keys), "left")
-    return out.select(
-        "table_name",
-        "column_name",
-        "data_type",
-        F.col("row_count").cast("long").alias("row_count"),
-        F.col("null_count").cast("long").alias("null_count"),
-        null_percentage(F.col("null_count"), F.col("row_count")).alias("null_percentage"),
-        F.coalesce(F.col("distinct_value_count"), F.lit(0)).cast("long").alias("distinct_value_count"),
-        "min_value",
-        "max_value",
-        F.coalesce(F.col("sample_values"), F.lit("")).alias("sample_values"),
-    )
-
-
 def _sort_key(c: Column, dtype) -> tuple[Column, Column]:
     """Exact numeric keys that order a column's values: (integral, fractional)."""
     none_i, none_f = F.lit(None).cast("decimal(38,0)"), F.lit(None).cast("double")
@@ -161,16 +102,10 @@ def _sort_key(c: Column, dtype) -> tuple[Column, Column]:
     return none_i, none_f
 
 
-def profile_tables(tables: dict[str, DataFrame], normalize: bool = True) -> DataFrame:
-    """Exact profiles of several tables: one row per table and column, from one scan.
-
-    Every row is unpivoted to (table, column, text, sort keys) plus one marker per row.
-    A partial aggregate per (table, column, text) gives each value's count; from those
-    distinct values come the row count (markers), the NULL count (rows minus counted
-    values), the distinct count, the typed minimum and maximum (by exact numeric sort
-    keys) and the three smallest texts.  No table is read twice.
-    """
-    keys = ["table_name", "ordinal"]
+def _unpivot(tables: dict[str, DataFrame], normalize: bool) -> tuple[DataFrame, list[tuple]]:
+    """(table_name, ordinal, value, ki, kf) for every non-NULL value of every column, plus
+    one marker row (ordinal -1) per input row; and (table, ordinal, name, type, ranged)
+    for every column."""
     parts, meta = [], []
     for name, df in tables.items():
         df = normalize_nulls_any_type(df) if normalize else df
@@ -194,7 +129,20 @@ def profile_tables(tables: dict[str, DataFrame], normalize: bool = True) -> Data
                 F.col("value").isNotNull() | (F.col("ordinal") == -1)
             )
         )
-    values = reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts), meta
+
+
+def profile_tables(tables: dict[str, DataFrame], normalize: bool = True) -> DataFrame:
+    """Exact profiles of several tables: one row per table and column, from one scan.
+
+    Every row is unpivoted to (table, column, text, sort keys) plus one marker per row.
+    A partial aggregate per (table, column, text) gives each value's count; from those
+    distinct values come the row count (markers), the NULL count (rows minus counted
+    values), the distinct count, the typed minimum and maximum (by exact numeric sort
+    keys) and the three smallest texts.  No table is read twice.
+    """
+    keys = ["table_name", "ordinal"]
+    values, meta = _unpivot(tables, normalize)
     counted = values.groupBy(*keys, "value").agg(
         F.count(F.lit(1)).alias("n"), F.max("ki").alias("ki"), F.max("kf").alias("kf")
     )
@@ -252,58 +200,86 @@ def profile_table(df: DataFrame, table_name: str, normalize: bool = True) -> Dat
 def approx_profile_tables(tables: dict[str, DataFrame], normalize: bool = True, exact_below: int = 100) -> DataFrame:
     """Profiles with estimated distinct counts, for very large tables.
 
-    The values of all tables are unpivoted to (table, column, text) and grouped by
-    column in one job: a HyperLogLog++ sketch (relative error about 1%) estimates each
-    distinct count, and the same aggregate gives the smallest and largest text.  Columns
-    whose estimate is small are then counted exactly, so counts under ``exact_below`` are
-    exact.  Samples are three distinct values: the smallest, second smallest and largest
-    text, or the three smallest values of a small column.  One row per column reaches
-    the Spark driver.
+    One grouped aggregate over the unpivoted values of all tables gives, per column, the
+    value count, a HyperLogLog++ estimate of the distinct count (relative error about
+    1%), the smallest and largest text and the typed range; one row per column reaches
+    the Spark driver.  Columns whose estimate is small are then counted exactly, so counts
+    under ``exact_below`` are exact.  Samples are three distinct values: the smallest,
+    second smallest and largest text, or the three smallest values of a small column.
     """
-    keys = ("table_name", "ordinal")
-    prepared = {name: normalize_nulls_any_type(df) if normalize else df for name, df in tables.items()}
-    values = reduce(
-        DataFrame.unionByName,
-        [_values_as_text(df).withColumn("table_name", F.lit(name)) for name, df in prepared.items()],
-    )
-    sketch = {
+    keys = ["table_name", "ordinal"]
+    values, meta = _unpivot(tables, normalize)
+    stats = {
         (r["table_name"], r["ordinal"]): r
         for r in values.groupBy(*keys)
         .agg(
+            F.count(F.lit(1)).alias("n"),
             F.approx_count_distinct("value", 0.01).alias("est"),
             F.min("value").alias("lo"),
             F.max("value").alias("hi"),
+            F.coalesce(F.min_by("value", "ki"), F.min_by("value", "kf")).alias("tlo"),
+            F.coalesce(F.max_by("value", "ki"), F.max_by("value", "kf")).alias("thi"),
         )
         .collect()
     }
-    every = [(name, i) for name, df in prepared.items() for i in range(len(df.columns))]
+    spark = values.sparkSession
     # A sketch with 1% error puts any count under `exact_below` well below this bound.
-    large = [c for c in every if c in sketch and sketch[c]["est"] >= 2 * exact_below]
-    spark = next(iter(prepared.values())).sparkSession
-    # One row per column: bounded broadcasts.
+    large = [(t, i) for t, i, *_ in meta if (t, i) in stats and stats[(t, i)]["est"] >= 2 * exact_below]
+    # One row per large column: a bounded broadcast.
     large_cols = spark.createDataFrame(
-        [(t, i, int(sketch[(t, i)]["est"]), sketch[(t, i)]["lo"], sketch[(t, i)]["hi"]) for t, i in large],
+        [(t, i, int(stats[(t, i)]["est"]), stats[(t, i)]["lo"], stats[(t, i)]["hi"]) for t, i in large],
         "table_name string, ordinal int, distinct_value_count long, lo string, hi string",
     )
-    small_values = values.join(F.broadcast(large_cols.select(*keys)), list(keys), "left_anti")
-    parts = [_distinct_and_samples(small_values, keys)]
+    filled = values.filter(F.col("ordinal") >= 0)
+    small_values = filled.join(F.broadcast(large_cols.select(*keys)), keys, "left_anti")
+    parts = [_distinct_and_samples(small_values, tuple(keys))]
     if large:
         second = (
-            values.join(F.broadcast(large_cols.select(*keys, "lo")), list(keys))
+            filled.join(F.broadcast(large_cols.select(*keys, "lo")), keys)
             .filter(F.col("value") > F.col("lo"))
             .groupBy(*keys)
             .agg(F.min("value").alias("second"))
         )
         parts.append(
-            large_cols.join(second, list(keys), "left").select(
+            large_cols.join(second, keys, "left").select(
                 *keys,
                 "distinct_value_count",
                 F.concat_ws(SAMPLE_SEPARATOR, "lo", "second", "hi").alias("sample_values"),
             )
         )
     extra = reduce(DataFrame.unionByName, parts)
-    stats = reduce(DataFrame.unionByName, [_column_stats(df, name) for name, df in prepared.items()])
-    return _finish(stats, extra, keys)
+    rows = {t: stats[(t, -1)]["n"] if (t, -1) in stats else 0 for t in tables}
+    # One row per column of the inputs, built from the collected statistics.
+    base = spark.createDataFrame(
+        [
+            (
+                t,
+                i,
+                name,
+                dtype,
+                rows[t],
+                rows[t] - (stats[(t, i)]["n"] if (t, i) in stats else 0),
+                (stats[(t, i)]["tlo"] or "") if ranged and (t, i) in stats else "",
+                (stats[(t, i)]["thi"] or "") if ranged and (t, i) in stats else "",
+            )
+            for t, i, name, dtype, ranged in meta
+        ],
+        "table_name string, ordinal int, column_name string, data_type string, row_count long, null_count long, "
+        "min_value string, max_value string",
+    )
+    out = base.join(extra, keys, "left")
+    return out.select(
+        "table_name",
+        "column_name",
+        "data_type",
+        "row_count",
+        "null_count",
+        null_percentage(F.col("null_count"), F.col("row_count")).alias("null_percentage"),
+        F.coalesce("distinct_value_count", F.lit(0)).cast("long").alias("distinct_value_count"),
+        "min_value",
+        "max_value",
+        F.coalesce("sample_values", F.lit("")).alias("sample_values"),
+    )
 
 
 def approx_profile_table(df: DataFrame, table_name: str, normalize: bool = True, exact_below: int = 100) -> DataFrame:
