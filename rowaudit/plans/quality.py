@@ -39,33 +39,32 @@ EDGES = [
 def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reference: source rows whose key is NULL, matches a target key, or dangles.
 
-    The referral table is joined once per edge to the distinct target keys (no row
-    multiplication) and counted in one aggregate.  A reward id is read as an integer;
-    other text dangles.
+    Each edge counts its source rows per key first (a partial aggregate, so a hot key is
+    one row per task), then joins those counts to the distinct target keys: only keys
+    and counts move, never the source rows.  A reward id is read as an integer; other
+    text dangles.
     """
     t = load_tables(spark, source_dir, REFERRAL_TABLES)
     parts = []
-    for source in ("user_referrals", "user_referral_logs"):
-        edges = [e for e in EDGES if e[0] == source]
-        df = t[source]
-        aggs = []
-        for i, (_, col, target, tcol) in enumerate(edges):
-            key = F.col(col).try_cast("int") if col == "referral_reward_id" else F.col(col)
-            df = df.withColumn(f"_k{i}", key)
-            keys = _distinct_keys(t[target], tcol, f"_m{i}")
-            df = df.join(keys, F.col(f"_k{i}") == F.col("_key"), "left").drop("_key")
-            name = f"{source}.{col}->{target}.{tcol}"
-            aggs.append(
-                F.struct(
-                    F.lit(name).alias("edge"),
-                    F.count_if(F.col(f"_m{i}").isNotNull()).alias("matched_rows"),
-                    F.count_if(F.col(f"_m{i}").isNull() & F.col(col).isNotNull()).alias("dangling_rows"),
-                    F.count_if(F.col(col).isNull()).alias("null_rows"),
-                ).alias(f"_e{i}")
+    for source, col, target, tcol in EDGES:
+        key = F.col(col).try_cast("int") if col == "referral_reward_id" else F.col(col)
+        per_key = t[source].groupBy(F.col(col).isNull().alias("_null"), key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        keys = _distinct_keys(t[target], tcol, "_match")
+        joined = per_key.join(keys, F.col("_k") == F.col("_key"), "left")
+        name = f"{source}.{col}->{target}.{tcol}"
+        parts.append(
+            joined.agg(
+                F.lit(name).alias("edge"),
+                F.coalesce(F.sum(F.when(F.col("_match").isNotNull(), F.col("_n"))), F.lit(0)).alias("matched_rows"),
+                F.coalesce(F.sum(F.when(F.col("_match").isNull() & ~F.col("_null"), F.col("_n"))), F.lit(0)).alias(
+                    "dangling_rows"
+                ),
+                F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("null_rows"),
             )
-        counted = df.agg(*aggs)
-        parts.append(counted.select(F.inline(F.array(*[F.col(f"_e{i}") for i in range(len(edges))]))))
-    return reduce(DataFrame.unionByName, parts)
+        )
+    return reduce(DataFrame.unionByName, parts).select(
+        "edge", *[F.col(c).cast("long").alias(c) for c in ("matched_rows", "dangling_rows", "null_rows")]
+    )
 
 
 def orphan_reward_grants(spark: SparkSession, source_dir: str) -> DataFrame:
