@@ -7,12 +7,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins at run time,
-# coalesces small shuffle partitions and splits skewed ones.
+# coalesces small shuffle partitions and splits skewed ones; streaming state (one row per
+# referral) lives in RocksDB on local disk rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
