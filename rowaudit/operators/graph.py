@@ -1,7 +1,7 @@
 """Iterative graph computations on edge DataFrames.
 
 Each algorithm is a loop of joins and aggregates; the loop runs on Spark, and only a
-count per round (to decide whether to stop) reaches the Spark driver.  Lineage is cut with
+count per round (to decide whether to stop) or a single total reaches the Spark driver.  Lineage is cut with
 reliable checkpoints every few rounds so that long loops neither re-compute from the
 source nor grow an unbounded plan, and a lost executor only costs the last rounds.
 """
