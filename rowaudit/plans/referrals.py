@@ -37,7 +37,7 @@ REASON_SUCCESS_NO_REWARD = "Referral status is Berhasil but reward value is null
 REASON_PAID_NO_REWARD = "No reward assigned but a paid transaction exists after referral"
 REASON_FALLBACK = "Does not satisfy any known valid pattern"
 
-# Referral source -> category; a Column value means "take it from the joined lead".
+# Referral source -> category; None means "take the joined lead's own category".
 SOURCE_CATEGORIES = {"User Sign Up": "Online", "Draft Transaction": "Offline", "Lead": None}
 
 # Placeholders for descriptive values that are missing after the joins.
@@ -216,7 +216,7 @@ def details_from_tables(t: dict[str, DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------- rules
 
 
-def reward_rules(df: DataFrame) -> tuple[list[Rule], list[Rule]]:
+def reward_rules() -> tuple[list[Rule], list[Rule]]:
     """The two valid patterns and the five invalid ones, in reason order."""
     c = F.col
     rewarded = c("num_reward_days") > 0
@@ -256,7 +256,7 @@ def reward_rules(df: DataFrame) -> tuple[list[Rule], list[Rule]]:
 def judge(details: DataFrame) -> DataFrame:
     """Add the rule flags (v1, v2, i5, i2, i1, i4, i3; unknown is false), the verdict
     ``is_business_logic_valid`` and the first matching ``fraud_reason``."""
-    valid, invalid = reward_rules(details)
+    valid, invalid = reward_rules()
     flags = {r.code.lower(): holds(r.condition) for r in valid + invalid}
     df = details.withColumns(flags)
     df = df.withColumn("is_business_logic_valid", verdict([Rule(r.code, F.col(r.code.lower())) for r in valid]))
