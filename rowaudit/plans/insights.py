@@ -88,34 +88,44 @@ def referrer_anomaly_score(spark: SparkSession, source_dir: str) -> DataFrame:
 FORECAST_HISTORY_MONTHS = 6
 
 
-def reward_demand_forecast(spark: SparkSession, source_dir: str, history: int = FORECAST_HISTORY_MONTHS) -> DataFrame:
-    """Next month's granted reward days per club, from a least-squares trend over the
-    club's last ``history`` months of grants (never below zero)."""
-    j = judged_referrals(spark, source_dir).filter(F.col("is_reward_granted"))
-    per = j.groupBy("referral_id").agg(
-        F.max("num_reward_days").alias("days"),
-        F.max("reward_granted_at").alias("granted_at"),
-        # A referral's states may name different referrers; take one club deterministically.
-        F.max("referrer_homeclub").alias("club"),
-    )
-    monthly = per.groupBy("club", month_start("granted_at").alias("month")).agg(F.sum("days").alias("days"))
-    w = Window.partitionBy("club").orderBy(F.col("month").desc())
+def trend_forecast(monthly: DataFrame, group: str, value: str, history: int = FORECAST_HISTORY_MONTHS) -> DataFrame:
+    """Per group, the month after its last month and a least-squares trend forecast of
+    ``value`` from its last ``history`` months (the mean when one month; never below 0).
+
+    ``monthly`` has one row per group and month (a ``month`` date column).  Series are
+    short, so the window over one group's months stays small.
+    """
+    w = Window.partitionBy(group).orderBy(F.col("month").desc())
     recent = monthly.withColumn("_age", F.row_number().over(w)).filter(F.col("_age") <= history)
     t = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("double")
-    fit = recent.groupBy("club").agg(
+    fit = recent.groupBy(group).agg(
         F.max("month").alias("last_month"),
         F.count(F.lit(1)).alias("history_months"),
-        F.avg("days").alias("mean_days"),
-        F.regr_slope("days", t).alias("_slope"),
-        F.regr_intercept("days", t).alias("_icpt"),
+        F.avg(value).alias("mean_days"),
+        F.regr_slope(value, t).alias("_slope"),
+        F.regr_intercept(value, t).alias("_icpt"),
     )
     nxt = F.add_months("last_month", 1)
     t_next = F.months_between(nxt, F.lit("2000-01-01").cast("date")).cast("double")
     trend = F.coalesce(F.col("_icpt") + F.col("_slope") * t_next, F.col("mean_days"))
     return fit.select(
-        "club",
+        group,
         nxt.alias("month"),
         "history_months",
         F.col("mean_days").cast("double").alias("mean_days"),
         F.greatest(trend, F.lit(0.0)).alias("forecast_days"),
     )
+
+
+def reward_demand_forecast(spark: SparkSession, source_dir: str, history: int = FORECAST_HISTORY_MONTHS) -> DataFrame:
+    """Next month's granted reward days per club, from a least-squares trend over the
+    club's last ``history`` months of grants (never below zero)."""
+    j = judged_referrals(spark, source_dir).filter(F.col("is_reward_granted"))
+    per = j.groupBy("referral_id").agg(
+        F.max("num_reward_days").alias("days"),
+        F.max("reward_granted_at").alias("granted_at"),
+        # A referral's states may name different referrers; take one club deterministically.
+        F.max("referrer_homeclub").alias("club"),
+    )
+    monthly = per.groupBy("club", month_start("granted_at").alias("month")).agg(F.sum("days").alias("days"))
+    return trend_forecast(monthly, "club", "days", history)

@@ -142,3 +142,54 @@ def test_every_query_runs_on_odd_tables(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = QUERIES[name](spark, odd)
     df.write.format("noop").mode("overwrite").save()
+
+
+def test_trend_forecast_matches_least_squares(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from rowaudit.plans.insights import trend_forecast
+
+    series = {
+        "a": [(dt.date(2024, m, 1), v) for m, v in [(1, 10), (2, 14), (3, 15), (5, 30), (6, 28), (7, 40), (8, 41)]],
+        "b": [(dt.date(2025, 1, 1), 7)],
+        "c": [(dt.date(2024, 1, 1), 50), (dt.date(2024, 2, 1), 20), (dt.date(2024, 3, 1), 1)],
+    }
+    rows = [(g, m, float(v)) for g, pts in series.items() for m, v in pts]
+    got = {r.club: r for r in trend_forecast(spark.createDataFrame(rows, "club string, month date, days double"), "club", "days", 6).collect()}
+    for g, pts in series.items():
+        recent = sorted(pts)[-6:]
+        x = np.array([(m.year - 2000) * 12 + (m.month - 1) for m, _ in recent], dtype=float)
+        y = np.array([v for _, v in recent], dtype=float)
+        last = recent[-1][0]
+        nxt = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+        if len(recent) > 1:
+            slope, icpt = np.polyfit(x, y, 1)
+            want = max(0.0, icpt + slope * ((nxt.year - 2000) * 12 + nxt.month - 1))
+        else:
+            want = float(y.mean())
+        assert got[g].month == nxt and got[g].history_months == len(recent)
+        assert math.isclose(got[g].forecast_days, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_anomaly_score_is_largest_robust_z(spark, sf01):
+    from rowaudit.plans.insights import ANOMALY_FEATURES, referrer_anomaly_score, referrer_features
+
+    feats = referrer_features(spark, sf01).collect()
+    scores = {r.referrer_id: r.anomaly_score for r in referrer_anomaly_score(spark, sf01).collect()}
+    assert set(scores) == {r.referrer_id for r in feats}
+
+    def lower_median(xs):
+        xs = sorted(xs)
+        return xs[math.ceil(len(xs) / 2) - 1]
+
+    stats = {}
+    for c in ANOMALY_FEATURES:
+        xs = [float(r[c]) for r in feats]
+        m = lower_median(xs)
+        dev = [abs(x - m) for x in xs]
+        stats[c] = (m, max(lower_median(dev) * 1.4826, sum(dev) / len(dev) * 1.2533, 1e-9))
+    for r in feats:
+        want = max(abs(float(r[c]) - stats[c][0]) / stats[c][1] for c in ANOMALY_FEATURES)
+        assert math.isclose(scores[r.referrer_id], want, rel_tol=1e-6, abs_tol=1e-9)
