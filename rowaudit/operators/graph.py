@@ -34,6 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = e.checkpoint(eager=True)
+    converged = False
     for i in range(1, max_rounds + 1):
         # Large star: link each larger neighbour of u to the minimum of u's neighbourhood.
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -62,7 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
     out = nodes.select(F.col("node")).join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -91,6 +95,8 @@ def bfs_levels(nodes: DataFrame, edges: DataFrame, roots: DataFrame, max_rounds:
             break
         visited = _cut(visited.unionByName(step), level, 1)
         frontier = step
+    else:
+        raise RuntimeError(f"BFS did not finish in {max_rounds} levels")
     return nodes.select("node").join(visited, "node", "left")
 
 
