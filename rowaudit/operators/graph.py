@@ -20,22 +20,22 @@ def _cut(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFra
     return df.checkpoint(eager=True) if round_no % every == 0 else df
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component, size): component is the smallest node id of its connected
-    component, links taken as undirected.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node with a link to another: component is the smallest
+    node id that links reach.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014): every
     round rewires each node's links toward the smallest id it can see, so the edge set
     becomes a star around each component's minimum in a logarithmic number of rounds.
     Every step is a partial aggregate (minimum per node) plus a per-edge projection, so
-    a node with very many links never gathers them in one place.
+    a node with very many links never gathers them in one place.  The loop ends when a
+    round leaves the count and the hash sum of the distinct edges unchanged.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
-    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = e.checkpoint(eager=True)
-    converged = False
-    for i in range(1, max_rounds + 1):
+    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint(eager=True)
+    mark = _edge_mark(e)
+    while mark[0]:
         # Large star: link each larger neighbour of u to the minimum of u's neighbourhood.
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
@@ -56,19 +56,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .filter(F.col("u") != F.col("v"))
             .distinct()
         )
-        nxt = small.checkpoint(eager=True)
-        # Both edge sets are distinct pairs: they differ exactly when a full outer join
-        # on the pair leaves a side empty.
-        diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-        changed = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
-            converged = True
+        e = small.checkpoint(eager=True)
+        before, mark = mark, _edge_mark(e)
+        if mark == before:
             break
-    if not converged:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
-    out = nodes.select(F.col("node")).join(labels, "node", "left").withColumn(
+    members = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
+    return members.unionByName(e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct())
+
+
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Count and hash sum of distinct edges: equal marks mean an unchanged edge set."""
+    h = F.xxhash64("u", "v").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h)).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component, size): component is the smallest node id of its connected
+    component, links taken as undirected; a node without links is its own component."""
+    out = nodes.select("node").join(component_labels(edges), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
