@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.llm.hashfilter import build_filter, passes
+from rowaudit.llm.joins import broadcast_if_small, row_key
 from rowaudit.llm.textkernel import ALPHANUMERIC, Words, binary_rows, mix64, ngram_hashes, text_slices
 from rowaudit.session import ensure_checkpoint_dir
 
@@ -148,11 +149,6 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out.filter(pa.array(end > begin))
 
 
-def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """Names a row by its id and text, so that rows that repeat an id stay apart."""
-    return F.xxhash64(F.col(id_col), F.col(text_col))
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, row_id, n_words, n_hit, items) per row of ``docs``: its words, how many of them
     benchmark windows cover, and the ids of the benchmark items found, sorted as text.
@@ -221,8 +217,9 @@ def contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't contaminated, with all their columns."""
-    leaked = benchmark_hits(docs, benchmark).filter(contaminated()).select(F.col("row_id").alias("_leaked")).distinct()
-    return docs.join(leaked, row_key() == F.col("_leaked"), "left_anti")
+    leaked = benchmark_hits(docs, benchmark).filter(contaminated())
+    leaked = leaked.select(F.col("row_id").alias("_leaked")).distinct().checkpoint()
+    return docs.join(broadcast_if_small(leaked), row_key() == F.col("_leaked"), "left_anti")
 
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:

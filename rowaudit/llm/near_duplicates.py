@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowaudit.llm.hashfilter import build_filter, passes
+from rowaudit.llm.joins import broadcast_if_small, row_key
 from rowaudit.llm.textkernel import SPACED, Words, binary_rows, mix64, shingle_sets, text_slices
 from rowaudit.operators.graph import component_labels
 from rowaudit.session import ensure_checkpoint_dir
@@ -188,18 +189,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     )
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) for every row of ``docs``.
-
-    component_id is the smallest id in the row's group, itself included.  NULL texts and
-    texts without words have no shingles, link with nothing and form groups of their own;
-    rows that repeat an id keep one output row each.  A NULL id stays NULL and never names
-    a group that has another id.
-    """
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, row_id, n_shingles, node, component) per row of ``docs``."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).alias("id"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_id"),
+        row_key(id_col, text_col).alias("row_id"),
         F.col(text_col).alias("text"),
     )
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -226,7 +221,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not more.isEmpty():
         every = links.unionByName(more)
         labels = component_labels(every.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    members = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return (
+        described.drop("sketch")
+        .join(labels, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) for every row of ``docs``.
+
+    component_id is the smallest id in the row's group, itself included.  NULL texts and
+    texts without words have no shingles, link with nothing and form groups of their own;
+    rows that repeat an id keep one output row each.  A NULL id stays NULL and never names
+    a group that has another id.
+    """
+    members = _grouped_rows(docs, id_col, text_col)
     smallest = members.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return members.join(smallest, "component", "left").select(
         F.col("id").alias(id_col),
@@ -235,6 +245,36 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group, that with the smallest id, with all its columns.
+
+    Texts without words all stay, but for exact repeats of a row's id and text.
+    """
+    members = _grouped_rows(docs, id_col, text_col).checkpoint()
+    stays = (
+        members.filter("n_shingles > 0")
+        .groupBy("component")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id")).alias("first"))
+        .select(F.col("first.row_id").alias("row_id"), F.lit(True).alias("stays"))
+    )
+    goes = (
+        members.filter("n_shingles > 0")
+        .join(stays, "row_id", "left")
+        .filter("stays IS NULL")
+        .select(F.col("row_id").alias("_goes"))
+        .distinct()
+        .checkpoint()
+    )
+    key = row_key(id_col, text_col)
+    left = docs.join(broadcast_if_small(goes), key == F.col("_goes"), "left_anti")
+    repeated = members.groupBy("row_id").count().filter("count > 1").select(F.col("row_id").alias("_goes")).checkpoint()
+    if repeated.isEmpty():
+        return left
+    repeated = broadcast_if_small(repeated)
+    again = left.join(repeated, key == F.col("_goes"), "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(repeated, key == F.col("_goes"), "left_anti").unionByName(again)
+
+
 def _open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct node pairs that share a signature but are in different groups so far."""
     members = shared.select("signature", "node").unionByName(
