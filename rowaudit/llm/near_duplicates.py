@@ -13,9 +13,13 @@ more; groups are the connected components of these links.
 * Sets under 64 elements use one range per shingle.  From there on a range holds two
   shingles at most on average; a set would need over a quarter of its ranges' worth of
   coincidences to have too few non-empty parts (a chance below 1e-11).
-* Every node is checked against the smallest node that shares a signature with it.  Then
-  only signatures whose nodes are still in different groups are compared pair by pair.
-* Checks count shared elements of whole sets.  A count per sixty-fourth of the domain
+* Every node is checked against one central node for each of its signatures: of many edited
+  copies that is the text they were made from, so one star links nearly all of them.
+* Two nodes x and y around a centre c can only still need a check if x isn't linked to c.
+  Then x and y can link only if they differ from c in some of the same elements, in more
+  than (9 * |y - c| + |c| - |y|) / 18 of them.  So those differences are joined, the rarest
+  first, in place of the pairs of the group.  Nodes far from c are compared among each other.
+* Checks count shared elements of whole sets.  A count per cell of the domain, 256 cells,
   rules out most other pairs before their sets are moved.
 """
 
@@ -36,7 +40,7 @@ from rowaudit.operators.graph import component_labels
 from rowaudit.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
-SKETCH_CELLS = 64
+SKETCH_CELLS = 256
 
 
 def _set_nodes(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -55,7 +59,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, n
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, elements, first in _sets(batches):
         n = np.diff(first)
-        cell = np.repeat(np.arange(len(n)), n) * SKETCH_CELLS + (elements >> np.uint64(42)).astype(np.int64)
+        cell = np.repeat(np.arange(len(n)), n) * SKETCH_CELLS + (elements >> np.uint64(40)).astype(np.int64)
         sketch = np.minimum(np.bincount(cell, minlength=len(n) * SKETCH_CELLS), 255).astype(np.uint8)
         yield pa.RecordBatch.from_pydict(
             {
@@ -138,41 +142,75 @@ def _emit_sets(wanted: Broadcast) -> Callable:
     return emit
 
 
-def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose counts per cell differ by no more than linked sets can."""
-    for batch in batches:
-        if batch.num_rows:
+#: Sets of a and b elements link if they differ in at most (a + b) / 9; a pair that differs
+#: in over FAR times that is far apart, one over HALFWAY times that is compared as such too.
+#: No node beyond FAR from a centre can link to one within HALFWAY.
+FAR, HALFWAY = 5, 2
+
+
+def _near_enough(times: int) -> Callable:
+    """Mark the pairs whose counts per cell already differ by more than ``times`` the limit."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             a, b = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_CELLS).astype(np.int16)
                 for c in ("sketch_a", "sketch_b")
             )
-            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            batch = batch.filter(pa.array(9 * np.abs(a - b).sum(axis=1, dtype=np.int64) <= total))
-        yield batch.select(["a", "b"])
+            limit = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            far = 9 * np.abs(a - b).sum(axis=1, dtype=np.int64) > times * limit
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(far)], ["a", "b", "far"])
 
+    return mark
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with 100 * intersection >= 80 * union."""
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether a links to b, is halfway to far, and how a differs from b.
+
+    Elements that only a has are odd numbers and come first, as fewer sets share them; those
+    that only b has are even.  ``index`` is the part of them that a set linked to another one
+    outside b's star must share with it.
+    """
     for batch in batches:
-        keep = []
+        rows = []
         for x, y in zip(batch.column("elements_a"), batch.column("elements_b"), strict=True):
             x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.sort(np.concatenate([x, y]))
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= 80 * (len(both) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            both = np.sort(np.concatenate([x * np.uint64(2) + np.uint64(1), y * np.uint64(2)]))
+            pair = (both[1:] ^ both[:-1]) == 1
+            alone = both[~(np.r_[pair, False] | np.r_[False, pair])]
+            n, limit = len(alone), len(x) + len(y)
+            odd = (alone & np.uint64(1)).astype(bool)
+            differences = np.r_[alone[odd], alone[~odd]].view(np.int64)
+            index = differences[: n - (9 * n + len(y) - len(x)) // 18]
+            rows.append((9 * n <= limit, 9 * n > HALFWAY * limit, differences if 9 * n > limit else index[:0], index))
+        linked, halfway, differences, index = zip(*rows, strict=True) if rows else ((), (), (), ())
+        longs = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_pydict(
+            {
+                "a": batch.column("a"),
+                "b": batch.column("b"),
+                "linked": pa.array(linked, pa.bool_()),
+                "halfway": pa.array(halfway, pa.bool_()),
+                "differences": pa.array(differences, longs),
+                "index": pa.array(index, longs),
+            }
+        )
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the node pairs (a, b) that link, by their whole sets."""
+COMPARED = "a long, b long, linked boolean, halfway boolean, differences array<long>, index array<long>"
 
-    def side(x: str) -> DataFrame:
-        return nodes.select(
-            F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")
-        )
 
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_may_link, "a long, b long").checkpoint()
-    ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
+    """(a, b, far) of the node pairs (a, b)."""
+    for side in ("a", "b"):
+        columns = {"node": side, "n_shingles": f"n_{side}", "sketch": f"sketch_{side}"}
+        pairs = pairs.join(nodes.select(*[F.col(c).alias(name) for c, name in columns.items()]), side)
+    return pairs.mapInArrow(_near_enough(times), "a long, b long, far boolean").checkpoint()
+
+
+def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the whole sets of the node pairs (a, b)."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = build_filter(nodes.join(ends, "node", "left_semi"), "row_id")
     sets = (
         texts.mapInArrow(_emit_sets(wanted), "node long, elements binary")
@@ -181,12 +219,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
         .agg(F.any_value("elements").alias("elements"))
         .checkpoint()
     )
-    return (
-        likely.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("elements_b")), "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("elements").alias("elements_a")), "a")
-        .mapInArrow(_linked, "a long, b long")
-        .checkpoint()
-    )
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("elements").alias(f"elements_{side}")), side)
+    return pairs.mapInArrow(_compare, COMPARED).checkpoint()
 
 
 def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -206,21 +241,18 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
     )
     frequent = build_filter(texts.mapInArrow(_frequent, "shingle long"), "shingle")
-    by_signature = Window.partitionBy("signature").orderBy("node")
-    shared = (
-        texts.mapInArrow(_emit_signatures(frequent), "signature long, node long")
-        .withColumns({"lead": F.first("node").over(by_signature), "previous": F.lag("node").over(by_signature)})
-        .filter((F.col("node") != F.col("lead")) & (F.col("node") != F.col("previous")))
-        .select("signature", "lead", "node")
-        .checkpoint()
-    )
-    links = _verified(shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), nodes, texts)
-    labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
-    open_pairs = _open_pairs(shared, labels)
-    more = _verified(open_pairs, nodes, texts)
-    if not more.isEmpty():
-        every = links.unionByName(more)
-        labels = component_labels(every.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    members = _shared_signatures(texts.mapInArrow(_emit_signatures(frequent), "signature long, node long"))
+    starred = _around_centres(members)
+    pairs = _with_sketches(starred.filter("a != b").select("a", "b").distinct(), nodes, FAR)
+    compared = _with_sets(pairs.filter("NOT far").select("a", "b"), nodes, texts)
+    links = compared.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    labels = component_labels(links).checkpoint()
+    far = pairs.filter("far").select("a", "b").unionByName(compared.filter("halfway").select("a", "b"))
+    open_pairs = _sharing_differences(compared, labels).unionByName(_far_from_centre(starred, far, labels)).distinct()
+    open_pairs = _with_sketches(open_pairs, nodes, 1).filter("NOT far").select("a", "b")
+    if not open_pairs.isEmpty():
+        more = _with_sets(open_pairs, nodes, texts).filter("linked")
+        labels = component_labels(links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     return (
         described.drop("sketch")
         .join(labels, "node", "left")
@@ -275,29 +307,58 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return left.join(repeated, key == F.col("_goes"), "left_anti").unionByName(again)
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Distinct node pairs that share a signature but are in different groups so far."""
-    members = shared.select("signature", "node").unionByName(
-        shared.select("signature", F.col("lead").alias("node")).distinct()
+def _shared_signatures(signatures: DataFrame) -> DataFrame:
+    """(signature, node) without repeats, of the signatures that several nodes have."""
+    by_signature = Window.partitionBy("signature").orderBy("node")
+    later = (
+        signatures.withColumns({"lead": F.first("node").over(by_signature), "previous": F.lag("node").over(by_signature)})
+        .filter((F.col("node") != F.col("lead")) & (F.col("node") != F.col("previous")))
+        .select("signature", "lead", "node")
+        .checkpoint()
     )
-    grouped = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = (
-        grouped.groupBy("signature")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low < high")
-        .select("signature")
+    leads = later.select("signature", F.col("lead").alias("node")).distinct()
+    return later.select("signature", "node").unionByName(leads).checkpoint()
+
+
+def _around_centres(members: DataFrame) -> DataFrame:
+    """(signature, a, b): every node a with the centre b of each of its signatures, the node
+    that shares its signatures with the most others."""
+    sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("size"))
+    central = members.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("shared"))
+    centre = members.join(central, "node").groupBy("signature").agg(F.max(F.struct("shared", "node")).alias("centre"))
+    return members.join(centre, "signature").select(
+        "signature", F.col("node").alias("a"), F.col("centre.node").alias("b")
+    ).checkpoint()
+
+
+def _between_groups(left: DataFrame, right: DataFrame, on: list[str], labels: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes a that meet on the keys and are in different groups so far."""
+    group = labels.select(F.col("node").alias("a"), "component")
+    x, y = (
+        side.join(group, "a", "left").select(*on, F.col("a").alias(n), F.coalesce("component", "a").alias(f"group_{n}"))
+        for side, n in ((left, "x"), (right, "y"))
     )
-    left = grouped.join(unsettled, "signature", "left_semi").checkpoint()
-    other = left.select("signature", F.col("node").alias("b"), F.col("component").alias("component_b"))
     return (
-        left.select("signature", F.col("node").alias("a"), F.col("component").alias("component_a"))
-        .join(other, "signature")
-        .filter(F.col("component_a") < F.col("component_b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        x.join(y, on)
+        .filter(F.col("group_x") != F.col("group_y"))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
 
 
+def _sharing_differences(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs around one centre, one of them not linked to it, that differ from it alike."""
+    loose = compared.select("a", "b", F.explode("differences").alias("difference"))
+    index = compared.select("a", "b", F.explode("index").alias("difference"))
+    return _between_groups(loose, index, ["b", "difference"], labels)
+
+
+def _far_from_centre(starred: DataFrame, far: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs that share a signature and are both far from its centre."""
+    members = starred.join(far, ["a", "b"], "left_semi").select("signature", "a").checkpoint()
+    return _between_groups(members, members, ["signature"], labels)
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of every document among texts that are at least 80% alike."""
     return near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
