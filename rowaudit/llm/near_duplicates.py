@@ -13,8 +13,10 @@ more; groups are the connected components of these links.
 * Sets under 64 elements use one range per shingle.  From there on a range holds two
   shingles at most on average; a set would need over a quarter of its ranges' worth of
   coincidences to have too few non-empty parts (a chance below 1e-11).
-* Every node is checked against one central node for each of its signatures: of many edited
-  copies that is the text they were made from, so one star links nearly all of them.
+* The centre of a signature is the node with the largest share of common shingles: of many
+  edited copies the text they were made from.  Each node is checked against the centre it
+  shares most signatures with, which links nearly all; then all nodes around those centres
+  that still have nodes of another group.
 * Two nodes x and y around a centre c can only still need a check if x isn't linked to c.
   Then x and y can link only if they differ from c in some of the same elements, in more
   than (9 * |y - c| + |c| - |y|) / 18 of them.  So those differences are joined, the rarest
@@ -41,6 +43,7 @@ from rowaudit.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SKETCH_CELLS = 256
+ELEMENT_BYTES = 6
 
 
 def _set_nodes(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -119,12 +122,19 @@ def _emit_signatures(frequent: Broadcast) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, elements, first in _sets(batches):
             nodes = _set_nodes(elements, first)
-            signature, own = _signatures(elements, first, passes(frequent.value, mix64(elements)))
+            common = passes(frequent.value, mix64(elements))
+            signature, own = _signatures(elements, first, common)
+            n_common = np.diff(np.r_[0, np.cumsum(common)][first])
+            share = (100 * n_common // np.maximum(np.diff(first), 1)).astype(np.int16)
             once = np.zeros(len(nodes), bool)
             once[np.unique(nodes, return_index=True)[1]] = True  # copies in one slice say the same
             signature, own = signature[once[own]], own[once[own]]
             yield pa.RecordBatch.from_pydict(
-                {"signature": pa.array(signature.view(np.int64)), "node": pa.array(nodes[own].view(np.int64))}
+                {
+                    "signature": pa.array(signature.view(np.int64)),
+                    "share": pa.array(share[own]),
+                    "node": pa.array(nodes[own].view(np.int64)),
+                }
             )
 
     return emit
@@ -137,7 +147,10 @@ def _emit_sets(wanted: Broadcast) -> Callable:
             batch = batch.filter(pa.array(passes(wanted.value, ids)))
             for _, elements, first in _sets(iter([batch])):
                 nodes = pa.array(_set_nodes(elements, first).view(np.int64))
-                yield pa.RecordBatch.from_pydict({"node": nodes, "elements": binary_rows(elements, first)})
+                packed = elements.view(np.uint8).reshape(-1, 8)[:, :ELEMENT_BYTES].ravel()
+                yield pa.RecordBatch.from_pydict(
+                    {"node": nodes, "elements": binary_rows(packed, first * ELEMENT_BYTES)}
+                )
 
     return emit
 
@@ -164,6 +177,13 @@ def _near_enough(times: int) -> Callable:
     return mark
 
 
+def _unpacked(elements: pa.BinaryScalar) -> np.ndarray:
+    packed = np.frombuffer(elements.as_buffer(), np.uint8).reshape(-1, ELEMENT_BYTES)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :ELEMENT_BYTES] = packed
+    return out.view(np.uint64).ravel()
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether a links to b, is halfway to far, and how a differs from b.
 
@@ -174,7 +194,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for x, y in zip(batch.column("elements_a"), batch.column("elements_b"), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            x, y = _unpacked(x), _unpacked(y)
             both = np.sort(np.concatenate([x * np.uint64(2) + np.uint64(1), y * np.uint64(2)]))
             pair = (both[1:] ^ both[:-1]) == 1
             alone = both[~(np.r_[pair, False] | np.r_[False, pair])]
@@ -208,8 +228,8 @@ def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
     return pairs.mapInArrow(_near_enough(times), "a long, b long, far boolean").checkpoint()
 
 
-def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare the whole sets of the node pairs (a, b)."""
+def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """Compare the whole sets of the node pairs (a, b): those columns of COMPARED."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = build_filter(nodes.join(ends, "node", "left_semi"), "row_id")
     sets = (
@@ -221,7 +241,7 @@ def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFram
     )
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("elements").alias(f"elements_{side}")), side)
-    return pairs.mapInArrow(_compare, COMPARED).checkpoint()
+    return pairs.mapInArrow(_compare, COMPARED).select(*columns).checkpoint()
 
 
 def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -241,18 +261,26 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
     )
     frequent = build_filter(texts.mapInArrow(_frequent, "shingle long"), "shingle")
-    members = _shared_signatures(texts.mapInArrow(_emit_signatures(frequent), "signature long, node long"))
-    starred = _around_centres(members)
-    pairs = _with_sketches(starred.filter("a != b").select("a", "b").distinct(), nodes, FAR)
-    compared = _with_sets(pairs.filter("NOT far").select("a", "b"), nodes, texts)
-    links = compared.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    starred = _around_centres(
+        texts.mapInArrow(_emit_signatures(frequent), "signature long, share short, node long")
+    )
+    pairs = starred.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    nearest = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+    nearest = _with_sketches(nearest, nodes, 1).filter("NOT far").select("a", "b")
+    links = _links(_with_sets(nearest, nodes, texts, ["a", "b", "linked"]))
+    labels = component_labels(links).checkpoint()
+
+    pairs = _with_sketches(_around_open_centres(pairs, labels), nodes, FAR)
+    compared = _with_sets(pairs.filter("NOT far").select("a", "b"), nodes, texts, ["*"])
+    links = links.unionByName(_links(compared))
     labels = component_labels(links).checkpoint()
+
     far = pairs.filter("far").select("a", "b").unionByName(compared.filter("halfway").select("a", "b"))
     open_pairs = _sharing_differences(compared, labels).unionByName(_far_from_centre(starred, far, labels)).distinct()
     open_pairs = _with_sketches(open_pairs, nodes, 1).filter("NOT far").select("a", "b")
     if not open_pairs.isEmpty():
-        more = _with_sets(open_pairs, nodes, texts).filter("linked")
-        labels = component_labels(links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+        more = _links(_with_sets(open_pairs, nodes, texts, ["a", "b", "linked"]))
+        labels = component_labels(links.unionByName(more))
     return (
         described.drop("sketch")
         .join(labels, "node", "left")
@@ -307,28 +335,34 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return left.join(repeated, key == F.col("_goes"), "left_anti").unionByName(again)
 
 
-def _shared_signatures(signatures: DataFrame) -> DataFrame:
-    """(signature, node) without repeats, of the signatures that several nodes have."""
-    by_signature = Window.partitionBy("signature").orderBy("node")
-    later = (
-        signatures.withColumns({"lead": F.first("node").over(by_signature), "previous": F.lag("node").over(by_signature)})
-        .filter((F.col("node") != F.col("lead")) & (F.col("node") != F.col("previous")))
-        .select("signature", "lead", "node")
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def _around_centres(signatures: DataFrame) -> DataFrame:
+    """(signature, a, b): the nodes a that share a signature with its centre b."""
+    holders = Window.partitionBy("signature")
+    return (
+        signatures.withColumns(
+            {
+                "centre": F.max(F.struct("share", "node")).over(holders),
+                "previous": F.lag("node").over(holders.orderBy("node")),
+            }
+        )
+        .select("signature", F.col("node").alias("a"), F.col("centre.node").alias("b"), "previous")
+        .filter((F.col("a") != F.col("b")) & ~F.col("a").eqNullSafe(F.col("previous")))
+        .drop("previous")
         .checkpoint()
     )
-    leads = later.select("signature", F.col("lead").alias("node")).distinct()
-    return later.select("signature", "node").unionByName(leads).checkpoint()
-
-
-def _around_centres(members: DataFrame) -> DataFrame:
-    """(signature, a, b): every node a with the centre b of each of its signatures, the node
-    that shares its signatures with the most others."""
-    sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("size"))
-    central = members.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("shared"))
-    centre = members.join(central, "node").groupBy("signature").agg(F.max(F.struct("shared", "node")).alias("centre"))
-    return members.join(centre, "signature").select(
-        "signature", F.col("node").alias("a"), F.col("centre.node").alias("b")
-    ).checkpoint()
+
+
+def _around_open_centres(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs (a, b) around those centres b that have a node of another group."""
+    for side in ("a", "b"):
+        group = labels.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        pairs = pairs.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+    pairs = pairs.select("a", "b", (F.col("group_a") != F.col("group_b")).alias("open")).checkpoint()
+    return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").select("a", "b")
 
 
 def _between_groups(left: DataFrame, right: DataFrame, on: list[str], labels: DataFrame) -> DataFrame:
