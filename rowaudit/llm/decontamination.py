@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.llm.hashfilter import build_filter, passes
-from rowaudit.llm.joins import broadcast_if_small, row_key
+from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key
 from rowaudit.llm.textkernel import ALPHANUMERIC, Words, binary_rows, mix64, ngram_hashes, text_slices
-from rowaudit.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 8
@@ -158,7 +157,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     and an item with a NULL id covers words but isn't listed.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    prepare_session(spark)
     id_type = docs.schema[id_col].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     items = (

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from rowaudit.llm.joins import prepare_session
 from rowaudit.llm.textkernel import SPACED, Words, mix64, text_slices
 
 SAMPLES = 64
@@ -88,6 +89,7 @@ def add_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
                 part = batch.slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays([*part.columns, prints], names=[*part.schema.names, name])
 
+    prepare_session(docs.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(emit, f"{schema}, `{name}` string")
 

@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowaudit.session import ensure_checkpoint_dir
+
 #: Rows of a few numbers each, so at most tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
+#: Texts handed to Python at once; Spark's own default is 10,000 rows, made for narrow ones.
+TEXTS_PER_BATCH = 1000
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Name the checkpoint folder, and keep batches of whole texts small.
+
+    A session that sets its own spark.sql.execution.arrow.maxRecordsPerBatch keeps it.
+    """
+    ensure_checkpoint_dir(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(TEXTS_PER_BATCH))
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most BROADCAST_ROWS.
 

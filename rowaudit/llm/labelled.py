@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowaudit.llm.joins import prepare_session
+
 
 def held_out(id_col: str = "doc_id") -> Column:
     """A fifth of the ids, fixed by their CRC-32, never used for learning; not a NULL id."""
@@ -17,6 +19,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
     Chosen by a hash of the id among the rows that aren't held out, so that reruns learn the
     same.  An id labelled twice counts with its highest label; NULL labels don't count.
     """
+    prepare_session(docs.sparkSession)
     known = (
         labels.filter(~held_out() & F.col("doc_id").isNotNull() & F.col(label).isNotNull())
         .groupBy("doc_id")

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowaudit.llm.joins import broadcast_if_small, row_key
-from rowaudit.session import ensure_checkpoint_dir
+from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -56,7 +55,7 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
 
     Reruns with one seed agree.  NULL and empty texts have no words and are never taken.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), row_key(id_col, text_col))
     sized = docs.select(
         F.col(id_col).alias("id"),

@@ -36,10 +36,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowaudit.llm.hashfilter import build_filter, passes
-from rowaudit.llm.joins import broadcast_if_small, row_key
+from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key
 from rowaudit.llm.textkernel import SPACED, Words, binary_rows, mix64, shingle_sets, text_slices
 from rowaudit.operators.graph import component_labels
-from rowaudit.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SKETCH_CELLS = 256
@@ -145,11 +144,11 @@ def _emit_sets(wanted: Broadcast) -> Callable:
         for batch in batches:
             ids = batch.column("row_id").to_numpy(zero_copy_only=False).view(np.uint64)
             batch = batch.filter(pa.array(passes(wanted.value, ids)))
-            for _, elements, first in _sets(iter([batch])):
+            for rows, elements, first in _sets(iter([batch])):
                 nodes = pa.array(_set_nodes(elements, first).view(np.int64))
                 packed = elements.view(np.uint8).reshape(-1, 8)[:, :ELEMENT_BYTES].ravel()
                 yield pa.RecordBatch.from_pydict(
-                    {"node": nodes, "elements": binary_rows(packed, first * ELEMENT_BYTES)}
+                    {"node": nodes, "row_id": rows.column("row_id"), "elements": binary_rows(packed, first * ELEMENT_BYTES)}
                 )
 
     return emit
@@ -230,23 +229,23 @@ def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
 
 def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
     """Compare the whole sets of the node pairs (a, b): those columns of COMPARED."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = build_filter(nodes.join(ends, "node", "left_semi"), "row_id")
-    sets = (
-        texts.mapInArrow(_emit_sets(wanted), "node long, elements binary")
-        .join(ends, "node", "left_semi")
-        .groupBy("node")
-        .agg(F.any_value("elements").alias("elements"))
-        .checkpoint()
-    )
+    pairs = pairs.checkpoint()
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("elements").alias(f"elements_{side}")), side)
+        # One text of each node.  Few pairs go to the texts; only the others are shuffled to meet them.
+        ends = pairs.select(F.col(side).alias("node")).distinct()
+        chosen = nodes.join(ends, "node", "left_semi").select("node", "row_id").checkpoint()
+        sets = (
+            texts.mapInArrow(_emit_sets(build_filter(chosen, "row_id")), "node long, row_id long, elements binary")
+            .join(broadcast_if_small(chosen), ["node", "row_id"], "left_semi")
+            .select(F.col("node").alias(side), F.col("elements").alias(f"elements_{side}"))
+        )
+        pairs = (broadcast_if_small(pairs) if side == "a" else pairs).join(sets, side)
     return pairs.mapInArrow(_compare, COMPARED).select(*columns).checkpoint()
 
 
 def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, row_id, n_shingles, node, component) per row of ``docs``."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).alias("id"),
         row_key(id_col, text_col).alias("row_id"),
@@ -276,7 +275,10 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     labels = component_labels(links).checkpoint()
 
     far = pairs.filter("far").select("a", "b").unionByName(compared.filter("halfway").select("a", "b"))
-    open_pairs = _sharing_differences(compared, labels).unionByName(_far_from_centre(starred, far, labels)).distinct()
+    groups = nodes.join(labels, "node", "left").select(
+        F.col("node").alias("a"), "n_shingles", F.coalesce("component", "node").alias("component")
+    )
+    open_pairs = _sharing_differences(compared, groups).unionByName(_far_from_centre(starred, far, groups)).distinct()
     open_pairs = _with_sketches(open_pairs, nodes, 1).filter("NOT far").select("a", "b")
     if not open_pairs.isEmpty():
         more = _links(_with_sets(open_pairs, nodes, texts, ["a", "b", "linked"]))
@@ -365,32 +367,34 @@ def _around_open_centres(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").select("a", "b")
 
 
-def _between_groups(left: DataFrame, right: DataFrame, on: list[str], labels: DataFrame) -> DataFrame:
-    """Distinct pairs of nodes a that meet on the keys and are in different groups so far."""
-    group = labels.select(F.col("node").alias("a"), "component")
+def _between_groups(left: DataFrame, right: DataFrame, on: list[str], groups: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes a that meet on the keys, are in different groups so far and
+    don't differ too much in size to link."""
     x, y = (
-        side.join(group, "a", "left").select(*on, F.col("a").alias(n), F.coalesce("component", "a").alias(f"group_{n}"))
+        side.join(groups, "a").select(
+            *on, F.col("a").alias(n), F.col("component").alias(f"group_{n}"), F.col("n_shingles").alias(f"n_{n}")
+        )
         for side, n in ((left, "x"), (right, "y"))
     )
     return (
         x.join(y, on)
-        .filter(F.col("group_x") != F.col("group_y"))
+        .filter("group_x != group_y AND 5 * n_x >= 4 * n_y AND 5 * n_y >= 4 * n_x")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
 
 
-def _sharing_differences(compared: DataFrame, labels: DataFrame) -> DataFrame:
+def _sharing_differences(compared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs around one centre, one of them not linked to it, that differ from it alike."""
     loose = compared.select("a", "b", F.explode("differences").alias("difference"))
     index = compared.select("a", "b", F.explode("index").alias("difference"))
-    return _between_groups(loose, index, ["b", "difference"], labels)
+    return _between_groups(loose, index, ["b", "difference"], groups)
 
 
-def _far_from_centre(starred: DataFrame, far: DataFrame, labels: DataFrame) -> DataFrame:
+def _far_from_centre(starred: DataFrame, far: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that share a signature and are both far from its centre."""
     members = starred.join(far, ["a", "b"], "left_semi").select("signature", "a").checkpoint()
-    return _between_groups(members, members, ["signature"], labels)
+    return _between_groups(members, members, ["signature"], groups)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowaudit.llm.joins import broadcast_if_small, row_key
-from rowaudit.session import ensure_checkpoint_dir
+from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key
 
 LEAST_WORDS = 20
 
@@ -84,7 +83,7 @@ def drop_repeated_passages(
     All rows stay.  NULL texts stay NULL; a text of which nothing is left is empty.  Rows that
     repeat both id and text count as one.  A NULL id ranks last.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_id"), F.col(text_col).alias("text")

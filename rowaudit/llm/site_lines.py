@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowaudit.llm.joins import broadcast_if_small
-from rowaudit.session import ensure_checkpoint_dir
+from rowaudit.llm.joins import broadcast_if_small, prepare_session
 
 #: A line on more than this share of a site's pages is boilerplate, if it is on enough pages.
 BOILERPLATE_RATIO = 0.02
@@ -60,7 +59,7 @@ def drop_boilerplate(
     gets an empty text.  Pages without a site form one site.  On sites with fewer than
     ``least_pages`` pages nothing is removed.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     found = boilerplate_lines(pages, site_col, text_col, ratio, least_pages)
     found = found.select(F.col("site").alias("_site"), F.col("lines").alias("_boilerplate")).checkpoint()
     lines = F.split(F.col(text_col), "\n")

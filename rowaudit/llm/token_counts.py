@@ -22,6 +22,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from rowaudit.llm.joins import prepare_session
+
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words a worker remembers, and the longest of them in characters.
@@ -92,6 +94,7 @@ def count_tokens(
     docs: DataFrame, vocabulary: list[tuple[str, float]], keep: list[str], text_col: str = "text"
 ) -> DataFrame:
     """The columns ``keep`` of every row and n_tokens; NULL and empty texts have none."""
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
