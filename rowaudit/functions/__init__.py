@@ -8,7 +8,7 @@ from rowaudit.functions.nulls import (
     normalize_nulls_any_type,
     null_token_kind,
 )
-from rowaudit.functions.text import first_integer, title_case, title_case_columns
+from rowaudit.functions.text import first_integer, title_case
 from rowaudit.functions.time import (
     local_wallclock,
     month_start,
@@ -30,7 +30,6 @@ __all__ = [
     "same_utc_month",
     "strict_true",
     "title_case",
-    "title_case_columns",
     "utc_date",
     "utc_wallclock",
 ]

@@ -40,9 +40,9 @@ def normalize_nulls(df: DataFrame, tokens: list[str] = NULL_TOKENS) -> DataFrame
     """Turn null tokens into NULL in every string column, in a single projection."""
     return df.select(
         *[
-            F.when(~is_null_token(f.name, tokens), F.col(f.name)).alias(f.name)
+            F.when(~is_null_token(F.col(f"`{f.name}`"), tokens), F.col(f"`{f.name}`")).alias(f.name)
             if isinstance(f.dataType, StringType)
-            else F.col(f.name)
+            else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
     )

@@ -33,7 +33,8 @@ def gap_runs(
     prev = F.coalesce(F.col("_prev_in_range"), F.col("_prev_range_max"))
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(prev)
     d = d.withColumn("_start", F.when(prev.isNull() | (gap > max_gap_seconds * 1_000_000), 1).otherwise(0))
-    d = d.withColumn("_starts_in_range", F.sum("_start").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+    # A range frame: events with equal times belong to one run, whatever their order.
+    d = d.withColumn("_starts_in_range", F.sum("_start").over(in_range.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     starts = d.groupBy(key, "_r").agg(F.sum("_start").alias("_range_starts"))
     starts = starts.withColumn(
         "_starts_before", F.sum("_range_starts").over(per_range.rowsBetween(Window.unboundedPreceding, -1))

@@ -85,41 +85,39 @@ def referrer_anomaly_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return x.select("referrer_id", *ANOMALY_FEATURES, score.alias("anomaly_score"))
 
 
-FORECAST_HISTORY_MONTHS = 6
+def trend_forecast(monthly: DataFrame, group: str, value: str) -> DataFrame:
+    """Forecast ``value`` of every group for the month after the last one of all groups.
 
-
-def trend_forecast(monthly: DataFrame, group: str, value: str, history: int = FORECAST_HISTORY_MONTHS) -> DataFrame:
-    """Per group, the month after its last month and a least-squares trend forecast of
-    ``value`` from its last ``history`` months (the mean when one month; never below 0).
-
-    ``monthly`` has one row per group and month (a ``month`` date column).  Series are
-    short, so the window over one group's months stays small.
+    ``monthly`` has one row per group and month (a ``month`` date column); a group's months
+    without a row, from its first month to the common last one, count as 0.  The forecast is
+    the least-squares line through the whole series, never below 0, or the value itself after
+    a single month.  Missing months add nothing to the sums, so no rows are made for them.
     """
-    w = Window.partitionBy(group).orderBy(F.col("month").desc())
-    recent = monthly.withColumn("_age", F.row_number().over(w)).filter(F.col("_age") <= history)
-    t = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("double")
-    fit = recent.groupBy(group).agg(
-        F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("history_months"),
-        F.avg(value).alias("mean_days"),
-        F.regr_slope(value, t).alias("_slope"),
-        F.regr_intercept(value, t).alias("_icpt"),
+    last = monthly.agg(F.max("month")).scalar()
+    first = monthly.groupBy(group).agg(F.min("month").alias("first_month"))
+    y = F.col(value).cast("double")
+    age = F.months_between("month", "first_month")
+    sums = (
+        monthly.join(first.withColumnRenamed(group, "_group"), F.col(group).eqNullSafe(F.col("_group")))
+        .groupBy(group, "first_month")
+        .agg(F.sum(y).alias("_y"), F.sum(y * age).alias("_ty"))
+        .withColumn("last_month", last)
+        .withColumn("history_months", (F.months_between("last_month", "first_month") + 1).cast("long"))
     )
-    nxt = F.add_months("last_month", 1)
-    t_next = F.months_between(nxt, F.lit("2000-01-01").cast("date")).cast("double")
-    trend = F.coalesce(F.col("_icpt") + F.col("_slope") * t_next, F.col("mean_days"))
-    return fit.select(
+    n = F.col("history_months").cast("double")
+    t, tt = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("_ty") - t * F.col("_y")) / (n * tt - t * t)).otherwise(0.0)
+    return sums.select(
         group,
-        nxt.alias("month"),
+        F.add_months("last_month", 1).alias("month"),
         "history_months",
-        F.col("mean_days").cast("double").alias("mean_days"),
-        F.greatest(trend, F.lit(0.0)).alias("forecast_days"),
+        (F.col("_y") / n).alias("mean_days"),
+        F.greatest(F.col("_y") / n + slope * (n + 1) / 2, F.lit(0.0)).alias("forecast_days"),
     )
 
 
-def reward_demand_forecast(spark: SparkSession, source_dir: str, history: int = FORECAST_HISTORY_MONTHS) -> DataFrame:
-    """Next month's granted reward days per club, from a least-squares trend over the
-    club's last ``history`` months of grants (never below zero)."""
+def reward_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reward days each club will grant in the month after the last grant of any club."""
     j = judged_referrals(spark, source_dir).filter(F.col("is_reward_granted"))
     per = j.groupBy("referral_id").agg(
         F.max("num_reward_days").alias("days"),
@@ -127,5 +125,5 @@ def reward_demand_forecast(spark: SparkSession, source_dir: str, history: int =
         # A referral's states may name different referrers; take one club deterministically.
         F.max("referrer_homeclub").alias("club"),
     )
-    monthly = per.groupBy("club", month_start("granted_at").alias("month")).agg(F.sum("days").alias("days"))
-    return trend_forecast(monthly, "club", "days", history)
+    monthly = per.filter(F.col("granted_at").isNotNull()).groupBy("club", month_start("granted_at").alias("month"))
+    return trend_forecast(monthly.agg(F.sum("days").alias("days")), "club", "days")

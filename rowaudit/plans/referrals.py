@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.functions.flags import lenient_bool, strict_true
-from rowaudit.functions.text import first_integer, title_case, title_case_columns
+from rowaudit.functions.text import first_integer, title_case
 from rowaudit.functions.time import DEFAULT_ZONE, local_wallclock, same_utc_month, utc_date
 from rowaudit.operators.dedup import keep_lowest_id
 from rowaudit.operators.lookup import Lookup, enrich
@@ -202,7 +202,7 @@ def details_from_tables(t: dict[str, DataFrame]) -> DataFrame:
             "transaction_at_local": local_wallclock("transaction_at", "timezone_transaction"),
         }
     )
-    df = title_case_columns(df, TITLE_CASED, exclude=["referrer_homeclub", "transaction_location"])
+    df = df.withColumns({c: title_case(c) for c in TITLE_CASED})
     df = df.withColumns(
         {
             **{c: F.coalesce(F.col(c), F.lit(v)) for c, v in TEXT_DEFAULTS.items()},

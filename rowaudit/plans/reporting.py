@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowaudit.functions.time import month_start
-from rowaudit.operators.frequent import frequent_items
 from rowaudit.operators.quantiles import value_at_rank
 from rowaudit.plans.referrals import FAILED, PENDING, SUCCESSFUL, UNKNOWN, judged_referrals
 from rowaudit.session import ensure_checkpoint_dir
@@ -209,16 +208,9 @@ def approx_distinct_referees(spark: SparkSession, source_dir: str, exact_below:
     )
 
 
-def heavy_hitter_referrers(spark: SparkSession, source_dir: str, share: float = 0.01, capacity: int = 2000) -> DataFrame:
-    """Referrers holding at least ``share`` of the rows with a referrer, in one pass.
-
-    Estimates are at most N/capacity below the true count; a referrer is listed when its
-    estimate reaches ``share - 1/(2*capacity)`` of N, so every true heavy hitter is listed
-    and nobody below ``share - 1/capacity`` is.
-    """
+def heavy_hitter_referrers(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Referrers holding at least ``share`` of the rows with a referrer, with exact counts."""
     refs = load_table(spark, source_dir, "user_referrals").filter(F.col("referrer_id").isNotNull())
-    items = frequent_items(refs, "referrer_id", capacity)
-    cut = share - 1 / (2 * capacity)
-    return items.filter(F.col("est") >= F.col("total") * cut).select(
-        F.col("item").alias("referrer_id"), F.col("est").alias("est_rows")
-    )
+    total = refs.agg(F.count(F.lit(1))).scalar()
+    counts = refs.groupBy("referrer_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    return counts.filter(F.col("est_rows") >= share * total)

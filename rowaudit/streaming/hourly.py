@@ -33,9 +33,9 @@ LOG_COLUMNS = ["id", "user_referral_id", "created_at", "is_reward_granted"]
 
 def drop_late(rows: DataFrame, lateness: dt.timedelta, seen_before=None) -> DataFrame:
     """Rows not dropped by the lateness rule; ``seen_before`` is the greatest event time
-    of earlier batches (None for the first)."""
+    of earlier batches in microseconds since 1970 (None for the first)."""
     scanned = prior_max(rows, "id", "created_at", "_prior")
-    prior = F.col("_prior") if seen_before is None else F.greatest("_prior", F.lit(seen_before))
+    prior = F.col("_prior") if seen_before is None else F.greatest("_prior", F.timestamp_micros(F.lit(seen_before)))
     keep = prior.isNull() | (F.col("created_at") >= prior - F.make_dt_interval(secs=F.lit(lateness.total_seconds())))
     return scanned.filter(keep).drop("_prior")
 
@@ -64,20 +64,22 @@ class _HourlyState:
         meta = self._read("meta", batch_id - 1)
         seen = meta.first()["max_seen"] if meta is not None else None
         rows = batch.select(*LOG_COLUMNS)
-        batch_max = rows.agg(F.max("created_at")).first()[0]
-        new_max = max(x for x in (seen, batch_max) if x is not None) if (seen or batch_max) else None
+        batch_max = rows.agg(F.max(F.unix_micros("created_at"))).first()[0]
+        new_max = max((x for x in (seen, batch_max) if x is not None), default=None)
         kept = drop_late(rows, self.lateness, seen).withColumn("window_start", hour_start("created_at"))
         prev = self._read("open", batch_id - 1)
         open_rows = (kept if prev is None else prev.unionByName(kept)).dropDuplicates(["id"])
         if new_max is not None:
-            final = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(new_max - self.lateness)
+            final = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.timestamp_micros(
+                F.lit(new_max - self.lateness // dt.timedelta(microseconds=1))
+            )
         else:
             final = F.lit(False)
         open_rows = open_rows.withColumn("_final", final).checkpoint(eager=True)
         closed = open_rows.filter("_final").drop("_final", "window_start")
         self.out.upsert(hourly_counts(closed), batch_id)
         open_rows.filter(~F.col("_final")).drop("_final").write.mode("overwrite").parquet(f"{self.work}/open/v={batch_id}")
-        self.spark.createDataFrame([(new_max,)], "max_seen timestamp").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(new_max,)], "max_seen long").write.mode("overwrite").parquet(
             f"{self.work}/meta/v={batch_id}"
         )
 

@@ -8,10 +8,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowaudit.functions.nulls import NULL_TOKENS
+from rowaudit.operators.sessions import gap_runs
 from rowaudit.plans import network, reporting
 from rowaudit.plans.catalog import QUERIES
+from rowaudit.plans.referrals import referral_audit
+from rowaudit.sources.tables import load_table
 
 
 def _table(source_dir, name):
@@ -151,26 +155,52 @@ def test_trend_forecast_matches_least_squares(spark):
 
     from rowaudit.plans.insights import trend_forecast
 
-    series = {
-        "a": [(dt.date(2024, m, 1), v) for m, v in [(1, 10), (2, 14), (3, 15), (5, 30), (6, 28), (7, 40), (8, 41)]],
-        "b": [(dt.date(2025, 1, 1), 7)],
-        "c": [(dt.date(2024, 1, 1), 50), (dt.date(2024, 2, 1), 20), (dt.date(2024, 3, 1), 1)],
-    }
-    rows = [(g, m, float(v)) for g, pts in series.items() for m, v in pts]
-    got = {r.club: r for r in trend_forecast(spark.createDataFrame(rows, "club string, month date, days double"), "club", "days", 6).collect()}
-    for g, pts in series.items():
-        recent = sorted(pts)[-6:]
-        x = np.array([(m.year - 2000) * 12 + (m.month - 1) for m, _ in recent], dtype=float)
-        y = np.array([v for _, v in recent], dtype=float)
-        last = recent[-1][0]
-        nxt = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
-        if len(recent) > 1:
-            slope, icpt = np.polyfit(x, y, 1)
-            want = max(0.0, icpt + slope * ((nxt.year - 2000) * 12 + nxt.month - 1))
-        else:
-            want = float(y.mean())
-        assert got[g].month == nxt and got[g].history_months == len(recent)
-        assert math.isclose(got[g].forecast_days, want, rel_tol=1e-9, abs_tol=1e-9)
+    # Made up: gaps, a single month, and a club that stopped granting.
+    series = {"a": {1: 10, 2: 14, 3: 15, 5: 30, 8: 41}, "b": {8: 7}, "c": {2: 50, 3: 20}}
+    rows = [(g, dt.date(2024, m, 1), float(v)) for g, months in series.items() for m, v in months.items()]
+    got = trend_forecast(spark.createDataFrame(rows, "club string, month date, days double"), "club", "days").collect()
+    for r in got:
+        x = np.arange(min(series[r.club]), 9)
+        y = [series[r.club].get(m, 0) for m in x]
+        want = max(0.0, np.polyval(np.polyfit(x, y, 1), 9)) if len(x) > 1 else y[0]
+        assert r.month == dt.date(2024, 9, 1) and r.history_months == len(x)
+        assert math.isclose(r.forecast_days, want, rel_tol=1e-9, abs_tol=1e-9)
+    assert len(got) == 3
+
+
+def test_heavy_hitter_spread_unevenly(spark, tmp_path):
+    """A referrer with just over 1% of the rows, most of them in one of ten files."""
+    schema = load_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "user_referrals").schema
+    for i in range(10):
+        mine = 900 if i == 0 else 12
+        ids = F.when(F.col("id") < mine, "hot").otherwise(F.concat(F.lit(f"r{i}-"), (F.col("id") % 5000).cast("string")))
+        columns = [
+            (ids if f.name == "referrer_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+        ]
+        spark.range(10_000).select(*columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/user_referrals.parquet")
+    got = reporting.heavy_hitter_referrers(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [("hot", 900 + 9 * 12)]
+
+
+def test_equal_times_stay_in_one_run(spark):
+    rows = [("k", 1000 * (i // 7), i) for i in range(700)]
+    df = spark.createDataFrame(rows, "k string, s long, i long").withColumn("ts", F.timestamp_seconds("s"))
+    runs = collections.Counter(r.run for r in gap_runs(df, "k", "ts", 60).collect())
+    assert runs == {i + 1: 7 for i in range(100)}
+
+
+def test_report_shows_a_replaced_source_table(spark, sf001, tmp_path):
+    """Between two reports in one session the reward log is replaced by an empty one."""
+    for f in os.listdir(sf001):
+        os.symlink(os.path.join(sf001, f), tmp_path / f)
+    assert referral_audit(spark, str(tmp_path)).filter("reward_granted_at IS NOT NULL").count() > 0
+    log = tmp_path / "user_referral_logs.parquet"
+    empty = spark.read.parquet(str(log)).limit(0)
+    empty.write.parquet(str(tmp_path / "empty"))
+    os.unlink(log)
+    os.symlink(tmp_path / "empty", log)
+    assert referral_audit(spark, str(tmp_path)).filter("reward_granted_at IS NOT NULL").count() == 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
 
 
 def test_anomaly_score_is_largest_robust_z(spark, sf01):
