@@ -187,8 +187,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether a links to b, is halfway to far, and how a differs from b.
 
     Elements that only a has are odd numbers and come first, as fewer sets share them; those
-    that only b has are even.  ``index`` is the part of them that a set linked to another one
-    outside b's star must share with it.
+    that only b has are even.  If a isn't linked to b but to another set around b, they share
+    one of the first len(a) / 4 + 1 differences of a, and one in the ``index`` of the other.
     """
     for batch in batches:
         rows = []
@@ -201,7 +201,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             odd = (alone & np.uint64(1)).astype(bool)
             differences = np.r_[alone[odd], alone[~odd]].view(np.int64)
             index = differences[: n - (9 * n + len(y) - len(x)) // 18]
-            rows.append((9 * n <= limit, 9 * n > HALFWAY * limit, differences if 9 * n > limit else index[:0], index))
+            loose = differences[: len(x) // 4 + 1 if 9 * n > limit else 0]
+            rows.append((9 * n <= limit, 9 * n > HALFWAY * limit, loose, index))
         linked, halfway, differences, index = zip(*rows, strict=True) if rows else ((), (), (), ())
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_pydict(
