@@ -24,7 +24,9 @@ from rowaudit.llm.textkernel import SPACED, Words, mix64, text_slices
 SAMPLES = 64
 FEATURE_BITS = 15
 #: Features whose samples are computed at once (by 64 samples of 4 bytes).
-BLOCK = 1 << 15
+BLOCK = 1 << 13
+#: Text hashed at once; several fingerprint stages may share an executor.
+SLICE_BYTES = 1 << 19
 
 
 @cache
@@ -73,21 +75,32 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def add_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
-    """``docs`` with a column ``name``: the fingerprint of ``text_col``, 256 hex digits.
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """Fingerprints of an Arrow column of texts, 256 hex digits each.
 
     Equal texts have equal fingerprints.  NULL and empty texts, and texts of only white
     space, share the fingerprint of all zeros.
     """
+    size, prints = 4 * SAMPLES, []
+    for _, _, part in text_slices(texts, SLICE_BYTES):
+        digits = signatures(part).astype(">u2").tobytes().hex()
+        prints += [digits[i : i + size] for i in range(0, len(digits), size)]
+    return pa.array(prints, pa.string())
+
+
+def equal_share(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Estimated similarity, 0 to 1, of the texts behind two columns of fingerprints."""
+    a, b = (np.array(x.to_pylist(), f"S{4 * SAMPLES}").view("S4").reshape(len(x), SAMPLES) for x in (a, b))
+    return pa.array((a == b).mean(axis=1))
+
+
+def add_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
+    """``docs`` with a column ``name``: the :func:`fingerprint` of ``text_col``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, texts in text_slices(batch.column(text_col)):
-                digits = signatures(texts).astype(">u2").tobytes().hex()
-                size = 4 * SAMPLES
-                prints = pa.array([digits[i : i + size] for i in range(0, len(digits), size)], pa.string())
-                part = batch.slice(lo, hi - lo)
-                yield pa.RecordBatch.from_arrays([*part.columns, prints], names=[*part.schema.names, name])
+            prints = fingerprint(batch.column(text_col))
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], names=[*batch.schema.names, name])
 
     prepare_session(docs.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -95,11 +108,10 @@ def add_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
 
 
 @F.arrow_udf(DoubleType())
-def _equal_share(a: pa.Array, b: pa.Array) -> pa.Array:
-    a, b = (np.array(x.to_pylist(), f"S{4 * SAMPLES}").view("S4").reshape(len(x), SAMPLES) for x in (a, b))
-    return pa.array((a == b).mean(axis=1))
+def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    return equal_share(a, b)
 
 
 def likeness(a: str, b: str) -> Column:
     """Estimated similarity, 0 to 1, of the texts behind two fingerprint columns."""
-    return _equal_share(F.col(a), F.col(b))
+    return _likeness(F.col(a), F.col(b))

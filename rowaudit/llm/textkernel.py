@@ -43,7 +43,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for later slices of usual size."""
     kept = _power_cache.get(base)
     if kept is None or len(kept) < n:
-        kept = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        kept = np.full(max(n, 1 << 20), base, np.uint64)
         kept[0] = 1
         np.multiply.accumulate(kept, out=kept)
         if n <= 4 * SLICE_BYTES:
@@ -60,14 +60,14 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, pa.Array]]:
-    """(first row, row after the last, texts) slices of at most SLICE_BYTES, or one longer
-    text.  NULL texts become empty ones."""
+def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, pa.Array]]:
+    """(first row, row after the last, texts) slices of at most ``most_bytes``, or one
+    longer text.  NULL texts become empty ones."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     lo = 0
     while lo < len(texts):
-        hi = int(np.searchsorted(ends, ends[lo] + SLICE_BYTES, "right")) - 1
+        hi = int(np.searchsorted(ends, ends[lo] + most_bytes, "right")) - 1
         hi = min(max(hi, lo + 1), lo + SLICE_ROWS, len(texts))
         yield lo, hi, texts[lo:hi]
         lo = hi
