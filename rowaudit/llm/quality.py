@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +41,20 @@ class Voters:
     labels: np.ndarray
 
 
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, pair) of all neighbouring bytes."""
+    owner = np.repeat(np.arange(len(words.counts)), np.diff(words.text_ends))
+    pair = words.data[:-1].astype(np.int64) * 256 + words.data[1:]
+    same = owner[1:] == owner[:-1]
+    return owner[:-1][same], pair[same]
+
+
 def _pair_counts(texts: pa.Array, term_of_pair: np.ndarray) -> np.ndarray:
     """Term counts per text; the last columns are for rare pairs and repeated words."""
     words = Words(texts, SPACED)
-    n, size = len(texts), int(term_of_pair.max()) + 2
-    owner = np.repeat(np.arange(n), np.diff(words.text_ends))
-    pair = words.data[:-1].astype(np.int64) * 256 + words.data[1:]
-    same = owner[1:] == owner[:-1]
-    counts = np.bincount(owner[:-1][same] * size + term_of_pair[pair[same]], minlength=n * size).reshape(n, size)
+    n = len(texts)
+    owner, pair = _pairs(words)
+    counts = np.bincount(owner * TERMS + term_of_pair[pair], minlength=n * TERMS).reshape(n, TERMS)
     word_owner = np.repeat(np.arange(n), words.counts)
     again = (words.hashes[1:] == words.hashes[:-1]) & (word_owner[1:] == word_owner[:-1])
     counts[:, -1] = np.bincount(word_owner[1:][again], minlength=n)
@@ -62,24 +69,72 @@ def _weighted(counts: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts.astype(np.float32)))
 
 
-def fit_voters(texts: pa.Array, labels: np.ndarray) -> Voters:
-    """Learn terms, space and vectors from labelled texts."""
-    every = np.arange(1 << 16)
-    counts = np.zeros(1 << 16, np.int64)
-    for _, _, part in text_slices(texts):
-        data = Words(part, SPACED).data
-        counts += np.bincount(data[:-1].astype(np.int64) * 256 + data[1:], minlength=1 << 16)
-    common = np.argsort(-counts, kind="stable")[: TERMS - 2]
+def _pair_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for _, _, texts in text_slices(batch.column("text")):
+            totals += np.bincount(_pairs(Words(texts, SPACED))[1], minlength=1 << 16)
+    found = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_pydict({"pair": pa.array(found), "n": pa.array(totals[found])})
+
+
+def _term_weights(term_of_pair: np.ndarray) -> Callable:
+    """The terms of each labelled text, without the text."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, texts in text_slices(batch.column("text")):
+                weights = _weighted(_pair_counts(texts, term_of_pair))
+                row, term = np.nonzero(weights)
+                first = pa.array(np.searchsorted(row, np.arange(hi - lo + 1)).astype(np.int32))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key": batch.column("key").slice(lo, hi - lo),
+                        "label": batch.column("label").slice(lo, hi - lo),
+                        "terms": pa.ListArray.from_arrays(first, pa.array(term.astype(np.int16))),
+                        "weights": pa.ListArray.from_arrays(first, pa.array(weights[row, term])),
+                    }
+                )
+
+    return emit
+
+
+def _main_directions(rows: np.ndarray) -> np.ndarray:
+    """The DIMENSIONS main right singular vectors of ``rows``, by subspace iteration."""
+    basis = np.random.default_rng(1).standard_normal((rows.shape[1], 2 * DIMENSIONS)).astype(np.float32)
+    for _ in range(10):
+        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
+    _, _, right = np.linalg.svd(rows @ basis, full_matrices=False)
+    return basis @ right[:DIMENSIONS].T
+
+
+def fit_voters(training: DataFrame) -> Voters | None:
+    """Learn terms, space and vectors from (text, label) rows, a bounded sample.
+
+    The texts stay in the tasks; only pair totals and each text's terms leave them.  Without
+    any rows there are no voters.
+    """
+    totals = training.select("text").mapInArrow(_pair_totals, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    common = [row.pair for row in totals.orderBy(F.desc("n"), "pair").limit(TERMS - 2).collect()]
     term_of_pair = np.full(1 << 16, TERMS - 2)
-    term_of_pair[common] = every[: len(common)]
-    rows = np.concatenate([_weighted(_pair_counts(p, term_of_pair)) for _, _, p in text_slices(texts)])
-    frequency = (rows > 0).sum(axis=0)
-    weight = np.log((1 + len(rows)) / (1 + frequency)) + 1
-    rows *= weight.astype(np.float32)
-    # The right singular vectors are the eigenvectors of the terms' product matrix.
-    _, vectors = np.linalg.eigh(rows.T @ rows)
-    projection = (vectors[:, -DIMENSIONS:] * weight[:, None]).astype(np.float32)
-    return Voters(term_of_pair, projection, _unit(rows @ vectors[:, -DIMENSIONS:].astype(np.float32)), labels)
+    term_of_pair[common] = np.arange(len(common))
+    sample = (
+        training.select("text", "label", F.xxhash64("text", "label").alias("key"))
+        .mapInArrow(_term_weights(term_of_pair), "key long, label int, terms array<short>, weights array<float>")
+        .toArrow()
+        .sort_by("key")
+        .combine_chunks()
+    )
+    if not sample.num_rows:
+        return None
+    rows = np.zeros((sample.num_rows, TERMS), np.float32)
+    terms, weights = sample.column("terms"), sample.column("weights")
+    owner = np.repeat(np.arange(sample.num_rows), pc.list_value_length(terms).to_numpy())
+    rows[owner, pc.list_flatten(terms).to_numpy()] = pc.list_flatten(weights).to_numpy()
+    weight = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1).astype(np.float32)
+    rows *= weight
+    directions = _main_directions(rows)
+    return Voters(term_of_pair, directions * weight[:, None], _unit(rows @ directions), sample.column("label").to_numpy())
 
 
 def vote(voters: Voters, texts: pa.Array) -> np.ndarray:
@@ -113,12 +168,11 @@ def quality_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_c
     ``training`` holds (text, label) rows, a bounded sample.  Without any, all texts score
     one half.  NULL texts and texts without words score 0.
     """
-    sample = training.orderBy(F.xxhash64("text", "label")).toArrow()  # bounded by training_rows
+    voters = fit_voters(training)
     kept = docs.select(*keep, F.col(text_col).alias("_text"))
-    if not sample.num_rows:
+    if voters is None:
         blank = F.trim(F.coalesce("_text", F.lit(""))) == ""
         return kept.withColumn("score", F.when(blank, 0.0).otherwise(0.5)).drop("_text")
-    voters = fit_voters(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_text")
     return kept.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(voters)), f"{schema}, score double")
 
