@@ -67,6 +67,7 @@ QUERIES = {
     # keyed state and streams
     "latest_referral_state": state.latest_referral_state,
     "member_dimension_upsert": state.member_dimension_upsert,
+    "compact_keyed_tables": state.compact_keyed_tables,
     "stream_reward_rollup": jobs.stream_reward_rollup,
     "stream_latest_referral_state": jobs.stream_latest_referral_state,
     "stream_hourly_grants": hourly.stream_hourly_grants,

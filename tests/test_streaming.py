@@ -64,6 +64,36 @@ def test_member_dimension_restart_does_not_double(spark, sf01):
     _same(again, referrals.member_current_query(spark, sf01))
 
 
+def test_compaction_keeps_the_table_and_accepts_new_batches(spark):
+    """Invented rows: every rule, compacted at each point, reads like an uncompacted table."""
+    batches = [[(1, 5, "a"), (2, 1, "b")], [(1, 4, "c"), (3, 2, None)], [(2, 9, "d"), (1, 5, "e")]]
+    for rule in (("max", "v"), ("min", "v"), ("latest", None), ("greatest", None)):
+        plain, folded = (KeyedTable(tempfile.mkdtemp(prefix="rowaudit-work-"), "k", rule) for _ in range(2))
+        for i, rows in enumerate(batches):
+            for table in (plain, folded):
+                table.upsert(spark.createDataFrame(rows, "k long, v long, w string"), i)
+            folded.compact(spark)
+            folded.compact(spark)
+            assert sorted(folded.read(spark).collect()) == sorted(plain.read(spark).collect())
+            assert folded.stored(spark).count() == plain.read(spark).count()
+            assert os.listdir(f"{folded.path}/base") == [f"upto={i}"] and not os.listdir(f"{folded.path}/batches")
+        # Another run finds the stored rows, numbers its batches on and leaves old folders alone.
+        later = KeyedTable(folded.path, "k", rule)
+        assert later.next_batch(spark) == len(batches)
+        later.upsert(spark.createDataFrame([(4, 1, "f")], "k long, v long, w string"), len(batches))
+        later.compact(spark)
+        assert later.stored(spark).count() == 4 and len(os.listdir(f"{folded.path}/base")) == 2
+
+
+def test_kept_member_table_takes_new_snapshots(spark, sf001):
+    """The second export holds more members than the first."""
+    work, smaller = tempfile.mkdtemp(prefix="rowaudit-work-"), tempfile.mkdtemp(prefix="rowaudit-export-")
+    logs = pq.read_table(os.path.join(sf001, "user_logs.parquet"))
+    pq.write_table(logs.slice(0, logs.num_rows // 2), os.path.join(smaller, "user_logs.parquet"))
+    state.member_dimension_upsert(spark, smaller, work_dir=work)
+    _same(state.member_dimension_upsert(spark, sf001, work_dir=work), referrals.member_current_query(spark, sf001))
+
+
 def test_hourly_grants_in_micro_batches(spark, sf01):
     folder = _split(sf01, "user_referral_logs", 5, order="id")
     got = hourly.stream_hourly_grants(spark, sf01, table_dir=folder, max_files_per_trigger=1)
