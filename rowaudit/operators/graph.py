@@ -8,6 +8,8 @@ source nor grow an unbounded plan, and a lost executor only costs the last round
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out.join(sizes, "component").select("node", "component", "size")
 
 
-def bfs_levels(nodes: DataFrame, edges: DataFrame, roots: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_levels(nodes: DataFrame, edges: DataFrame, roots: DataFrame) -> DataFrame:
     """(node, level): length of the shortest directed path from any root, NULL when no
     root reaches the node.  One join per level; the frontier shrinks to nothing."""
     spark = nodes.sparkSession
@@ -88,7 +90,7 @@ def bfs_levels(nodes: DataFrame, edges: DataFrame, roots: DataFrame, max_rounds:
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     visited = roots.select(F.col("node"), F.lit(0).alias("level")).distinct().checkpoint(eager=True)
     frontier = visited
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step = (
             frontier.join(e, frontier["node"] == e["src"])
             .select(F.col("dst").alias("node"))
@@ -100,8 +102,6 @@ def bfs_levels(nodes: DataFrame, edges: DataFrame, roots: DataFrame, max_rounds:
             break
         visited = _cut(visited.unionByName(step), level, 1)
         frontier = step
-    else:
-        raise RuntimeError(f"BFS did not finish in {max_rounds} levels")
     return nodes.select("node").join(visited, "node", "left")
 
 

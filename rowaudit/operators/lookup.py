@@ -8,33 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the
-    join strategy to the planner.  The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 @dataclass(frozen=True)
 class Lookup:
     """One left join: ``table`` joined where ``fact_key`` equals ``table_key``.
 
     ``columns`` maps the lookup's column names to the names they get in the result.
-    ``broadcast`` marks a code table: it is broadcast after a bounded check of its size
-    (a shuffle join beyond the limit).  Big dimensions are left to the planner, which
-    picks a sort-merge join and, with adaptive execution, splits skewed fact partitions.
+    Spark broadcasts tables under its size threshold; for others it picks a sort-merge join
+    and, with adaptive execution, splits skewed fact partitions.
     """
 
     table: DataFrame
     fact_key: Column | str
     table_key: str
     columns: dict[str, str] = field(default_factory=dict)
-    broadcast: bool = False
 
 
 def enrich(fact: DataFrame, lookups: list[Lookup]) -> DataFrame:
@@ -47,8 +33,6 @@ def enrich(fact: DataFrame, lookups: list[Lookup]) -> DataFrame:
     for i, lk in enumerate(lookups):
         k = f"_lk{i}"
         side = lk.table.select(F.col(lk.table_key).alias(k), *[F.col(a).alias(b) for a, b in lk.columns.items()])
-        if lk.broadcast:
-            side = broadcast_if_small(side)
         fk = F.col(lk.fact_key) if isinstance(lk.fact_key, str) else lk.fact_key
         out = out.join(side, fk == F.col(k), "left").drop(k)
     return out

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowaudit.operators.lookup import broadcast_if_small
 from rowaudit.operators.ordered import prior_max
 from rowaudit.plans.referrals import (
     ROW_KEY,
@@ -150,7 +149,7 @@ def dangling_transaction_rewards(spark: SparkSession, source_dir: str) -> DataFr
         F.col("id").alias("_rid"), F.col("num_reward_days").alias("reward_days")
     )
     j = refs.join(payments, "transaction_id", "left_anti").join(
-        broadcast_if_small(rewards), F.col("referral_reward_id").try_cast("int") == F.col("_rid"), "inner"
+        rewards, F.col("referral_reward_id").try_cast("int") == F.col("_rid"), "inner"
     )
     return j.filter(F.col("reward_days") > 0).select("referral_id", "updated_at", "transaction_id", "reward_days")
 

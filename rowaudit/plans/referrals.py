@@ -156,13 +156,12 @@ def join_referrals(c: dict[str, DataFrame]) -> DataFrame:
             ),
             Lookup(c["leads"], "referee_id", "lead_id", {"source_category": "lead_source_category"}),
             # Code tables of a handful of rows.
-            Lookup(c["statuses"], "user_referral_status_id", "id", {"description": "referral_status"}, broadcast=True),
+            Lookup(c["statuses"], "user_referral_status_id", "id", {"description": "referral_status"}),
             Lookup(
                 c["rewards"],
                 F.col("referral_reward_id").try_cast("int"),
                 "id",
                 {"num_reward_days": "num_reward_days"},
-                broadcast=True,
             ),
             Lookup(
                 c["transactions"],
