@@ -184,11 +184,9 @@ def _unpacked(elements: pa.BinaryScalar) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether a links to b, is halfway to far, and how a differs from b.
+    """Whether a links to b, is halfway to far, and all elements in which they differ.
 
-    Elements that only a has are odd numbers and come first, as fewer sets share them; those
-    that only b has are even.  If a isn't linked to b but to another set around b, they share
-    one of the first len(a) / 4 + 1 differences of a, and one in the ``index`` of the other.
+    Elements that only a has are odd numbers, those that only b has are even.
     """
     for batch in batches:
         rows = []
@@ -197,27 +195,75 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.sort(np.concatenate([x * np.uint64(2) + np.uint64(1), y * np.uint64(2)]))
             pair = (both[1:] ^ both[:-1]) == 1
             alone = both[~(np.r_[pair, False] | np.r_[False, pair])]
-            n, limit = len(alone), len(x) + len(y)
-            odd = (alone & np.uint64(1)).astype(bool)
-            differences = np.r_[alone[odd], alone[~odd]].view(np.int64)
-            index = differences[: n - (9 * n + len(y) - len(x)) // 18]
-            loose = differences[: len(x) // 4 + 1 if 9 * n > limit else 0]
-            rows.append((9 * n <= limit, 9 * n > HALFWAY * limit, loose, index))
-        linked, halfway, differences, index = zip(*rows, strict=True) if rows else ((), (), (), ())
-        longs = pa.list_(pa.int64())
-        yield pa.RecordBatch.from_pydict(
-            {
-                "a": batch.column("a"),
-                "b": batch.column("b"),
-                "linked": pa.array(linked, pa.bool_()),
-                "halfway": pa.array(halfway, pa.bool_()),
-                "differences": pa.array(differences, longs),
-                "index": pa.array(index, longs),
-            }
+            n, limit = 9 * len(alone), len(x) + len(y)
+            rows.append((len(x), len(y), n <= limit, n > HALFWAY * limit, alone.view(np.int64)))
+        columns = zip(*rows, strict=True) if rows else ((),) * 5
+        types = (pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+            ["a", "b", "n_a", "n_b", "linked", "halfway", "differences"],
         )
 
 
-COMPARED = "a long, b long, linked boolean, halfway boolean, differences array<long>, index array<long>"
+COMPARED = "a long, b long, n_a long, n_b long, linked boolean, halfway boolean, differences array<long>"
+
+#: Differences are told apart by how many sets around a centre have them, in powers of two.
+SHARED_LEVELS = 12
+
+
+def _difference_keys(centre: int, differences: np.ndarray) -> np.ndarray:
+    return mix64(differences.view(np.uint64) ^ mix64(np.full(1, centre, np.int64).view(np.uint64)))
+
+
+def _keys_of_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [
+            _difference_keys(b.as_py(), d.values.to_numpy())
+            for b, d in zip(batch.column("b"), batch.column("differences"), strict=True)
+        ]
+        keys = np.concatenate([np.zeros(0, np.uint64), *keys])
+        yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64))})
+
+
+def _rarest_first(shared: Broadcast) -> Callable:
+    """One row per difference that has to be looked up or found.
+
+    Those that few sets around the centre share come first.  If a isn't linked to b but to
+    another set around b, they share one of the first n_a / 4 + 1 differences of a, and one
+    of the other set's that are marked ``found``.  ``rest`` counts those from here on.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            linked = batch.column("linked").to_numpy(zero_copy_only=False)
+            out = []
+            for i, (b, d) in enumerate(zip(batch.column("b"), batch.column("differences"), strict=True)):
+                d = d.values.to_numpy()
+                keys = _difference_keys(b.as_py(), d)
+                level = np.zeros(len(d), np.int64)
+                for up in range(1, SHARED_LEVELS + 1):
+                    level += passes(shared.value, keys ^ np.uint64(up << 50))
+                found = len(d) - (9 * len(d) + n_b[i] - n_a[i]) // 18
+                looked_up = 0 if linked[i] else n_a[i] // 4 + 1
+                at = np.arange(min(len(d), max(found, looked_up)))
+                out.append((np.full(len(at), i), d[np.lexsort((keys, level))][at], len(d) - at, at < looked_up, at < found))
+            if not out:
+                continue
+            row, difference, rest, looked_up, found = map(np.concatenate, zip(*out, strict=True))
+            n = np.diff(batch.column("differences").offsets.to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("a").take(pa.array(row)),
+                    batch.column("b").take(pa.array(row)),
+                    batch.column("halfway").take(pa.array(row)),
+                    pa.array(n[row].astype(np.int64)),
+                    *map(pa.array, (difference, rest, looked_up, found)),
+                ],
+                ["a", "b", "halfway", "n", "difference", "rest", "looked_up", "found"],
+            )
+
+    return emit
 
 
 def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
@@ -368,28 +414,49 @@ def _around_open_centres(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").select("a", "b")
 
 
-def _between_groups(left: DataFrame, right: DataFrame, on: list[str], groups: DataFrame) -> DataFrame:
+def _between_groups(left: DataFrame, right: DataFrame, on: list[str], groups: DataFrame, also: str = "true") -> DataFrame:
     """Distinct pairs of nodes a that meet on the keys, are in different groups so far and
-    don't differ too much in size to link."""
+    don't differ too much in size to link.
+
+    ``also`` is a further condition; it names the columns of both sides x_... and y_...
+    """
     x, y = (
         side.join(groups, "a").select(
-            *on, F.col("a").alias(n), F.col("component").alias(f"group_{n}"), F.col("n_shingles").alias(f"n_{n}")
+            *on, *[F.col(c).alias(f"{n}_{c}") for c in (*side.columns, "component", "n_shingles") if c not in on]
         )
         for side, n in ((left, "x"), (right, "y"))
     )
     return (
         x.join(y, on)
-        .filter("group_x != group_y AND 5 * n_x >= 4 * n_y AND 5 * n_y >= 4 * n_x")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .filter("x_component != y_component AND 5 * x_n_shingles >= 4 * y_n_shingles")
+        .filter(f"5 * y_n_shingles >= 4 * x_n_shingles AND {also}")
+        .select(F.least("x_a", "y_a").alias("a"), F.greatest("x_a", "y_a").alias("b"))
         .distinct()
     )
 
 
 def _sharing_differences(compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs around one centre, one of them not linked to it, that differ from it alike."""
-    loose = compared.select("a", "b", F.explode("differences").alias("difference"))
-    index = compared.select("a", "b", F.explode("index").alias("difference"))
-    return _between_groups(loose, index, ["b", "difference"], groups)
+    """Pairs around one centre, one of them not linked to it, that differ from it alike.
+
+    The first difference that a linked pair shares leaves room for all others that it has to
+    share.  Pairs halfway to far on both sides meet by their signatures instead.
+    """
+    held = compared.mapInArrow(_keys_of_differences, "key long").groupBy("key").count().filter("count > 1")
+    level = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.log2("count")), F.lit(SHARED_LEVELS)).cast("int")))
+    held = held.select("key", level.alias("level"))
+    shared = build_filter(held.select(F.expr("key ^ shiftleft(CAST(level AS BIGINT), 50)").alias("key")), "key")
+    rows = compared.mapInArrow(
+        _rarest_first(shared),
+        "a long, b long, halfway boolean, n long, difference long, rest long, looked_up boolean, found boolean",
+    ).checkpoint()
+    must_share = "9 * (x_n + y_n) - x_n_shingles - y_n_shingles"
+    return _between_groups(
+        rows.filter("looked_up").drop("looked_up", "found"),
+        rows.filter("found").drop("looked_up", "found"),
+        ["b", "difference"],
+        groups,
+        f"NOT (x_halfway AND y_halfway) AND 18 * least(x_rest, y_rest) >= {must_share}",
+    )
 
 
 def _far_from_centre(starred: DataFrame, far: DataFrame, groups: DataFrame) -> DataFrame:
