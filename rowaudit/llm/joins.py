@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,21 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(setting, str(TEXTS_PER_BATCH))
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove shuffle files as soon as a query inside has ended, not when the driver collects garbage.
+
+    For chains of checkpoints, which read no shuffle twice.  Spark writes lost ones again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most BROADCAST_ROWS.
 

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowaudit.llm.hashfilter import build_filter, passes
-from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key
+from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key, shuffle_files_removed
 from rowaudit.llm.textkernel import SPACED, Words, binary_rows, mix64, shingle_sets, text_slices
 from rowaudit.operators.graph import component_labels
 
@@ -246,8 +246,10 @@ def _rarest_first(shared: Broadcast) -> Callable:
                     level += passes(shared.value, keys ^ np.uint64(up << 50))
                 found = len(d) - (9 * len(d) + n_b[i] - n_a[i]) // 18
                 looked_up = 0 if linked[i] else n_a[i] // 4 + 1
-                at = np.arange(min(len(d), max(found, looked_up)))
-                out.append((np.full(len(at), i), d[np.lexsort((keys, level))][at], len(d) - at, at < looked_up, at < found))
+                order = np.lexsort((keys, level))
+                at = np.flatnonzero(level[order] > 0)  # no other set has the ones of level 0
+                at = at[at < max(found, looked_up)]
+                out.append((np.full(len(at), i), d[order][at], len(d) - at, at < looked_up, at < found))
             if not out:
                 continue
             row, difference, rest, looked_up, found = map(np.concatenate, zip(*out, strict=True))
@@ -277,17 +279,22 @@ def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
 def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
     """Compare the whole sets of the node pairs (a, b): those columns of COMPARED."""
     pairs = pairs.checkpoint()
+    filters = []
     for side in ("a", "b"):
         # One text of each node.  Few pairs go to the texts; only the others are shuffled to meet them.
         ends = pairs.select(F.col(side).alias("node")).distinct()
         chosen = nodes.join(ends, "node", "left_semi").select("node", "row_id").checkpoint()
+        filters.append(build_filter(chosen, "row_id"))
         sets = (
-            texts.mapInArrow(_emit_sets(build_filter(chosen, "row_id")), "node long, row_id long, elements binary")
+            texts.mapInArrow(_emit_sets(filters[-1]), "node long, row_id long, elements binary")
             .join(broadcast_if_small(chosen), ["node", "row_id"], "left_semi")
             .select(F.col("node").alias(side), F.col("elements").alias(f"elements_{side}"))
         )
         pairs = (broadcast_if_small(pairs) if side == "a" else pairs).join(sets, side)
-    return pairs.mapInArrow(_compare, COMPARED).select(*columns).checkpoint()
+    compared = pairs.mapInArrow(_compare, COMPARED).select(*columns).checkpoint()
+    for used in filters:  # the stored rows don't need them again
+        used.destroy()
+    return compared
 
 
 def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -310,6 +317,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     starred = _around_centres(
         texts.mapInArrow(_emit_signatures(frequent), "signature long, share short, node long")
     )
+    frequent.destroy()
     pairs = starred.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     nearest = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     nearest = _with_sketches(nearest, nodes, 1).filter("NOT far").select("a", "b")
@@ -345,7 +353,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows that repeat an id keep one output row each.  A NULL id stays NULL and never names
     a group that has another id.
     """
-    members = _grouped_rows(docs, id_col, text_col)
+    with shuffle_files_removed(docs.sparkSession):
+        members = _grouped_rows(docs, id_col, text_col)
     smallest = members.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return members.join(smallest, "component", "left").select(
         F.col("id").alias(id_col),
@@ -359,7 +368,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts without words all stay, but for exact repeats of a row's id and text.
     """
-    members = _grouped_rows(docs, id_col, text_col).checkpoint()
+    with shuffle_files_removed(docs.sparkSession):
+        members = _grouped_rows(docs, id_col, text_col).checkpoint()
     stays = (
         members.filter("n_shingles > 0")
         .groupBy("component")
@@ -449,6 +459,7 @@ def _sharing_differences(compared: DataFrame, groups: DataFrame) -> DataFrame:
         _rarest_first(shared),
         "a long, b long, halfway boolean, n long, difference long, rest long, looked_up boolean, found boolean",
     ).checkpoint()
+    shared.destroy()
     must_share = "9 * (x_n + y_n) - x_n_shingles - y_n_shingles"
     return _between_groups(
         rows.filter("looked_up").drop("looked_up", "found"),
