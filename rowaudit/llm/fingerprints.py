@@ -1,16 +1,15 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its words together with the word before, hashed to 2**15 features and
-weighted by their number.  Each of 64 samples draws, for every feature, gamma and uniform
-numbers that are the same for all texts, and picks one feature and a rounded weight (Ioffe
-2010).  Two texts pick the same with a chance equal to the generalised Jaccard similarity of
-their weights, so the share of equal samples estimates it.
+A text's terms are its words together with the word before, weighted by their number.  Each
+of 64 samples derives gamma and uniform numbers from a term's hash, the same for all texts,
+and picks one term and a rounded weight (Ioffe 2010).  Two texts pick the same with a chance
+equal to the generalised Jaccard similarity of their weights, however long they are, so the
+share of equal samples estimates it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +21,34 @@ from rowaudit.llm.joins import prepare_session
 from rowaudit.llm.textkernel import SPACED, Words, mix64, text_slices
 
 SAMPLES = 64
-FEATURE_BITS = 15
-#: Features whose samples are computed at once (by 64 samples of 4 bytes).
-BLOCK = 1 << 13
+#: Terms are told apart by this many bits of their hash; the others number the texts of a slice.
+TERM_BITS = 48
+#: Terms whose samples are computed at once (by 64 samples of 8 bytes).
+BLOCK = 1 << 11
 #: Text hashed at once; several fingerprint stages may share an executor.
 SLICE_BYTES = 1 << 19
 
+_SAMPLE_KEYS = np.random.default_rng(7_919).integers(1, 2**64 - 1, SAMPLES, dtype=np.uint64)
 
-@cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """r, beta and ln c of every feature and sample, and the sampled value at weight 1."""
-    rng = np.random.default_rng(7_919)
-    shape = (1 << FEATURE_BITS, SAMPLES)
-    r, c = (rng.standard_gamma(2.0, shape, np.float32) for _ in range(2))
-    beta = rng.random(shape, np.float32)
-    log_c = np.log(c)
-    return r, beta, log_c, log_c + r * beta - r
 
+def _gamma(bits: np.ndarray) -> np.ndarray:
+    """Gamma(2, 1) numbers, each from the two halves of 64 random bits."""
+    uniform = (bits.view(np.uint32).astype(np.float32) + np.float32(0.5)) * np.float32(2**-32)
+    return -np.log(uniform[:, ::2] * uniform[:, 1::2])
 
-def _sampled(feature: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """ln a per feature and sample; it tells the feature and its rounded weight apart."""
-    r, beta, log_c, single = _draws()
-    value = single[feature]
+
+def _sampled(term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """ln a per term and sample; it tells the term and its rounded weight apart."""
+    bits = mix64(term[:, None] ^ _SAMPLE_KEYS)
+    r, log_c = _gamma(bits), np.log(_gamma(mix64(bits)))
+    # The lowest bits hardly move r, so they serve as a number of their own.
+    beta = (bits.astype(np.uint16).astype(np.float32) + np.float32(0.5)) * np.float32(2**-16)
+    value = log_c + r * (beta - 1)
     more = np.flatnonzero(weight > 1)
     if len(more):
-        f = feature[more]
-        t = np.floor(np.log(weight[more]).astype(np.float32)[:, None] / r[f] + beta[f])
-        value[more] = log_c[f] - r[f] * (t - beta[f]) - r[f]
+        r, beta = r[more], beta[more]
+        t = np.floor(np.log(weight[more]).astype(np.float32)[:, None] / r + beta)
+        value[more] = log_c[more] - r * (t - beta + 1)
     return value
 
 
@@ -57,21 +57,18 @@ def signatures(texts: pa.Array) -> np.ndarray:
     words = Words(texts, SPACED)
     before = np.r_[np.zeros(1, np.uint64), words.hashes[:-1]][: len(words.hashes)]
     before[words.first[:-1][words.counts > 0]] = 0
-    term = mix64(words.hashes * np.uint64(3) + before) >> np.uint64(64 - FEATURE_BITS)
+    term = mix64(words.hashes * np.uint64(3) + before) >> np.uint64(64 - TERM_BITS)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), words.counts)
-    key, weight = np.unique((owner << np.uint64(FEATURE_BITS)) | term, return_counts=True)
-    feature = (key & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
-    first = np.searchsorted(key, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(FEATURE_BITS))
-    out = np.zeros((len(texts), SAMPLES), np.uint16)
-    lo = 0
-    while lo < len(texts):
-        hi = max(lo + 1, int(np.searchsorted(first, first[lo] + BLOCK, "right")) - 1)
-        rows = lo + np.flatnonzero(np.diff(first[lo : hi + 1]))
-        if len(rows):
-            part = slice(first[lo], first[hi])
-            least = np.minimum.reduceat(_sampled(feature[part], weight[part]), first[rows] - first[lo], axis=0)
-            out[rows] = (mix64(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)) | np.uint64(1)
-        lo = hi
+    key, weight = np.unique((owner << np.uint64(TERM_BITS)) | term, return_counts=True)
+    term, owner = key & np.uint64((1 << TERM_BITS) - 1), (key >> np.uint64(TERM_BITS)).astype(np.int64)
+    least = np.full((len(texts), SAMPLES), np.inf, np.float32)
+    for lo in range(0, len(key), BLOCK):
+        part = slice(lo, lo + BLOCK)
+        rows, first = np.unique(owner[part], return_index=True)
+        found = np.minimum.reduceat(_sampled(term[part], weight[part]), first, axis=0)
+        least[rows] = np.minimum(least[rows], found)
+    out = ((mix64(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
+    out[words.counts == 0] = 0
     return out
 
 

@@ -28,6 +28,15 @@ def test_likeness_estimates_the_similarity(spark):
     assert sum(e * e for e in errors) / len(errors) < 2 * 0.25 / 64
 
 
+def test_long_unrelated_texts_are_not_alike(spark):
+    rng = random.Random(13)  # invented words
+    a, b, c = (" ".join(f"{name}{rng.randrange(10**6)}" for _ in range(60_000)) for name in "abc")
+    df = spark.createDataFrame([(a, b), (a, c), (a + " " + b, a + " " + c)], "a string, b string")
+    df = add_fingerprint(add_fingerprint(df, "a", "fa"), "b", "fb").withColumn("near", likeness("fa", "fb"))
+    near = [r.near for r in df.select("near").collect()]
+    assert max(near[:2]) < 0.05 and abs(near[2] - 1 / 3) < 0.2
+
+
 def test_odd_texts(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, "A b"), (5, "a  b"), (6, "x " * 20_000)], "i long, t string")
     got = {r.i: r.f for r in add_fingerprint(df, "t", "f").collect()}
