@@ -1,20 +1,29 @@
-"""Remove passages that occur before in the corpus: lines, or paragraphs, with equal digests.
+"""Remove passages that occur before in the corpus.
 
-Units are compared without regard to case and white space.  Of all equal units the one in
-the document with the smallest id stays, the first if a document repeats it; the others go.
-Units of a few words, such as headings and licence notes, stay everywhere.
+Words are compared without regard to case and white space.  First whole lines (or paragraphs)
+with equal digests go, then every other run of ``least_words`` words that occurs before, also
+inside lines that differ.  Of all equal passages the one in the document with the smallest id
+stays, the first if a document repeats it.
+
+Neighbouring lines of fewer words are read as one paragraph, and so are neighbouring longer
+ones.  A short line on its own, such as a heading or licence note, stays everywhere.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key
+from rowaudit.llm.hashfilter import build_filter, passes
+from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key, shuffle_files_removed
+from rowaudit.llm.textkernel import SPACED, Words, ngram_hashes, text_slices
 
 LEAST_WORDS = 20
 
@@ -47,25 +56,107 @@ def _units(separator: str, least_words: int) -> Callable:
     return emit
 
 
-def _cut(separator: str) -> Callable:
-    """Take the removed spans out of the texts, each with one separator beside it."""
+def _paragraphs(texts: list[str], removed: list, separator: str, least_words: int) -> tuple[Words, np.ndarray]:
+    """The texts' words, and for each the number of its paragraph, negative in removed lines."""
+    joined, counts, numbers, number = [], [], [], 0
+    for text, spans in zip(texts, removed, strict=True):
+        gone = {s["begin"] for s in spans or ()}
+        at, kind, found = 0, None, []
+        for line in text.split(separator):
+            words = line.lower().split()
+            if words:
+                before, kind = kind, "removed" if at in gone else len(words) >= least_words
+                number += kind != before
+                counts.append(len(words))
+                numbers.append(-number if at in gone else number)
+                found += words
+            at += len(line) + len(separator)
+        number += 1
+        joined.append(" ".join(found))
+    return Words(pa.array(joined, pa.large_string()), SPACED), np.repeat(np.array(numbers, np.int64), counts)
+
+
+def _passages(separator: str, least_words: int, repeated: Broadcast | None) -> Callable:
+    """Without ``repeated``, the anchors of all passages of ``least_words`` words; with it, the
+    passages whose anchor it holds.
+
+    A passage's anchor is the least hash of the shorter word runs inside it, so equal passages
+    have equal anchors, and overlapping ones mostly share theirs.
+    """
+    choices = max(1, 2 * least_words // 5)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("_text"), batch.column("removed"), strict=True):
-                text = text.as_py()
-                if spans.is_valid and len(spans):
-                    gone = {s["begin"] for s in spans.as_py()}
-                    kept, at = [], 0
-                    for unit in text.split(separator):
-                        if at not in gone:
-                            kept.append(unit)
-                        at += len(unit) + len(separator)
-                    text = separator.join(kept)
+            for lo, hi, part in text_slices(batch.column("text")):
+                gone = batch.column("removed")[lo:hi].to_pylist()
+                words, number = _paragraphs(part.to_pylist(), gone, separator, least_words)
+                if len(number) < least_words:
+                    continue
+                start = number[: len(number) - least_words + 1]
+                start = np.flatnonzero((start > 0) & (start == number[least_words - 1 :]))
+                runs = ngram_hashes(words.hashes, least_words - choices + 1)
+                anchor = start + np.lib.stride_tricks.sliding_window_view(runs, choices)[start].argmin(axis=1)
+                if repeated is None:
+                    yield pa.RecordBatch.from_pydict({"hash": pa.array(runs[np.unique(anchor)].view(np.int64))})
+                    continue
+                start = start[passes(repeated.value, runs[anchor])]
+                text = np.searchsorted(words.first, start, "right") - 1
+                rows = pa.array(lo + text)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": batch.column("id").take(rows),
+                        "row_id": batch.column("row_id").take(rows),
+                        "word": pa.array(start - words.first[text]),
+                        "hash": pa.array(ngram_hashes(words.hashes, least_words)[start].view(np.int64)),
+                    }
+                )
+
+    return emit
+
+
+def _without(text: str, lines: list, passages: list, separator: str, least_words: int) -> tuple[str, list]:
+    """The text without whole lines and the passages that start at the given words, and the
+    spans taken out.  A line of which no word is left goes with one separator beside it."""
+    gone, covered = {s["begin"] for s in lines}, set()
+    for word in passages:
+        covered.update(range(word, word + least_words))
+    kept, spans, at, first = [], [], 0, 0
+    for line in text.split(separator):
+        words = [m.span() for m in re.finditer(r"\S+", line)]
+        out = [i for i in range(len(words)) if first + i in covered]
+        if at in gone or (words and len(out) == len(words)):
+            spans.append({"begin": at, "end": at + len(line)})
+        else:
+            left, done = [], 0
+            begins = [i for i in out if first + i - 1 not in covered or i == 0]
+            ends = [i + 1 for i in out if first + i + 1 not in covered or i + 1 == len(words)]
+            for i, j in zip(begins, ends, strict=True):
+                # The white space after the words goes with them, at the end of a line that before them.
+                begin, end = (words[i][0], words[j][0]) if j < len(words) else (words[i - 1][1], len(line))
+                left.append(line[done:begin])
+                spans.append({"begin": at + begin, "end": at + end})
+                done = end
+            kept.append("".join(left) + line[done:])
+        at += len(line) + len(separator)
+        first += len(words)
+    return separator.join(kept), spans
+
+
+def _cut(separator: str, least_words: int) -> Callable:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = [], []
+            columns = (batch.column(c) for c in ("_text", "_lines", "_passages"))
+            for text, lines, passages in zip(*columns, strict=True):
+                text, lines, passages = text.as_py(), lines.as_py() or [], passages.as_py() or []
+                if lines or passages:
+                    text, lines = _without(text, lines, passages, separator, least_words)
                 texts.append(text)
-            out = {c: batch.column(c) for c in batch.schema.names if c != "_text"}
-            yield pa.RecordBatch.from_pydict(out | {"text": pa.array(texts, pa.string())})
+                removed.append(lines)
+            spans = pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), spans, pa.array(texts, pa.string())], names=[batch.schema.names[0], "removed", "text"]
+            )
 
     return emit
 
@@ -77,8 +168,8 @@ def drop_repeated_passages(
     separator: str = "\n",
     least_words: int = LEAST_WORDS,
 ) -> DataFrame:
-    """(id, removed, text) per row of ``docs``: the text without units that occur earlier, and
-    the removed units' offsets in the original text, in characters.
+    """(id, removed, text) per row of ``docs``: the text without passages that occur earlier, and
+    the removed spans' offsets in the original text, in characters.
 
     All rows stay.  NULL texts stay NULL; a text of which nothing is left is empty.  Rows that
     repeat both id and text count as one.  A NULL id ranks last.
@@ -89,27 +180,51 @@ def drop_repeated_passages(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_id"), F.col(text_col).alias("text")
     )
     schema = f"id {id_type}, row_id long, begin long, end long, digest binary"
-    units = texts.mapInArrow(_units(separator, least_words), schema).checkpoint()
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id", "begin")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-        .filter("n > 1")
-        .select("digest", "first")
-        .checkpoint()
-    )
-    removed = (
-        units.join(broadcast_if_small(firsts), "digest")
-        .filter((F.col("row_id") != F.col("first.row_id")) | (F.col("begin") != F.col("first.begin")))
-        .groupBy(F.col("row_id").alias("_row"))
-        .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("removed"))
-        .checkpoint()
-    )
+    with shuffle_files_removed(docs.sparkSession):
+        units = texts.mapInArrow(_units(separator, least_words), schema).checkpoint()
+        place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id", "begin")
+        firsts = (
+            units.groupBy("digest")
+            .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+            .filter("n > 1")
+            .select("digest", "first")
+            .checkpoint()
+        )
+        removed = (
+            units.join(broadcast_if_small(firsts), "digest")
+            .filter((F.col("row_id") != F.col("first.row_id")) | (F.col("begin") != F.col("first.begin")))
+            .groupBy(F.col("row_id").alias("_row"))
+            .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("removed"))
+            .checkpoint()
+        )
+        rest = texts.join(removed, F.col("row_id") == F.col("_row"), "left").drop("_row").checkpoint()
+        anchors = rest.mapInArrow(_passages(separator, least_words, None), "hash long")
+        repeated = build_filter(anchors.groupBy("hash").count().filter("count > 1"), "hash")
+        schema = f"id {id_type}, row_id long, word long, hash long"
+        passages = rest.mapInArrow(_passages(separator, least_words, repeated), schema).checkpoint()
+        place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id", "word")
+        firsts = (
+            passages.groupBy("hash")
+            .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+            .filter("n > 1")
+            .select("hash", "first")
+            .checkpoint()
+        )
+        # A passage that overlaps its own first occurrence is part of it.
+        again = (
+            passages.join(broadcast_if_small(firsts), "hash")
+            .filter((F.col("row_id") != F.col("first.row_id")) | (F.col("word") >= F.col("first.word") + least_words))
+            .groupBy(F.col("row_id").alias("_row"))
+            .agg(F.collect_set("word").alias("_passages"))
+            .checkpoint()
+        )
     return (
-        texts.join(removed, F.col("row_id") == F.col("_row"), "left")
-        .select(F.col("id").alias(id_col), "removed", F.col("text").alias("_text"))
-        .mapInArrow(_cut(separator), f"`{id_col}` {id_type}, removed array<struct<begin:long,end:long>>, text string")
-        .withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<begin:long,end:long>>")))
+        rest.join(again, F.col("row_id") == F.col("_row"), "left")
+        .select(F.col("id").alias(id_col), F.col("removed").alias("_lines"), "_passages", F.col("text").alias("_text"))
+        .mapInArrow(
+            _cut(separator, least_words),
+            f"`{id_col}` {id_type}, removed array<struct<begin:long,end:long>>, text string",
+        )
     )
 
 

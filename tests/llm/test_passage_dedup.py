@@ -33,3 +33,23 @@ def test_no_rows_and_repeated_rows(spark):
     assert drop_repeated_passages(df.limit(0)).collect() == []
     got = drop_repeated_passages(df, least_words=3).collect()
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == [(1, "a b c"), (1, "a b c"), (None, "")]
+
+
+def test_passages_inside_lines_and_over_short_lines(spark):
+    def some(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))  # invented words
+
+    shared, short = some("s", 22), "\n".join(some(f"t{i}x", 6) for i in range(5))
+    docs = [
+        (1, f"{some('a', 9)} {shared} {some('b', 9)}\n{short}"),
+        (2, f"{some('c', 7)}  {shared.upper()} {some('d', 30)}"),
+        (3, f"{some('e', 30)} {shared}\nheading\n{short}\n{some('f', 3)}"),
+        (4, "x " * 25 + "y"),
+    ]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in drop_repeated_passages(df).collect()}
+    assert got[1].text == docs[0][1] and got[4].text == docs[3][1]
+    assert got[2].text == f"{some('c', 7)}  {some('d', 30)}"
+    assert got[3].text == f"{some('e', 30)}\nheading\n{some('f', 3)}"
+    begin, end = got[2].removed[0]
+    assert docs[1][1][begin:end] == shared.upper() + " " and len(got[2].removed) == 1
