@@ -1,34 +1,89 @@
 """Drop lines that a site repeats on many of its pages (menus, footers, licence notes).
 
 For every site and line the share of the site's pages that hold the line is taken; lines
-above a share are boilerplate there and go from all its pages.  Pages with equal text
-count once, so that copies of a page don't make its content look like boilerplate.
+above a share are boilerplate there and go from all its pages.  Equal pages count once, and so
+do edited copies of a page, so that copies don't make its content look like boilerplate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.llm.joins import broadcast_if_small, prepare_session
+from rowaudit.llm.textkernel import SPACED, Words, mix64, shingle_sets, text_slices
 
 #: A line on more than this share of a site's pages is boilerplate, if it is on enough pages.
-BOILERPLATE_RATIO = 0.02
+#: Sentences that merely recur stay below it, on up to one page in twenty.
+BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 10
 
+#: Every page has this many keys, each made of the least of its shingles in KEY_PARTS orders.
+#: Copies of one page fall into about as many groups at most, so KEYS is under LEAST_PAGES.
+KEYS, KEY_PARTS = 8, 4
+SHINGLE_WORDS = 5
+_ORDERS = np.random.default_rng(4_211).integers(1, 2**63, (KEYS, KEY_PARTS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _page_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lo, _, part in text_slices(batch.column("text")):
+            shingles, first = shingle_sets(Words(part, SPACED), SHINGLE_WORDS)
+            rows = np.flatnonzero(np.diff(first))
+            if not len(rows):
+                continue
+            keys = []
+            for number, orders in enumerate(_ORDERS):
+                key = np.full(len(rows), number, np.uint64)
+                for order in orders:
+                    key = mix64(key ^ np.minimum.reduceat(mix64(shingles * order), first[rows]))
+                keys.append(key.view(np.int64))
+            site, page = (pa.concat_arrays([batch.column(c).take(pa.array(lo + rows))] * KEYS) for c in ("site", "page"))
+            yield pa.RecordBatch.from_pydict({"site": site, "page": page, "key": pa.array(np.concatenate(keys))})
+
+
+def page_copies(pages: DataFrame) -> DataFrame:
+    """(copy, original) for the pages of (site, page, text) that are much like others of their site.
+
+    Of the groups of pages that share a key with it, a page belongs to the largest.  So nearly
+    all edited copies of a page are in a few groups, however many there are.
+    """
+    keys = (
+        pages.select(F.xxhash64("site").alias("site"), "page", "text")
+        .mapInArrow(_page_keys, "site long, page long, key long")
+        .select("page", F.xxhash64("site", "key").alias("key"))
+        .distinct()
+        .checkpoint()
+    )
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
+    return (
+        keys.join(broadcast_if_small(shared), "key")
+        .groupBy(F.col("page").alias("copy"))
+        .agg(F.max(F.struct("n", "key"))["key"].alias("original"))
+        .checkpoint()
+    )
+
+
 def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str, ratio: float, least_pages: int) -> DataFrame:
     """(site, lines): the hashes of each site's boilerplate lines, blank lines left out.
 
     A site has at most (mean lines per page) / ratio of them.
     """
-    per_page = pages.select(
-        F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), F.split(text_col, "\n").alias("lines")
-    ).filter(F.col("lines").isNotNull())
+    texts = pages.select(
+        F.col(site_col).alias("site"), F.xxhash64(site_col, text_col).alias("page"), F.col(text_col).alias("text")
+    ).filter(F.col("text").isNotNull())
+    copies = broadcast_if_small(page_copies(texts))
+    per_page = texts.join(copies, F.col("page") == F.col("copy"), "left").select(
+        "site", F.coalesce("original", "page").alias("page"), F.split("text", "\n").alias("lines")
+    )
     lines = (
         per_page.select("site", "page", F.explode("lines").alias("line"))
         .filter(F.trim("line") != "")

@@ -32,6 +32,23 @@ def test_same_lines_as_counting_pages(spark):
     assert got[1000].text == "copied page" and got[1000].removed_lines == 1 and got[2001].text == "menu 0"
 
 
+def test_edited_copies_keep_their_text(spark):
+    rng = random.Random(3)  # invented pages
+
+    def content(n):
+        return [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(n)]
+
+    menu, article = ["home", "about us", "contact"], content(10)
+    pages = [(i, "\n".join(menu + content(4)), "site") for i in range(100)]
+    for i in range(100, 300):
+        edited = list(article)
+        edited[rng.randrange(10)] = content(1)[0]
+        pages.append((i, "\n".join(menu + edited), "site"))
+    df = spark.createDataFrame(pages, "doc_id long, text string, source string").repartition(3)
+    got = {r.doc_id: r.text for r in drop_boilerplate(df, ratio=0.1).collect()}
+    assert got == {i: text.removeprefix("\n".join(menu) + "\n") for i, text, _ in pages}
+
+
 def test_no_pages(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert drop_boilerplate(df).collect() == []
