@@ -2,7 +2,7 @@
 
 Texts are handled as UTF-8 bytes.  Both word rules used here only exclude ASCII
 characters, so every byte of a non-ASCII character belongs to a word and a table with one
-entry per byte value decides everything.  A-Z hash like a-z.
+entry per byte value decides everything.  A-Z hash like a-z unless told otherwise.
 
 A word's hash is a polynomial over random 64-bit values of its bytes, taken from one
 running sum over the slice, so the cost per byte does not depend on the word lengths.
@@ -33,7 +33,8 @@ ALPHANUMERIC = _LETTER_OR_DIGIT
 SPACED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
-_VALUES = np.random.default_rng(20_240_601).integers(1, 2**64 - 1, 256, dtype=np.uint64)[_LOWER]
+_EXACT_VALUES = np.random.default_rng(20_240_601).integers(1, 2**64 - 1, 256, dtype=np.uint64)
+_VALUES = _EXACT_VALUES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _power_cache: dict[int, np.ndarray] = {}
@@ -80,7 +81,8 @@ class Words:
     numbered ``first[i]`` to ``first[i + 1] - 1``.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray):
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = True):
+        self._values = _VALUES if fold_case else _EXACT_VALUES
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
         self.data = np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]] if raw else np.zeros(0, np.uint8)
@@ -104,7 +106,7 @@ class Words:
     @cached_property
     def _sums(self) -> np.ndarray:
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_VALUES[self.data] * _powers(_BASE, len(self.data)), out=sums[1:])
+        np.cumsum(self._values[self.data] * _powers(_BASE, len(self.data)), out=sums[1:])
         return sums
 
     @cached_property
