@@ -3,346 +3,93 @@
 Two texts link when their sets of five-word shingles have a Jaccard similarity of 0.8 or
 more; groups are the connected components of these links.
 
-* Texts with equal sets share one node, so copies never meet in pairs.
-* The shingle domain is cut into hash ranges, their number fixed per size band, and the
-  part of a set in one range is one signature.  Sets of a and b elements that link differ
-  in at most (a + b) / 9 elements, hence in at most a / 4 ranges.  So of any a / 4 + 1
-  non-empty parts of a linked set, taken in an order that depends on their content alone,
-  at least one is equal in both sets.  Only these are compared.  Parts made of shingles
-  that many texts hold come last in that order.
-* Sets under 64 elements use one range per shingle.  From there on a range holds two
-  shingles at most on average; a set would need over a quarter of its ranges' worth of
-  coincidences to have too few non-empty parts (a chance below 1e-11).
-* The centre of a signature is the node with the largest share of common shingles: of many
-  edited copies the text they were made from.  Each node is checked against the centre it
-  shares most signatures with, which links nearly all; then all nodes around those centres
-  that still have nodes of another group.
-* Two nodes x and y around a centre c can only still need a check if x isn't linked to c.
-  Then x and y can link only if they differ from c in some of the same elements, in more
-  than (9 * |y - c| + |c| - |y|) / 18 of them.  So those differences are joined, the rarest
-  first, in place of the pairs of the group.  Nodes far from c are compared among each other.
-* Checks count shared elements of whole sets.  A count per cell of the domain, 256 cells,
-  rules out most other pairs before their sets are moved.
+* Sets are joined by size band, a power of two.  Of sets that link, the smaller one, of a
+  elements, differs from the other in at most a / 4.  A set near the lower end of its band
+  has signatures of the band below as well.
+* From 64 elements on, the shingle domain is cut into hash ranges, and these into three
+  partitions each.  There are so many ranges that linked sets differ in one element at most
+  within at least one of them, and so are equal in two of its partitions.  Each two
+  partitions of a range are a signature.
+* In large bands about two ranges in five are that equal, so the first 40 are enough: all of
+  them differ with a chance below 1e-8, and only for pairs at the threshold.
+* Smaller sets use one partition per shingle.  Linked sets share all but a fifth of their
+  shingles, hence two of the first n / 5 + 2, in an order that depends on the shingles alone,
+  those that many texts hold last.  Each two of these are a signature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowaudit.llm.hashfilter import build_filter, passes
-from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key, shuffle_files_removed
-from rowaudit.llm.textkernel import SPACED, Words, binary_rows, mix64, shingle_sets, text_slices
-from rowaudit.operators.graph import component_labels
-
-SHINGLE_WORDS = 5
-SKETCH_CELLS = 256
-ELEMENT_BYTES = 6
-
-
-def _set_nodes(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One 64-bit id per set, whatever the order of its elements."""
-    sums = np.zeros(len(elements) + 1, np.uint64)
-    np.cumsum(mix64(elements), out=sums[1:])
-    return mix64(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for lo, hi, texts in text_slices(batch.column("text")):
-            yield (batch.slice(lo, hi - lo), *shingle_sets(Words(texts, SPACED), SHINGLE_WORDS))
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, elements, first in _sets(batches):
-        n = np.diff(first)
-        cell = np.repeat(np.arange(len(n)), n) * SKETCH_CELLS + (elements >> np.uint64(40)).astype(np.int64)
-        sketch = np.minimum(np.bincount(cell, minlength=len(n) * SKETCH_CELLS), 255).astype(np.uint8)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "id": rows.column("id"),
-                "row_id": rows.column("row_id"),
-                "n_shingles": pa.array(n.astype(np.int64)),
-                "node": pa.array(_set_nodes(elements, first).view(np.int64)),
-                "sketch": binary_rows(sketch, np.arange(len(n) + 1) * SKETCH_CELLS),
-            }
-        )
-
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of at least three texts, and of one in 250, of a slice."""
-    for rows, elements, _ in _sets(batches):
-        found, n = np.unique(elements, return_counts=True)
-        found = found[n >= max(3, rows.num_rows // 250)]
-        yield pa.RecordBatch.from_pydict({"shingle": pa.array(mix64(found).view(np.int64))})
-
-
-def _signatures(elements: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, set number) of every part that has to be compared."""
-    size = np.diff(first).astype(np.int64)
-    band = np.frexp(np.maximum(size, 1))[1].astype(np.int64) - 1  # of sizes 2**band to 2**(band + 1) - 1
-    lower = np.frexp(np.maximum((4 * size + 4) // 5, 1))[1].astype(np.int64) - 1  # of the smallest set that can link
-    owner = np.repeat(np.arange(len(size)), size)
+from rowaudit.llm.joins import broadcast_if_small, row_key, shuffle_files_removed
+from rowaudit.llm.similar_sets import Likeness, grouped_rows, groups_of_likeness
+from rowaudit.llm.textkernel import mix64
+
+LARGE_BAND = 6
+MOST_RANGES = 40
+
+Signatures = tuple[np.ndarray, np.ndarray]
+
+
+def _of_large_sets(elements: np.ndarray, first: np.ndarray, sets: np.ndarray, band: np.ndarray) -> Signatures:
+    """Signatures of the sets with those numbers, as members of the given size bands."""
+    size = np.diff(first)[sets]
+    own = np.repeat(np.arange(len(sets)), size)
+    e = elements[np.arange(len(own)) + np.repeat(first[sets] - (np.cumsum(size) - size), size)]
+    ranges = ((2 << band) - 1) // 8 + 1
+    part = ((e >> np.uint64(16)) * (3 * ranges)[own].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    inside = part < 3 * MOST_RANGES
+    cell = own[inside] * (3 * MOST_RANGES) + part[inside]
+    at = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]][: len(cell)])
+    content = np.zeros(len(sets) * 3 * MOST_RANGES, np.uint64)
+    content[cell[at]] = np.add.reduceat(mix64(e[inside]), at) if len(at) else 0
+    content = content.reshape(len(sets), MOST_RANGES, 3)
+    place = (band.astype(np.uint64)[:, None] << np.uint64(32)) + np.arange(3 * MOST_RANGES, dtype=np.uint64)
+    place = mix64(place).reshape(content.shape)
+    both = mix64(content ^ place) + mix64(np.roll(content, -1, axis=2) ^ place ^ np.uint64(1))
+    filled = (content != 0) | (np.roll(content, -1, axis=2) != 0)
+    return both[filled], sets[np.nonzero(filled)[0]]
+
+
+def _of_small_sets(elements: np.ndarray, first: np.ndarray, sets: np.ndarray, common: np.ndarray) -> Signatures:
+    """Each two of the first n / 5 + 2 elements of a set of n."""
+    size = np.diff(first)[sets]
+    own = np.repeat(np.arange(len(sets)), size)
+    at = np.arange(len(own)) + np.repeat(first[sets] - (np.cumsum(size) - size), size)
+    e, often = mix64(elements[at]), common[at]
+    order = np.lexsort((e, often, own))
+    own, e = own[order], e[order]
+    start = np.cumsum(size) - size
+    rank = np.arange(len(own)) - start[own]
+    used = size // 5 + 2
     out = []
-    for bands, used in ((band, size > 0), (lower, (size > 0) & (lower != band))):
-        take = used[owner]
-        e, own, few = elements[take], owner[take], ~common[take]
-        if not len(e):
-            continue
-        ranges = np.where(bands < 6, 1 << 32, (5 << np.maximum(bands, 2)) >> 2).astype(np.uint64)
-        part = ((e >> np.uint64(16)) * ranges[own]) >> np.uint64(32)
-        at = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (own[1:] != own[:-1])])
-        count = np.diff(np.r_[at, len(e)])
-        own = own[at]
-        content = np.add.reduceat(mix64(e), at)
-        signature = mix64(content ^ mix64(part[at] ^ (bands[own].astype(np.uint64) << np.uint64(40))))
-        usual = (np.add.reduceat(few.astype(np.int64), at) == 0).astype(np.uint64)
-        order = np.argsort(
-            (own.astype(np.uint64) << np.uint64(48))
-            | (usual << np.uint64(47))
-            | ((127 - np.minimum(count, 127)).astype(np.uint64) << np.uint64(40))
-            | (signature >> np.uint64(24))
-        )
-        own = own[order]
-        rank = np.arange(len(own)) - np.searchsorted(own, own)
-        keep = rank <= size[own] // 4
-        out.append((signature[order][keep], own[keep]))
+    for apart in range(1, int(used.max(initial=0))):
+        i = np.flatnonzero(rank + apart < used[own])
+        x, y = e[i], e[i + apart]
+        out.append((mix64(np.minimum(x, y) * np.uint64(3) + np.maximum(x, y)), sets[own[i]]))
     if not out:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate([s for s, _ in out]), np.concatenate([o for _, o in out])
 
 
-def _emit_signatures(frequent: Broadcast) -> Callable:
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, elements, first in _sets(batches):
-            nodes = _set_nodes(elements, first)
-            common = passes(frequent.value, mix64(elements))
-            signature, own = _signatures(elements, first, common)
-            n_common = np.diff(np.r_[0, np.cumsum(common)][first])
-            share = (100 * n_common // np.maximum(np.diff(first), 1)).astype(np.int16)
-            once = np.zeros(len(nodes), bool)
-            once[np.unique(nodes, return_index=True)[1]] = True  # copies in one slice say the same
-            signature, own = signature[once[own]], own[once[own]]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "signature": pa.array(signature.view(np.int64)),
-                    "share": pa.array(share[own]),
-                    "node": pa.array(nodes[own].view(np.int64)),
-                }
-            )
-
-    return emit
-
-
-def _emit_sets(wanted: Broadcast) -> Callable:
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("row_id").to_numpy(zero_copy_only=False).view(np.uint64)
-            batch = batch.filter(pa.array(passes(wanted.value, ids)))
-            for rows, elements, first in _sets(iter([batch])):
-                nodes = pa.array(_set_nodes(elements, first).view(np.int64))
-                packed = elements.view(np.uint8).reshape(-1, 8)[:, :ELEMENT_BYTES].ravel()
-                yield pa.RecordBatch.from_pydict(
-                    {"node": nodes, "row_id": rows.column("row_id"), "elements": binary_rows(packed, first * ELEMENT_BYTES)}
-                )
-
-    return emit
-
-
-#: Sets of a and b elements link if they differ in at most (a + b) / 9; a pair that differs
-#: in over FAR times that is far apart, one over HALFWAY times that is compared as such too.
-#: No node beyond FAR from a centre can link to one within HALFWAY.
-FAR, HALFWAY = 5, 2
-
-
-def _near_enough(times: int) -> Callable:
-    """Mark the pairs whose counts per cell already differ by more than ``times`` the limit."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_CELLS).astype(np.int16)
-                for c in ("sketch_a", "sketch_b")
-            )
-            limit = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            far = 9 * np.abs(a - b).sum(axis=1, dtype=np.int64) > times * limit
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(far)], ["a", "b", "far"])
-
-    return mark
-
-
-def _unpacked(elements: pa.BinaryScalar) -> np.ndarray:
-    packed = np.frombuffer(elements.as_buffer(), np.uint8).reshape(-1, ELEMENT_BYTES)
-    out = np.zeros((len(packed), 8), np.uint8)
-    out[:, :ELEMENT_BYTES] = packed
-    return out.view(np.uint64).ravel()
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether a links to b, is halfway to far, and all elements in which they differ.
-
-    Elements that only a has are odd numbers, those that only b has are even.
-    """
-    for batch in batches:
-        rows = []
-        for x, y in zip(batch.column("elements_a"), batch.column("elements_b"), strict=True):
-            x, y = _unpacked(x), _unpacked(y)
-            both = np.sort(np.concatenate([x * np.uint64(2) + np.uint64(1), y * np.uint64(2)]))
-            pair = (both[1:] ^ both[:-1]) == 1
-            alone = both[~(np.r_[pair, False] | np.r_[False, pair])]
-            n, limit = 9 * len(alone), len(x) + len(y)
-            rows.append((len(x), len(y), n <= limit, n > HALFWAY * limit, alone.view(np.int64)))
-        columns = zip(*rows, strict=True) if rows else ((),) * 5
-        types = (pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-            ["a", "b", "n_a", "n_b", "linked", "halfway", "differences"],
-        )
-
-
-COMPARED = "a long, b long, n_a long, n_b long, linked boolean, halfway boolean, differences array<long>"
-
-#: Differences are told apart by how many sets around a centre have them, in powers of two.
-SHARED_LEVELS = 12
-
-
-def _difference_keys(centre: int, differences: np.ndarray) -> np.ndarray:
-    return mix64(differences.view(np.uint64) ^ mix64(np.full(1, centre, np.int64).view(np.uint64)))
-
-
-def _keys_of_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = [
-            _difference_keys(b.as_py(), d.values.to_numpy())
-            for b, d in zip(batch.column("b"), batch.column("differences"), strict=True)
-        ]
-        keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-        yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64))})
-
-
-def _rarest_first(shared: Broadcast) -> Callable:
-    """One row per difference that has to be looked up or found.
-
-    Those that few sets around the centre share come first.  If a isn't linked to b but to
-    another set around b, they share one of the first n_a / 4 + 1 differences of a, and one
-    of the other set's that are marked ``found``.  ``rest`` counts those from here on.
-    """
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
-            linked = batch.column("linked").to_numpy(zero_copy_only=False)
-            out = []
-            for i, (b, d) in enumerate(zip(batch.column("b"), batch.column("differences"), strict=True)):
-                d = d.values.to_numpy()
-                keys = _difference_keys(b.as_py(), d)
-                level = np.zeros(len(d), np.int64)
-                for up in range(1, SHARED_LEVELS + 1):
-                    level += passes(shared.value, keys ^ np.uint64(up << 50))
-                found = len(d) - (9 * len(d) + n_b[i] - n_a[i]) // 18
-                looked_up = 0 if linked[i] else n_a[i] // 4 + 1
-                order = np.lexsort((keys, level))
-                at = np.flatnonzero(level[order] > 0)  # no other set has the ones of level 0
-                at = at[at < max(found, looked_up)]
-                out.append((np.full(len(at), i), d[order][at], len(d) - at, at < looked_up, at < found))
-            if not out:
-                continue
-            row, difference, rest, looked_up, found = map(np.concatenate, zip(*out, strict=True))
-            n = np.diff(batch.column("differences").offsets.to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("a").take(pa.array(row)),
-                    batch.column("b").take(pa.array(row)),
-                    batch.column("halfway").take(pa.array(row)),
-                    pa.array(n[row].astype(np.int64)),
-                    *map(pa.array, (difference, rest, looked_up, found)),
-                ],
-                ["a", "b", "halfway", "n", "difference", "rest", "looked_up", "found"],
-            )
-
-    return emit
-
-
-def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
-    """(a, b, far) of the node pairs (a, b)."""
-    for side in ("a", "b"):
-        columns = {"node": side, "n_shingles": f"n_{side}", "sketch": f"sketch_{side}"}
-        pairs = pairs.join(nodes.select(*[F.col(c).alias(name) for c, name in columns.items()]), side)
-    return pairs.mapInArrow(_near_enough(times), "a long, b long, far boolean").checkpoint()
-
-
-def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
-    """Compare the whole sets of the node pairs (a, b): those columns of COMPARED."""
-    pairs = pairs.checkpoint()
-    filters = []
-    for side in ("a", "b"):
-        # One text of each node.  Few pairs go to the texts; only the others are shuffled to meet them.
-        ends = pairs.select(F.col(side).alias("node")).distinct()
-        chosen = nodes.join(ends, "node", "left_semi").select("node", "row_id").checkpoint()
-        filters.append(build_filter(chosen, "row_id"))
-        sets = (
-            texts.mapInArrow(_emit_sets(filters[-1]), "node long, row_id long, elements binary")
-            .join(broadcast_if_small(chosen), ["node", "row_id"], "left_semi")
-            .select(F.col("node").alias(side), F.col("elements").alias(f"elements_{side}"))
-        )
-        pairs = (broadcast_if_small(pairs) if side == "a" else pairs).join(sets, side)
-    compared = pairs.mapInArrow(_compare, COMPARED).select(*columns).checkpoint()
-    for used in filters:  # the stored rows don't need them again
-        used.destroy()
-    return compared
-
-
-def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, row_id, n_shingles, node, component) per row of ``docs``."""
-    prepare_session(docs.sparkSession)
-    texts = docs.select(
-        F.col(id_col).alias("id"),
-        row_key(id_col, text_col).alias("row_id"),
-        F.col(text_col).alias("text"),
-    )
-    id_type = docs.schema[id_col].dataType.simpleString()
-    described = texts.mapInArrow(
-        _describe, f"id {id_type}, row_id long, n_shingles long, node long, sketch binary"
-    ).checkpoint()
-    with_words = described.filter("n_shingles > 0")
-    nodes = with_words.groupBy("node").agg(
-        F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
-    )
-    frequent = build_filter(texts.mapInArrow(_frequent, "shingle long"), "shingle")
-    starred = _around_centres(
-        texts.mapInArrow(_emit_signatures(frequent), "signature long, share short, node long")
-    )
-    frequent.destroy()
-    pairs = starred.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    nearest = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    nearest = _with_sketches(nearest, nodes, 1).filter("NOT far").select("a", "b")
-    links = _links(_with_sets(nearest, nodes, texts, ["a", "b", "linked"]))
-    labels = component_labels(links).checkpoint()
+def signatures(elements: np.ndarray, first: np.ndarray, common: np.ndarray) -> Signatures:
+    """(signature, set number) of every two partitions that may be equal in a linked set."""
+    size = np.diff(first).astype(np.int64)
+    band = np.frexp(np.maximum(size, 1))[1].astype(np.int64) - 1  # of sizes 2**band to 2**(band + 1) - 1
+    lower = np.frexp(np.maximum((4 * size + 4) // 5, 1))[1].astype(np.int64) - 1  # of the smallest set that can link
+    small = np.flatnonzero((lower < LARGE_BAND) & (size > 3))  # smaller sets link to equal ones only
+    large, also = np.flatnonzero(band >= LARGE_BAND), np.flatnonzero((lower >= LARGE_BAND) & (lower != band))
+    parts = [
+        _of_small_sets(elements, first, small, common),
+        _of_large_sets(elements, first, large, band[large]),
+        _of_large_sets(elements, first, also, lower[also]),
+    ]
+    return np.concatenate([s for s, _ in parts]), np.concatenate([o for _, o in parts])
 
-    pairs = _with_sketches(_around_open_centres(pairs, labels), nodes, FAR)
-    compared = _with_sets(pairs.filter("NOT far").select("a", "b"), nodes, texts, ["*"])
-    links = links.unionByName(_links(compared))
-    labels = component_labels(links).checkpoint()
 
-    far = pairs.filter("far").select("a", "b").unionByName(compared.filter("halfway").select("a", "b"))
-    groups = nodes.join(labels, "node", "left").select(
-        F.col("node").alias("a"), "n_shingles", F.coalesce("component", "node").alias("component")
-    )
-    open_pairs = _sharing_differences(compared, groups).unionByName(_far_from_centre(starred, far, groups)).distinct()
-    open_pairs = _with_sketches(open_pairs, nodes, 1).filter("NOT far").select("a", "b")
-    if not open_pairs.isEmpty():
-        more = _links(_with_sets(open_pairs, nodes, texts, ["a", "b", "linked"]))
-        labels = component_labels(links.unionByName(more))
-    return (
-        described.drop("sketch")
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+ALIKE = Likeness(80, signatures)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -353,14 +100,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows that repeat an id keep one output row each.  A NULL id stays NULL and never names
     a group that has another id.
     """
-    with shuffle_files_removed(docs.sparkSession):
-        members = _grouped_rows(docs, id_col, text_col)
-    smallest = members.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
-    return members.join(smallest, "component", "left").select(
-        F.col("id").alias(id_col),
-        "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"),
-    )
+    return groups_of_likeness(docs, id_col, text_col, ALIKE)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -369,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Texts without words all stay, but for exact repeats of a row's id and text.
     """
     with shuffle_files_removed(docs.sparkSession):
-        members = _grouped_rows(docs, id_col, text_col).checkpoint()
+        members = grouped_rows(docs, id_col, text_col, ALIKE).checkpoint()
     stays = (
         members.filter("n_shingles > 0")
         .groupBy("component")
@@ -394,88 +134,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return left.join(repeated, key == F.col("_goes"), "left_anti").unionByName(again)
 
 
-def _links(compared: DataFrame) -> DataFrame:
-    return compared.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-
-
-def _around_centres(signatures: DataFrame) -> DataFrame:
-    """(signature, a, b): the nodes a that share a signature with its centre b."""
-    holders = Window.partitionBy("signature")
-    return (
-        signatures.withColumns(
-            {
-                "centre": F.max(F.struct("share", "node")).over(holders),
-                "previous": F.lag("node").over(holders.orderBy("node")),
-            }
-        )
-        .select("signature", F.col("node").alias("a"), F.col("centre.node").alias("b"), "previous")
-        .filter((F.col("a") != F.col("b")) & ~F.col("a").eqNullSafe(F.col("previous")))
-        .drop("previous")
-        .checkpoint()
-    )
-
-
-def _around_open_centres(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs (a, b) around those centres b that have a node of another group."""
-    for side in ("a", "b"):
-        group = labels.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        pairs = pairs.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    pairs = pairs.select("a", "b", (F.col("group_a") != F.col("group_b")).alias("open")).checkpoint()
-    return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").select("a", "b")
-
-
-def _between_groups(left: DataFrame, right: DataFrame, on: list[str], groups: DataFrame, also: str = "true") -> DataFrame:
-    """Distinct pairs of nodes a that meet on the keys, are in different groups so far and
-    don't differ too much in size to link.
-
-    ``also`` is a further condition; it names the columns of both sides x_... and y_...
-    """
-    x, y = (
-        side.join(groups, "a").select(
-            *on, *[F.col(c).alias(f"{n}_{c}") for c in (*side.columns, "component", "n_shingles") if c not in on]
-        )
-        for side, n in ((left, "x"), (right, "y"))
-    )
-    return (
-        x.join(y, on)
-        .filter("x_component != y_component AND 5 * x_n_shingles >= 4 * y_n_shingles")
-        .filter(f"5 * y_n_shingles >= 4 * x_n_shingles AND {also}")
-        .select(F.least("x_a", "y_a").alias("a"), F.greatest("x_a", "y_a").alias("b"))
-        .distinct()
-    )
-
-
-def _sharing_differences(compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs around one centre, one of them not linked to it, that differ from it alike.
-
-    The first difference that a linked pair shares leaves room for all others that it has to
-    share.  Pairs halfway to far on both sides meet by their signatures instead.
-    """
-    held = compared.mapInArrow(_keys_of_differences, "key long").groupBy("key").count().filter("count > 1")
-    level = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.log2("count")), F.lit(SHARED_LEVELS)).cast("int")))
-    held = held.select("key", level.alias("level"))
-    shared = build_filter(held.select(F.expr("key ^ shiftleft(CAST(level AS BIGINT), 50)").alias("key")), "key")
-    rows = compared.mapInArrow(
-        _rarest_first(shared),
-        "a long, b long, halfway boolean, n long, difference long, rest long, looked_up boolean, found boolean",
-    ).checkpoint()
-    shared.destroy()
-    must_share = "9 * (x_n + y_n) - x_n_shingles - y_n_shingles"
-    return _between_groups(
-        rows.filter("looked_up").drop("looked_up", "found"),
-        rows.filter("found").drop("looked_up", "found"),
-        ["b", "difference"],
-        groups,
-        f"NOT (x_halfway AND y_halfway) AND 18 * least(x_rest, y_rest) >= {must_share}",
-    )
-
-
-def _far_from_centre(starred: DataFrame, far: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a signature and are both far from its centre."""
-    members = starred.join(far, ["a", "b"], "left_semi").select("signature", "a").checkpoint()
-    return _between_groups(members, members, ["signature"], groups)
-
-
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of every document among texts that are at least 80% alike."""
     return near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -15,7 +15,7 @@ def shingles(text):
     return frozenset(tuple(w[i : i + 5]) for i in range(len(w) - 4)) or frozenset([tuple(w)])
 
 
-def brute_force(rows):
+def brute_force(rows, percent=80):
     sets = [shingles(t) for _, t in rows]
     root = list(range(len(rows)))
 
@@ -26,7 +26,7 @@ def brute_force(rows):
 
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 root[find(i)] = find(j)
     smallest = {}
     for i, (d, _) in enumerate(rows):
