@@ -13,8 +13,7 @@ list of these pairs:
   nodes of another group.
 * Two nodes x and y around a centre c can only still need a check if x isn't linked to c.
   Then x and y can link only if they differ from c in enough of the same elements.  So those
-  differences are joined, the rarest first, in place of the pairs of the group.  Nodes far
-  from c are compared among each other.
+  differences are joined, the rarest first, in place of the pairs of the group.
 * Checks count shared elements of whole sets.  A count per cell of the domain, 256 cells,
   rules out most other pairs before their sets are moved.
 """
@@ -137,25 +136,20 @@ def _emit_sets(wanted: Broadcast) -> Callable:
     return emit
 
 
-#: A pair that differs in over FAR times what linked sets may differ in is far apart, one over HALFWAY times that is compared as such too.
-#: No node beyond FAR from a centre can link to one within HALFWAY.
-FAR, HALFWAY = 5, 2
+def _near_enough(like: Likeness) -> Callable:
+    """Keep the pairs whose counts per cell don't rule out a link."""
 
-
-def _near_enough(times: int, like: Likeness) -> Callable:
-    """Mark the pairs whose counts per cell already differ by more than ``times`` the limit."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_CELLS).astype(np.int16)
                 for c in ("sketch_a", "sketch_b")
             )
-            limit = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            far = like.apart * np.abs(a - b).sum(axis=1, dtype=np.int64) > times * like.near * limit
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(far)], ["a", "b", "far"])
+            limit = like.near * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
+            near = like.apart * np.abs(a - b).sum(axis=1, dtype=np.int64) <= limit
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    return mark
+    return keep
 
 
 def _unpacked(elements: pa.BinaryScalar) -> np.ndarray:
@@ -166,7 +160,7 @@ def _unpacked(elements: pa.BinaryScalar) -> np.ndarray:
 
 
 def _compare(like: Likeness) -> Callable:
-    """Whether a links to b, is halfway to far, and all elements in which they differ.
+    """Whether a links to b, and all elements in which they differ.
 
     Elements that only a has are odd numbers, those that only b has are even.
     """
@@ -180,18 +174,18 @@ def _compare(like: Likeness) -> Callable:
                 pair = (both[1:] ^ both[:-1]) == 1
                 alone = both[~(np.r_[pair, False] | np.r_[False, pair])]
                 n, limit = like.apart * len(alone), like.near * (len(x) + len(y))
-                rows.append((len(x), len(y), n <= limit, n > HALFWAY * limit, alone.view(np.int64)))
-            columns = zip(*rows, strict=True) if rows else ((),) * 5
-            types = (pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.list_(pa.int64()))
+                rows.append((len(x), len(y), n <= limit, alone.view(np.int64)))
+            columns = zip(*rows, strict=True) if rows else ((),) * 4
+            types = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                ["a", "b", "n_a", "n_b", "linked", "halfway", "differences"],
+                ["a", "b", "n_a", "n_b", "linked", "differences"],
             )
 
     return compare
 
 
-COMPARED = "a long, b long, n_a long, n_b long, linked boolean, halfway boolean, differences array<long>"
+COMPARED = "a long, b long, n_a long, n_b long, linked boolean, differences array<long>"
 
 #: Differences are told apart by how many sets around a centre have them, in powers of two.
 SHARED_LEVELS = 12
@@ -211,55 +205,86 @@ def _keys_of_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64))})
 
 
-def _rarest_first(shared: Broadcast, like: Likeness) -> Callable:
-    """One row per difference that has to be looked up or found.
+@dataclass(frozen=True)
+class DifferenceRows:
+    """The differences of sets around a centre that may lead to a link between two of them.
+
+    Let a and another set differ from the centre b, a without a link to b.  If the two link:
 
-    Those that few sets around the centre share come first.  If a isn't linked to b but to
-    another set around b, they share one of the first differences of a, one more than linked
-    sets of its size differ in, and one of the other set's that are marked ``found``.  ``rest`` counts those from here on.
+    * Ordered by how many sets share them, the first differences of a hold a common one; so
+      many plus one as linked sets of its size may differ in are enough (``looked_up``).
+    * Of the other set's differences over half are common ones, give or take the sizes.  So it
+      is enough to find the first half (``found``), and none if half of them are its own.
     """
 
+    shared: Broadcast
+    like: Likeness
+
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, int, int]]:
+        """(row, differences, their keys, their ranks, looked up, found) of each row with some."""
+        apart, near = self.like.apart, self.like.near
+        n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+        linked = batch.column("linked").to_numpy(zero_copy_only=False)
+        for i, (b, d) in enumerate(zip(batch.column("b"), batch.column("differences"), strict=True)):
+            d = d.values.to_numpy()
+            keys = _difference_keys(b.as_py(), d)
+            level = np.zeros(len(d), np.int64)
+            for up in range(1, SHARED_LEVELS + 1):
+                level += passes(self.shared.value, keys ^ np.uint64(up << 50))
+            most = near * n_a[i] // self.like.percent + 1
+            own = np.count_nonzero(level == 0)  # no other set has these
+            larger = near * (n_b[i] - n_a[i])
+            found = min(len(d) - (apart * len(d) + larger) // (2 * apart), most)
+            if apart * (len(d) - 2 * own) <= larger:
+                found = 0
+            looked_up = 0 if linked[i] else most
+            if own < max(found, looked_up):
+                at = np.lexsort((keys, level))[own : max(found, looked_up)]
+                yield i, d[at], keys[at], np.arange(own, own + len(at)), looked_up, found
+
+
+#: Marks keys of differences that are looked up, and of those that are found.
+LOOKED_UP, FOUND = np.uint64(21 << 50), np.uint64(22 << 50)
+
+
+def _keys_of_rows(rows_of: DifferenceRows) -> Callable:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [np.zeros(0, np.uint64)]
+            for _, _, keys, rank, looked_up, found in rows_of(batch):
+                out += [keys[rank < looked_up] ^ LOOKED_UP, keys[rank < found] ^ FOUND]
+            yield pa.RecordBatch.from_pydict({"key": pa.array(np.concatenate(out).view(np.int64))})
+
+    return emit
+
+
+def _meeting_rows(rows_of: DifferenceRows, keys_of_rows: Broadcast) -> Callable:
+    """One row per difference that is looked up and found.  ``rest`` counts a's from there on."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
-            linked = batch.column("linked").to_numpy(zero_copy_only=False)
-            out = []
-            for i, (b, d) in enumerate(zip(batch.column("b"), batch.column("differences"), strict=True)):
-                d = d.values.to_numpy()
-                keys = _difference_keys(b.as_py(), d)
-                level = np.zeros(len(d), np.int64)
-                for up in range(1, SHARED_LEVELS + 1):
-                    level += passes(shared.value, keys ^ np.uint64(up << 50))
-                found = len(d) - (like.apart * len(d) + like.near * (n_b[i] - n_a[i])) // (2 * like.apart)
-                looked_up = 0 if linked[i] else like.near * n_a[i] // like.percent + 1
-                order = np.lexsort((keys, level))
-                at = np.flatnonzero(level[order] > 0)  # no other set has the ones of level 0
-                at = at[at < max(found, looked_up)]
-                out.append((np.full(len(at), i), d[order][at], len(d) - at, at < looked_up, at < found))
-            if not out:
-                continue
-            row, difference, rest, looked_up, found = map(np.concatenate, zip(*out, strict=True))
-            n = np.diff(batch.column("differences").offsets.to_numpy())
+            out = [(np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),) * 2]
+            n = np.diff(batch.column("differences").offsets.to_numpy()).astype(np.int64)
+            for i, differences, keys, rank, looked_up, found in rows_of(batch):
+                looks = (rank < looked_up) & passes(keys_of_rows.value, keys ^ FOUND)
+                is_found = (rank < found) & passes(keys_of_rows.value, keys ^ LOOKED_UP)
+                at = np.flatnonzero(looks | is_found)
+                out.append((np.full(len(at), i), np.full(len(at), n[i]), differences[at], n[i] - rank[at], looks[at], is_found[at]))
+            row, *columns = map(np.concatenate, zip(*out, strict=True))
+            ends = [batch.column(c).take(pa.array(row)) for c in ("a", "b")]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("a").take(pa.array(row)),
-                    batch.column("b").take(pa.array(row)),
-                    batch.column("halfway").take(pa.array(row)),
-                    pa.array(n[row].astype(np.int64)),
-                    *map(pa.array, (difference, rest, looked_up, found)),
-                ],
-                ["a", "b", "halfway", "n", "difference", "rest", "looked_up", "found"],
+                [*ends, *map(pa.array, columns)], ["a", "b", "n", "difference", "rest", "looked_up", "found"]
             )
 
     return emit
 
 
-def _with_sketches(pairs: DataFrame, nodes: DataFrame, times: int, like: Likeness) -> DataFrame:
-    """(a, b, far) of the node pairs (a, b)."""
+def _with_sketches(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """The node pairs (a, b) that may link."""
     for side in ("a", "b"):
         columns = {"node": side, "n_shingles": f"n_{side}", "sketch": f"sketch_{side}"}
         pairs = pairs.join(nodes.select(*[F.col(c).alias(name) for c, name in columns.items()]), side)
-    return pairs.mapInArrow(_near_enough(times, like), "a long, b long, far boolean").checkpoint()
+    return pairs.mapInArrow(_near_enough(like), "a long, b long").checkpoint()
 
 
 def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, columns: list[str], like: Likeness) -> DataFrame:
@@ -300,27 +325,22 @@ def grouped_rows(docs: DataFrame, id_col: str, text_col: str, like: Likeness) ->
         F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
     )
     frequent = build_filter(texts.mapInArrow(_frequent, "shingle long"), "shingle")
-    starred = _around_centres(
+    pairs = _around_centres(
         texts.mapInArrow(_emit_signatures(frequent, like.signatures), "signature long, share short, node long")
     )
     frequent.destroy()
-    pairs = starred.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     nearest = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    nearest = _with_sketches(nearest, nodes, 1, like).filter("NOT far").select("a", "b")
+    nearest = _with_sketches(nearest, nodes, like)
     links = _links(_with_sets(nearest, nodes, texts, ["a", "b", "linked"], like))
     labels = component_labels(links).checkpoint()
 
-    pairs = _with_sketches(_around_open_centres(pairs, labels), nodes, FAR, like)
-    compared = _with_sets(pairs.filter("NOT far").select("a", "b"), nodes, texts, ["*"], like)
+    compared = _with_sets(_around_open_centres(pairs, labels), nodes, texts, ["*"], like)
     links = links.unionByName(_links(compared))
     labels = component_labels(links).checkpoint()
-
-    far = pairs.filter("far").select("a", "b").unionByName(compared.filter("halfway").select("a", "b"))
     groups = nodes.join(labels, "node", "left").select(
         F.col("node").alias("a"), "n_shingles", F.coalesce("component", "node").alias("component")
     )
-    open_pairs = _sharing_differences(compared, groups, like).unionByName(_far_from_centre(starred, far, groups, like)).distinct()
-    open_pairs = _with_sketches(open_pairs, nodes, 1, like).filter("NOT far").select("a", "b")
+    open_pairs = _with_sketches(_sharing_differences(compared, groups, like), nodes, like)
     if not open_pairs.isEmpty():
         more = _links(_with_sets(open_pairs, nodes, texts, ["a", "b", "linked"], like))
         labels = component_labels(links.unionByName(more))
@@ -336,7 +356,7 @@ def _links(compared: DataFrame) -> DataFrame:
 
 
 def _around_centres(signatures: DataFrame) -> DataFrame:
-    """(signature, a, b): the nodes a that share a signature with its centre b."""
+    """(a, b, n): the nodes a that share n signatures with their centre b."""
     holders = Window.partitionBy("signature")
     return (
         signatures.withColumns(
@@ -345,9 +365,10 @@ def _around_centres(signatures: DataFrame) -> DataFrame:
                 "previous": F.lag("node").over(holders.orderBy("node")),
             }
         )
-        .select("signature", F.col("node").alias("a"), F.col("centre.node").alias("b"), "previous")
+        .select(F.col("node").alias("a"), F.col("centre.node").alias("b"), "previous")
         .filter((F.col("a") != F.col("b")) & ~F.col("a").eqNullSafe(F.col("previous")))
-        .drop("previous")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint()
     )
 
@@ -361,61 +382,41 @@ def _around_open_centres(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").select("a", "b")
 
 
-def _between_groups(
-    left: DataFrame, right: DataFrame, on: list[str], groups: DataFrame, like: Likeness, also: str = "true"
-) -> DataFrame:
-    """Distinct pairs of nodes a that meet on the keys, are in different groups so far and
-    don't differ too much in size to link.
-
-    ``also`` is a further condition; it names the columns of both sides x_... and y_...
-    """
-    x, y = (
-        side.join(groups, "a").select(
-            *on, *[F.col(c).alias(f"{n}_{c}") for c in (*side.columns, "component", "n_shingles") if c not in on]
-        )
-        for side, n in ((left, "x"), (right, "y"))
-    )
-    return (
-        x.join(y, on)
-        .filter(f"x_component != y_component AND 100 * x_n_shingles >= {like.percent} * y_n_shingles")
-        .filter(f"100 * y_n_shingles >= {like.percent} * x_n_shingles AND {also}")
-        .select(F.least("x_a", "y_a").alias("a"), F.greatest("x_a", "y_a").alias("b"))
-        .distinct()
-    )
-
-
 def _sharing_differences(compared: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs around one centre, one of them not linked to it, that differ from it alike.
+    """Pairs of different groups around one centre that differ from it alike.
 
     The first difference that a linked pair shares leaves room for all others that it has to
-    share.  Pairs halfway to far on both sides meet by their signatures instead.
+    share.
     """
     held = compared.mapInArrow(_keys_of_differences, "key long").groupBy("key").count().filter("count > 1")
     level = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.log2("count")), F.lit(SHARED_LEVELS)).cast("int")))
     held = held.select("key", level.alias("level"))
     shared = build_filter(held.select(F.expr("key ^ shiftleft(CAST(level AS BIGINT), 50)").alias("key")), "key")
+    rows_of = DifferenceRows(shared, like)
+    keys = build_filter(compared.mapInArrow(_keys_of_rows(rows_of), "key long"), "key")
     rows = compared.mapInArrow(
-        _rarest_first(shared, like),
-        "a long, b long, halfway boolean, n long, difference long, rest long, looked_up boolean, found boolean",
+        _meeting_rows(rows_of, keys),
+        "a long, b long, n long, difference long, rest long, looked_up boolean, found boolean",
     ).checkpoint()
     shared.destroy()
+    keys.destroy()
+    x, y = (
+        rows.filter(kind)
+        .join(groups, "a")
+        .select("b", "difference", *[F.col(c).alias(f"{side}_{c}") for c in ("a", "n", "rest", "component", "n_shingles")])
+        for side, kind in (("x", "looked_up"), ("y", "found"))
+    )
     must_share = f"{like.apart} * (x_n + y_n) - {like.near} * (x_n_shingles + y_n_shingles)"
-    return _between_groups(
-        rows.filter("looked_up").drop("looked_up", "found"),
-        rows.filter("found").drop("looked_up", "found"),
-        ["b", "difference"],
-        groups,
-        like,
-        f"NOT (x_halfway AND y_halfway) AND {2 * like.apart} * least(x_rest, y_rest) >= {must_share}",
+    return (
+        x.join(y, ["b", "difference"])
+        .filter(f"x_component != y_component AND 100 * x_n_shingles >= {like.percent} * y_n_shingles")
+        .filter(f"100 * y_n_shingles >= {like.percent} * x_n_shingles")
+        .filter(f"{2 * like.apart} * least(x_rest, y_rest) >= {must_share}")
+        .select(F.least("x_a", "y_a").alias("a"), F.greatest("x_a", "y_a").alias("b"))
+        .distinct()
     )
 
 
-def _far_from_centre(starred: DataFrame, far: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs that share a signature and are both far from its centre."""
-    members = starred.join(far, ["a", "b"], "left_semi").select("signature", "a").checkpoint()
-    return _between_groups(members, members, ["signature"], groups, like)
-
-
 def groups_of_likeness(docs: DataFrame, id_col: str, text_col: str, like: Likeness) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
 
