@@ -178,14 +178,17 @@ def _compare(like: Likeness) -> Callable:
             columns = zip(*rows, strict=True) if rows else ((),) * 4
             types = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                ["a", "b", "n_a", "n_b", "linked", "differences"],
+                [
+                    *(batch.column(c) for c in ("a", "b", "component")),
+                    *(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
+                ],
+                ["a", "b", "component", "n_a", "n_b", "linked", "differences"],
             )
 
     return compare
 
 
-COMPARED = "a long, b long, n_a long, n_b long, linked boolean, differences array<long>"
+COMPARED = "a long, b long, component long, n_a long, n_b long, linked boolean, differences array<long>"
 
 #: Differences are told apart by how many sets around a centre have them, in powers of two.
 SHARED_LEVELS = 12
@@ -196,18 +199,22 @@ def _difference_keys(centre: int, differences: np.ndarray) -> np.ndarray:
 
 
 def _keys_of_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Half a key of every difference, and half a hash of the component that has it."""
     for batch in batches:
+        n = np.diff(batch.column("differences").offsets.to_numpy())
         keys = [
             _difference_keys(b.as_py(), d.values.to_numpy())
             for b, d in zip(batch.column("b"), batch.column("differences"), strict=True)
         ]
         keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-        yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64))})
+        component = np.repeat(mix64(batch.column("component").to_numpy().view(np.uint64)), n)
+        halves = [pa.array((x >> np.uint64(32)).astype(np.uint32).view(np.int32)) for x in (keys, component)]
+        yield pa.RecordBatch.from_arrays(halves, ["key", "component"])
 
 
 @dataclass(frozen=True)
 class DifferenceRows:
-    """The differences of sets around a centre that may lead to a link between two of them.
+    """The differences of sets around a centre that may lead to a link between two components.
 
     Let a and another set differ from the centre b, a without a link to b.  If the two link:
 
@@ -229,10 +236,12 @@ class DifferenceRows:
             d = d.values.to_numpy()
             keys = _difference_keys(b.as_py(), d)
             level = np.zeros(len(d), np.int64)
+            higher = np.ones(len(d), bool)
             for up in range(1, SHARED_LEVELS + 1):
-                level += passes(self.shared.value, keys ^ np.uint64(up << 50))
+                higher &= passes(self.shared.value, keys ^ np.uint64(up << 50))
+                level += higher
             most = near * n_a[i] // self.like.percent + 1
-            own = np.count_nonzero(level == 0)  # no other set has these
+            own = np.count_nonzero(level == 0)  # no set of another component has these
             larger = near * (n_b[i] - n_a[i])
             found = min(len(d) - (apart * len(d) + larger) // (2 * apart), most)
             if apart * (len(d) - 2 * own) <= larger:
@@ -288,7 +297,7 @@ def _with_sketches(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFr
 
 
 def _with_sets(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, columns: list[str], like: Likeness) -> DataFrame:
-    """Compare the whole sets of the node pairs (a, b): those columns of COMPARED."""
+    """Compare the whole sets of the node pairs (a, b, component): those columns of COMPARED."""
     pairs = pairs.checkpoint()
     filters = []
     for side in ("a", "b"):
@@ -330,7 +339,7 @@ def grouped_rows(docs: DataFrame, id_col: str, text_col: str, like: Likeness) ->
     )
     frequent.destroy()
     nearest = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    nearest = _with_sketches(nearest, nodes, like)
+    nearest = _with_sketches(nearest, nodes, like).withColumn("component", F.col("a"))
     links = _links(_with_sets(nearest, nodes, texts, ["a", "b", "linked"], like))
     labels = component_labels(links).checkpoint()
 
@@ -342,6 +351,7 @@ def grouped_rows(docs: DataFrame, id_col: str, text_col: str, like: Likeness) ->
     )
     open_pairs = _with_sketches(_sharing_differences(compared, groups, like), nodes, like)
     if not open_pairs.isEmpty():
+        open_pairs = open_pairs.withColumn("component", F.col("a"))
         more = _links(_with_sets(open_pairs, nodes, texts, ["a", "b", "linked"], like))
         labels = component_labels(links.unionByName(more))
     return (
@@ -374,12 +384,13 @@ def _around_centres(signatures: DataFrame) -> DataFrame:
 
 
 def _around_open_centres(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs (a, b) around those centres b that have a node of another group."""
+    """All pairs (a, b, component of a) around those centres b that have a node of another group."""
     for side in ("a", "b"):
         group = labels.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
         pairs = pairs.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    pairs = pairs.select("a", "b", (F.col("group_a") != F.col("group_b")).alias("open")).checkpoint()
-    return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").select("a", "b")
+    is_open = F.col("group_a") != F.col("group_b")
+    pairs = pairs.select("a", "b", F.col("group_a").alias("component"), is_open.alias("open")).checkpoint()
+    return pairs.join(pairs.filter("open").select("b").distinct(), "b", "left_semi").drop("open")
 
 
 def _sharing_differences(compared: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
@@ -388,10 +399,15 @@ def _sharing_differences(compared: DataFrame, groups: DataFrame, like: Likeness)
     The first difference that a linked pair shares leaves room for all others that it has to
     share.
     """
-    held = compared.mapInArrow(_keys_of_differences, "key long").groupBy("key").count().filter("count > 1")
+    held = (
+        compared.mapInArrow(_keys_of_differences, "key int, component int")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("count"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .filter("least != most")
+    )
     level = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.log2("count")), F.lit(SHARED_LEVELS)).cast("int")))
     held = held.select("key", level.alias("level"))
-    shared = build_filter(held.select(F.expr("key ^ shiftleft(CAST(level AS BIGINT), 50)").alias("key")), "key")
+    shared = build_filter(held.select(F.expr("shiftleft(CAST(key AS BIGINT), 32) ^ shiftleft(CAST(level AS BIGINT), 50)").alias("key")), "key")
     rows_of = DifferenceRows(shared, like)
     keys = build_filter(compared.mapInArrow(_keys_of_rows(rows_of), "key long"), "key")
     rows = compared.mapInArrow(
