@@ -1,4 +1,4 @@
-"""Text helpers: title case and the first integer in a text."""
+"""Text helpers: title case, the first integer in a text, and text that is one number."""
 
 from __future__ import annotations
 
@@ -23,3 +23,11 @@ def first_integer(c: Column | str) -> Column:
     ``1.5 days`` -> 1.  NULL when there is no digit or the run overflows an int."""
     digits = F.regexp_extract(_col(c), r"([0-9]+)", 1)
     return F.when(digits != "", digits.try_cast("int"))
+
+
+def whole_number(c: Column | str) -> Column:
+    """Text that is one decimal number, read as an int without its decimals: `` 2.0 `` -> 2.
+
+    Spaces around it are ignored; any other text gives NULL.
+    """
+    return F.regexp_extract(_col(c), r"\A *([+-]?[0-9]+)(?:\.[0-9]*)? *\z", 1).try_cast("int")

@@ -2,7 +2,20 @@
 
 from __future__ import annotations
 
-from rowaudit.plans import activity, incremental, insights, network, profiling, quality, referrals, reporting, state
+from rowaudit.plans import (
+    activity,
+    exports,
+    history,
+    incremental,
+    insights,
+    network,
+    profiling,
+    quality,
+    referrals,
+    reporting,
+    rewards,
+    state,
+)
 from rowaudit.streaming import audit, hourly, jobs
 
 QUERIES = {
@@ -35,6 +48,14 @@ QUERIES = {
     "granted_but_invalid": quality.granted_but_invalid,
     "review_queue": quality.review_queue,
     "late_log_rows": quality.late_log_rows,
+    "export_quarantine": exports.export_quarantine,
+    "column_drift_monthly": exports.column_drift_monthly,
+    # rewards and history
+    "reward_reconciliation": rewards.reward_reconciliation,
+    "grant_wait_curve": rewards.grant_wait_curve,
+    "reward_rule_blockers": rewards.reward_rule_blockers,
+    "verdict_history": history.verdict_history,
+    "lead_status_at_referral": history.lead_status_at_referral,
     # activity
     "referrer_activity": activity.referrer_activity,
     "referral_bursts": activity.referral_bursts,

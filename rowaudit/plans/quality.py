@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowaudit.functions.text import whole_number
 from rowaudit.operators.ordered import prior_max
 from rowaudit.plans.referrals import (
     ROW_KEY,
@@ -46,7 +47,7 @@ def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir, REFERRAL_TABLES)
     parts = []
     for source, col, target, tcol in EDGES:
-        key = F.col(col).try_cast("int") if col == "referral_reward_id" else F.col(col)
+        key = whole_number(col) if col == "referral_reward_id" else F.col(col)
         per_key = t[source].groupBy(F.col(col).isNull().alias("_null"), key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         keys = _distinct_keys(t[target], tcol, "_match")
         joined = per_key.join(keys, F.col("_k") == F.col("_key"), "left")
@@ -149,7 +150,7 @@ def dangling_transaction_rewards(spark: SparkSession, source_dir: str) -> DataFr
         F.col("id").alias("_rid"), F.col("num_reward_days").alias("reward_days")
     )
     j = refs.join(payments, "transaction_id", "left_anti").join(
-        rewards, F.col("referral_reward_id").try_cast("int") == F.col("_rid"), "inner"
+        rewards, whole_number("referral_reward_id") == F.col("_rid"), "inner"
     )
     return j.filter(F.col("reward_days") > 0).select("referral_id", "updated_at", "transaction_id", "reward_days")
 

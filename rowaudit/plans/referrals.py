@@ -12,11 +12,14 @@ so that reports and checks can start from any of them:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.functions.flags import lenient_bool, strict_true
-from rowaudit.functions.text import first_integer, title_case
+from rowaudit.functions.text import first_integer, title_case, whole_number
 from rowaudit.functions.time import DEFAULT_ZONE, local_wallclock, same_utc_month, utc_date
 from rowaudit.operators.dedup import keep_lowest_id
 from rowaudit.operators.lookup import Lookup, enrich
@@ -159,7 +162,7 @@ def join_referrals(c: dict[str, DataFrame]) -> DataFrame:
             Lookup(c["statuses"], "user_referral_status_id", "id", {"description": "referral_status"}),
             Lookup(
                 c["rewards"],
-                F.col("referral_reward_id").try_cast("int"),
+                whole_number("referral_reward_id"),
                 "id",
                 {"num_reward_days": "num_reward_days"},
             ),
@@ -188,7 +191,11 @@ def join_referrals(c: dict[str, DataFrame]) -> DataFrame:
 def details_from_tables(t: dict[str, DataFrame]) -> DataFrame:
     """Wide enriched referral rows: joins, source category, local times, title case,
     defaults.  UTC times are kept next to the local ones because the rules use UTC."""
-    df = join_referrals(clean_tables(t))
+    return with_defaults(join_referrals(clean_tables(t)))
+
+
+def with_defaults(df: DataFrame) -> DataFrame:
+    """Joined referral rows with source category, local times, title case and defaults."""
     df = df.withColumn(
         "referral_source_category", source_category(F.col("referral_source"), F.col("lead_source_category"))
     )
@@ -215,39 +222,39 @@ def details_from_tables(t: dict[str, DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------- rules
 
 
+def reward_terms() -> dict[str, Column]:
+    """The ten conditions of a valid reward, by name.  All have to hold."""
+    c = F.col
+    return {
+        "rewarded": c("num_reward_days") > 0,
+        "successful": c("referral_status") == SUCCESSFUL,
+        "has_transaction": c("transaction_id").isNotNull(),
+        "paid": c("transaction_status") == "Paid",
+        "new": c("transaction_type") == "New",
+        "after_referral": c("transaction_at") > c("referral_at"),
+        "same_month": same_utc_month("transaction_at", "referral_at"),
+        "not_expired": c("referrer_membership_expired_date") >= utc_date("transaction_at"),
+        "not_deleted": c("referrer_is_deleted") == F.lit(False),
+        "granted": c("is_reward_granted") == F.lit(True),
+    }
+
+
 def reward_rules() -> tuple[list[Rule], list[Rule]]:
     """The two valid patterns and the five invalid ones, in reason order."""
-    c = F.col
-    rewarded = c("num_reward_days") > 0
+    terms = reward_terms()
+    rewarded, successful, has_txn = terms["rewarded"], terms["successful"], terms["has_transaction"]
     unrewarded = ~rewarded
-    successful = c("referral_status") == SUCCESSFUL
-    has_txn = c("transaction_id").isNotNull()
-    paid = c("transaction_status") == "Paid"
-    new = c("transaction_type") == "New"
-    after = c("transaction_at") > c("referral_at")
-    before = c("transaction_at") < c("referral_at")
+    before = F.col("transaction_at") < F.col("referral_at")
     valid = [
-        Rule(
-            "V1",
-            rewarded
-            & successful
-            & has_txn
-            & paid
-            & new
-            & after
-            & same_utc_month("transaction_at", "referral_at")
-            & (c("referrer_membership_expired_date") >= utc_date("transaction_at"))
-            & (c("referrer_is_deleted") == F.lit(False))
-            & (c("is_reward_granted") == F.lit(True)),
-        ),
-        Rule("V2", c("referral_status").isin(PENDING, FAILED) & unrewarded),
+        Rule("V1", reduce(and_, terms.values())),
+        Rule("V2", F.col("referral_status").isin(PENDING, FAILED) & unrewarded),
     ]
     invalid = [
-        Rule("I5", c("transaction_at").isNotNull() & before, REASON_TXN_BEFORE_REFERRAL),
+        Rule("I5", F.col("transaction_at").isNotNull() & before, REASON_TXN_BEFORE_REFERRAL),
         Rule("I2", rewarded & ~has_txn, REASON_REWARD_NO_TXN),
         Rule("I1", rewarded & ~successful, REASON_REWARD_NOT_SUCCESSFUL),
         Rule("I4", successful & unrewarded, REASON_SUCCESS_NO_REWARD),
-        Rule("I3", unrewarded & has_txn & paid & after, REASON_PAID_NO_REWARD),
+        Rule("I3", unrewarded & has_txn & terms["paid"] & terms["after_referral"], REASON_PAID_NO_REWARD),
     ]
     return valid, invalid
 

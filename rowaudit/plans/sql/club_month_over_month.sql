@@ -66,9 +66,11 @@ rw AS (
 members AS (
   SELECT user_id, id, name, phone_number, homeclub, timezone_homeclub, membership_expired_date,
          CASE WHEN lower(trim(is_deleted, ' 	
-')) IN ('true', 't', 'yes', 'y', '1') THEN true
+
+')) IN ('true', 't', 'yes', 'y', '1') THEN true
               WHEN lower(trim(is_deleted, ' 	
-')) IN ('false', 'f', 'no', 'n', '0') THEN false END AS is_deleted
+
+')) IN ('false', 'f', 'no', 'n', '0') THEN false END AS is_deleted
   FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY id NULLS FIRST) AS rn FROM ul) WHERE rn = 1
 ),
 leads AS (
@@ -104,7 +106,7 @@ joined AS (
   LEFT JOIN members m ON r.referrer_id = m.user_id
   LEFT JOIN leads l ON r.referee_id = l.lead_id
   LEFT JOIN st s ON r.user_referral_status_id = s.id
-  LEFT JOIN reward_days d ON (CASE WHEN regexp_full_match(trim(r.referral_reward_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.referral_reward_id) AS INTEGER) END) = d.id
+  LEFT JOIN reward_days d ON (CASE WHEN regexp_full_match(trim(r.referral_reward_id), '[+-]?[0-9]+([.][0-9]*)?') THEN TRY_CAST(regexp_extract(trim(r.referral_reward_id), '^[+-]?[0-9]+') AS INTEGER) END) = d.id
   LEFT JOIN pt t ON r.transaction_id = t.transaction_id
   LEFT JOIN rollup g ON r.referral_id = g.user_referral_id
 ),

@@ -39,6 +39,6 @@ reward_days AS (
   FROM rewards
 )
 SELECT r.referral_id, r.updated_at, r.transaction_id, d.num_reward_days AS reward_days
-FROM r JOIN reward_days d ON CASE WHEN regexp_full_match(trim(r.referral_reward_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.referral_reward_id) AS INTEGER) END = d.id
+FROM r JOIN reward_days d ON CASE WHEN regexp_full_match(trim(r.referral_reward_id), '[+-]?[0-9]+([.][0-9]*)?') THEN TRY_CAST(regexp_extract(trim(r.referral_reward_id), '^[+-]?[0-9]+') AS INTEGER) END = d.id
 WHERE r.transaction_id IS NOT NULL AND r.transaction_id NOT IN (SELECT transaction_id FROM pt WHERE transaction_id IS NOT NULL)
   AND d.num_reward_days > 0

@@ -74,7 +74,8 @@ CASES = {
     "failed_rewarded": (case(referral__user_referral_status_id=3), "I1"),
     "successful_unrewarded": (case(referral__referral_reward_id="8"), "I4"),
     "unknown_status_paid_after": (case(referral__user_referral_status_id=9, referral__referral_reward_id=None), "I3"),
-    "reward_id_not_integer": (case(referral__referral_reward_id="2.0"), "I4"),
+    "reward_id_with_decimals": (case(referral__referral_reward_id="1.0"), "V1"),
+    "reward_id_not_a_number": (case(referral__referral_reward_id="1x"), "I4"),
 }
 
 REASONS = {
