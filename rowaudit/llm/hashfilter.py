@@ -7,7 +7,10 @@ lets more other hashes pass, which a later exact join removes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +38,25 @@ def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each uint64 hash may have been among those the filter was built from."""
     bit = hashes >> np.uint64(64 - FILTER_BITS)
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _rows_that(pass_: bool, bitmap: Broadcast, key: str) -> Callable:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(key).to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(passes(bitmap.value, hashes) == pass_))
+
+    return keep
+
+
+def join_few(wide: DataFrame, narrow: DataFrame, key: str, narrow_key: str) -> DataFrame:
+    """``wide`` left joined to ``narrow`` on bigint hashes, of which few rows have a match.
+
+    Rows that the filter rules out stay where they are; only the others are shuffled.  The
+    result has no ``narrow_key``.  ``narrow`` is read twice, so it should be a stored table.
+    """
+    bitmap = build_filter(narrow, narrow_key)
+    apart = wide.mapInArrow(_rows_that(False, bitmap, key), wide.schema)
+    near = wide.mapInArrow(_rows_that(True, bitmap, key), wide.schema)
+    joined = near.join(narrow, near[key] == narrow[narrow_key], "left").drop(narrow_key)
+    return joined.unionByName(apart, allowMissingColumns=True)

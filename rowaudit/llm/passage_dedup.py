@@ -2,11 +2,12 @@
 
 Words are compared without regard to case and white space.  First whole lines (or paragraphs)
 with equal digests go, then every other run of ``least_words`` words that occurs before, also
-inside lines that differ.  Of all equal passages the one in the document with the smallest id
-stays, the first if a document repeats it.
+inside lines that differ or across their ends.  Of all equal passages the one in the document
+with the smallest id stays, the first if a document repeats it.  A short line that repeats on
+its own, such as a heading or licence note, stays everywhere.
 
-Neighbouring lines of fewer words are read as one paragraph, and so are neighbouring longer
-ones.  A short line on its own, such as a heading or licence note, stays everywhere.
+No run of ``least_words`` words is left twice, and only words of such runs go.  Whole lines go
+first since they are cheap to compare; runs of words that went with them aren't looked at again.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowaudit.llm.hashfilter import build_filter, passes
+from rowaudit.llm.hashfilter import build_filter, join_few, passes
 from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key, shuffle_files_removed
 from rowaudit.llm.textkernel import SPACED, Words, ngram_hashes, text_slices
 
@@ -56,24 +57,21 @@ def _units(separator: str, least_words: int) -> Callable:
     return emit
 
 
-def _paragraphs(texts: list[str], removed: list, separator: str, least_words: int) -> tuple[Words, np.ndarray]:
-    """The texts' words, and for each the number of its paragraph, negative in removed lines."""
-    joined, counts, numbers, number = [], [], [], 0
+def _words(texts: list[str], removed: list, separator: str) -> tuple[Words, np.ndarray]:
+    """The texts' words, and for each whether it is in a removed line."""
+    joined, gone = [], []
     for text, spans in zip(texts, removed, strict=True):
-        gone = {s["begin"] for s in spans or ()}
-        at, kind, found = 0, None, []
-        for line in text.split(separator):
-            words = line.lower().split()
-            if words:
-                before, kind = kind, "removed" if at in gone else len(words) >= least_words
-                number += kind != before
-                counts.append(len(words))
-                numbers.append(-number if at in gone else number)
-                found += words
-            at += len(line) + len(separator)
-        number += 1
-        joined.append(" ".join(found))
-    return Words(pa.array(joined, pa.large_string()), SPACED), np.repeat(np.array(numbers, np.int64), counts)
+        begins = {s["begin"] for s in spans or ()}
+        words = text.lower().split()
+        if begins:
+            at = 0
+            for line in text.split(separator):
+                gone.append(np.full(len(line.split()), at in begins))
+                at += len(line) + len(separator)
+        else:
+            gone.append(np.zeros(len(words), bool))
+        joined.append(" ".join(words))
+    return Words(pa.array(joined, pa.large_string()), SPACED), np.concatenate([np.zeros(0, bool), *gone])
 
 
 def _passages(separator: str, least_words: int, repeated: Broadcast | None) -> Callable:
@@ -89,11 +87,13 @@ def _passages(separator: str, least_words: int, repeated: Broadcast | None) -> C
         for batch in batches:
             for lo, hi, part in text_slices(batch.column("text")):
                 gone = batch.column("removed")[lo:hi].to_pylist()
-                words, number = _paragraphs(part.to_pylist(), gone, separator, least_words)
-                if len(number) < least_words:
+                words, gone = _words(part.to_pylist(), gone, separator)
+                if len(gone) < least_words:
                     continue
-                start = number[: len(number) - least_words + 1]
-                start = np.flatnonzero((start > 0) & (start == number[least_words - 1 :]))
+                left = np.r_[0, np.cumsum(~gone)]
+                text = np.repeat(np.arange(hi - lo), words.counts)
+                whole = text[: len(text) - least_words + 1] == text[least_words - 1 :]
+                start = np.flatnonzero(whole & (left[least_words:] > left[:-least_words]))
                 runs = ngram_hashes(words.hashes, least_words - choices + 1)
                 anchor = start + np.lib.stride_tricks.sliding_window_view(runs, choices)[start].argmin(axis=1)
                 if repeated is None:
@@ -197,7 +197,7 @@ def drop_repeated_passages(
             .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("removed"))
             .checkpoint()
         )
-        rest = texts.join(removed, F.col("row_id") == F.col("_row"), "left").drop("_row").checkpoint()
+        rest = join_few(texts, removed, "row_id", "_row")
         anchors = rest.mapInArrow(_passages(separator, least_words, None), "hash long")
         repeated = build_filter(anchors.groupBy("hash").count().filter("count > 1"), "hash")
         schema = f"id {id_type}, row_id long, word long, hash long"
@@ -218,8 +218,9 @@ def drop_repeated_passages(
             .agg(F.collect_set("word").alias("_passages"))
             .checkpoint()
         )
+        spans = removed.join(again, "_row", "full").checkpoint()
     return (
-        rest.join(again, F.col("row_id") == F.col("_row"), "left")
+        join_few(texts, spans, "row_id", "_row")
         .select(F.col("id").alias(id_col), F.col("removed").alias("_lines"), "_passages", F.col("text").alias("_text"))
         .mapInArrow(
             _cut(separator, least_words),

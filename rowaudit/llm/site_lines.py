@@ -20,10 +20,15 @@ from rowaudit.llm.textkernel import SPACED, Words, mix64, shingle_sets, text_sli
 #: A line on more than this share of a site's pages is boilerplate, if it is on enough pages.
 #: Sentences that merely recur stay below it, on up to one page in twenty.
 BOILERPLATE_RATIO = 0.05
+#: Enough pages are this many, or more than half of a small site's, but three at least.
 LEAST_PAGES = 10
+FEWEST_PAGES = 3
+
+#: Copies are told by their longer lines, in characters.  Menus are made of shorter ones, and
+#: pages that share little else aren't copies.
+TELLING_LINE = 40
 
 #: Every page has this many keys, each made of the least of its shingles in KEY_PARTS orders.
-#: Copies of one page fall into about as many groups at most, so KEYS is under LEAST_PAGES.
 KEYS, KEY_PARTS = 8, 4
 SHINGLE_WORDS = 5
 _ORDERS = np.random.default_rng(4_211).integers(1, 2**63, (KEYS, KEY_PARTS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,21 +58,27 @@ def _page_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def page_copies(pages: DataFrame) -> DataFrame:
     """(copy, original) for the pages of (site, page, text) that are much like others of their site.
 
-    Of the groups of pages that share a key with it, a page belongs to the largest.  So nearly
-    all edited copies of a page are in a few groups, however many there are.
+    Pages are compared by their lines of TELLING_LINE characters or more, those without any by
+    all their lines.  Pages that share a key are copies.  A page goes with the largest group it
+    or a copy of it shares a key with, so nearly all edited copies of a page are one group.
     """
+    telling = F.array_join(F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= TELLING_LINE), "\n")
     keys = (
-        pages.select(F.xxhash64("site").alias("site"), "page", "text")
+        pages.select(F.xxhash64("site").alias("site"), "page", F.coalesce(F.nullif(telling, F.lit("")), "text").alias("text"))
         .mapInArrow(_page_keys, "site long, page long, key long")
         .select("page", F.xxhash64("site", "key").alias("key"))
         .distinct()
         .checkpoint()
     )
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
+    best = (
+        keys.join(broadcast_if_small(shared), "key").groupBy("page").agg(F.max(F.struct("n", "key")).alias("best")).checkpoint()
+    )
+    of_copies = keys.join(best, "page").groupBy("key").agg(F.max("best")["key"].alias("original"))
     return (
-        keys.join(broadcast_if_small(shared), "key")
-        .groupBy(F.col("page").alias("copy"))
-        .agg(F.max(F.struct("n", "key"))["key"].alias("original"))
+        best.select(F.col("page").alias("copy"), F.col("best.key").alias("key"))
+        .join(of_copies, "key")
+        .select("copy", "original")
         .checkpoint()
     )
 
@@ -93,8 +104,9 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str, ratio: flo
     holding = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding"))
     total = per_page.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("total"))
     return (
-        holding.filter(F.col("holding") >= least_pages)
+        holding.filter(F.col("holding") >= min(FEWEST_PAGES, least_pages))
         .join(total, holding["site"].eqNullSafe(total["site"]))
+        .filter(F.col("holding") >= F.least(F.lit(least_pages), F.greatest(F.lit(FEWEST_PAGES), F.floor(F.col("total") / 2) + 1)))
         .filter(F.col("holding") > ratio * F.col("total"))
         .groupBy(holding["site"])
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
@@ -111,8 +123,8 @@ def drop_boilerplate(
     """``pages`` without their sites' boilerplate lines, and removed_lines, their number.
 
     All rows and columns stay.  A NULL text stays NULL; a page of nothing but boilerplate
-    gets an empty text.  Pages without a site form one site.  On sites with fewer than
-    ``least_pages`` pages nothing is removed.
+    gets an empty text.  Pages without a site form one site.  A line has to be on
+    ``least_pages`` pages, or on over half of a smaller site's and three at least.
     """
     prepare_session(pages.sparkSession)
     found = boilerplate_lines(pages, site_col, text_col, ratio, least_pages)

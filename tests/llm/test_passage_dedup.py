@@ -1,31 +1,47 @@
 """Repeated lines against a search through all documents in order."""
 
 import random
+import re
 
 from rowaudit.llm.passage_dedup import drop_repeated_passages
 
 
-def test_first_occurrence_stays(spark):
+def words_with_places(text):
+    return [(m.group().lower(), m.span()) for m in re.finditer(r"\S+", text or "")]
+
+
+def test_no_run_is_left_twice_and_nothing_else_goes(spark):
     rng = random.Random(4)  # invented lines
+    least = 5
     lines = [" ".join(f"w{rng.randrange(50)}" for _ in range(rng.choice([2, 5, 6, 9]))) for _ in range(60)] + ["", "  "]
     docs = [(i, "\n".join(rng.choice(lines).title() for _ in range(rng.randrange(6)))) for i in range(200)]
     docs += [(1000, None), (1001, "é é é é é\nÉ é  é é é"), (1002, "É É É É É")]
-    seen, want = set(), {}
-    for d, text in docs:
-        at, kept, removed = 0, [], []
-        for line in (text or "").split("\n"):
-            key = " ".join(line.lower().split())
-            if len(key.split()) >= 5 and key in seen:
-                removed.append((at, at + len(line)))
-            else:
-                kept.append(line)
-            seen.add(key)
-            at += len(line) + 1
-        want[d] = (None if text is None else "\n".join(kept), removed)
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
-    got = drop_repeated_passages(df, least_words=5).collect()
-    assert {r.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in got} == want
-    assert want[1001][1] and want[1002][0] == ""
+    got = {r.doc_id: r for r in drop_repeated_passages(df, least_words=least).collect()}
+    first, first_left = {}, {}
+    for d, text in docs:
+        words, repeated = words_with_places(text), set()
+        kept = [not any(b <= at < e for b, e in got[d].removed) for _, (at, _) in words]
+        assert [w for w, _ in words_with_places(got[d].text)] == [w for (w, _), k in zip(words, kept, strict=True) if k]
+        for i in range(len(words) - least + 1):
+            run = tuple(w for w, _ in words[i : i + least])
+            doc, at = first.setdefault(run, (d, i))
+            if doc != d or i >= at + least:
+                repeated.update(range(i, i + least))
+            if all(kept[i : i + least]):
+                doc, at = first_left.setdefault(run, (d, i))
+                assert doc == d and i < at + least
+        assert all(k or i in repeated for i, k in enumerate(kept))
+    assert got[1000].text is None and got[1002].text == ""
+    assert sum(bool(r.removed) for r in got.values()) > 100
+
+
+def test_run_over_a_short_and_a_long_line(spark):
+    """Invented words: 19 on one line and 21 on the next, with other words around them."""
+    short, long = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("s", 19), ("l", 21)))
+    docs = [(1, f"one\n{short}\n{long} two"), (2, f"three {short}\n{long}\nfour")]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[1] == docs[0][1] and got[2].split() == ["three", "four"]
 
 
 def test_no_rows_and_repeated_rows(spark):
