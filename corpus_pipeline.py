@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     """Documents whose toxicity score is under one half."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     field = toxicity.train(training_rows(docs, labels, "toxic", toxicity.TRAINING_DOCS))
-    scored = toxicity.toxic_scores(docs, field, docs.columns)
-    return scored.filter("score < 0.5").select(*docs.columns)
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return toxicity.toxic_scores(rows, field, ["row"]).filter("score < 0.5").select("row.*")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -43,8 +43,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document with the number of words that the mixture takes of it."""
-    return mixed_documents(docs)
+    """The documents that the mixture takes, with the number of words it takes of each.
+
+    A document taken more than once has a ``taken`` above its ``size``; it stays one row.
+    """
+    return mixed_documents(docs).filter("taken > 0")
 
 
 STAGES = [

@@ -104,11 +104,13 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with size, source_size, target and taken (see :func:`mixture`).
 
-    Exact repeats of a row all show the most that the mix takes of one of them.
+    Exact repeats of a row all show the most that the mix takes of one of them.  The new columns
+    replace columns of ``docs`` with their names.
     """
+    added = ("size", "source_size", "target", "taken")
     plan = mixture(docs).groupBy(F.col("row_id").alias("_row"))
-    plan = plan.agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target", "taken")])
-    return docs.join(plan, row_key() == F.col("_row")).drop("_row")
+    plan = plan.agg(*[F.max(c).alias(c) for c in added])
+    return docs.drop(*added).join(plan, row_key() == F.col("_row")).drop("_row")
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -166,13 +166,15 @@ def quality_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_c
     """The columns ``keep`` of every row and a score from 0 to 1, higher for better text.
 
     ``training`` holds (text, label) rows, a bounded sample.  Without any, all texts score
-    one half.  NULL texts and texts without words score 0.
+    one half.  NULL texts and texts without words score 0.  A column ``score`` of
+    ``docs`` is left out.
     """
+    keep = [c for c in keep if c != "score"]
     voters = fit_voters(training)
     kept = docs.select(*keep, F.col(text_col).alias("_text"))
     if voters is None:
-        blank = F.trim(F.coalesce("_text", F.lit(""))) == ""
-        return kept.withColumn("score", F.when(blank, 0.0).otherwise(0.5)).drop("_text")
+        has_words = F.coalesce(F.col("_text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        return kept.withColumn("score", F.when(has_words, 0.5).otherwise(0.0)).drop("_text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_text")
     return kept.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(voters)), f"{schema}, score double")
 

@@ -93,7 +93,11 @@ class TokenCounter(dict):
 def count_tokens(
     docs: DataFrame, vocabulary: list[tuple[str, float]], keep: list[str], text_col: str = "text"
 ) -> DataFrame:
-    """The columns ``keep`` of every row and n_tokens; NULL and empty texts have none."""
+    """The columns ``keep`` of every row and n_tokens; NULL and empty texts have none.
+
+    A column ``n_tokens`` of ``docs`` is left out.
+    """
+    keep = [c for c in keep if c != "n_tokens"]
     prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

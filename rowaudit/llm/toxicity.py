@@ -280,8 +280,10 @@ def toxic_scores(docs: DataFrame, field: TokenField, keep: list[str], text_col:
     """The columns ``keep`` of every row, a score from 0 to 1 (the chance that any word is
     toxic) and the character offsets of words that probably are.
 
-    NULL and empty texts score 0 and have no spans.
+    NULL and empty texts score 0 and have no spans.  Columns of ``docs`` named like the new ones
+    are left out.
     """
+    keep = [c for c in keep if c not in ("score", "toxic_spans")]
     kept = docs.select(*keep, F.col(text_col).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_text")
     return kept.mapInArrow(_score(field), f"{schema}, score double, toxic_spans array<struct<begin:long,end:long>>")
