@@ -222,6 +222,8 @@ class DifferenceRows:
       many plus one as linked sets of its size may differ in are enough (``looked_up``).
     * Of the other set's differences over half are common ones, give or take the sizes.  So it
       is enough to find the first half (``found``), and none if half of them are its own.
+    * If neither links to b, the one with fewer differences has at most half of those between
+      the two.  It is the one that is found.
     """
 
     shared: Broadcast
@@ -244,6 +246,8 @@ class DifferenceRows:
             own = np.count_nonzero(level == 0)  # no set of another component has these
             larger = near * (n_b[i] - n_a[i])
             found = min(len(d) - (apart * len(d) + larger) // (2 * apart), most)
+            if not linked[i]:
+                found = min(found, (most - 1) // 2 + 1)
             if apart * (len(d) - 2 * own) <= larger:
                 found = 0
             looked_up = 0 if linked[i] else most
