@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowaudit.session import ensure_checkpoint_dir
@@ -147,3 +147,128 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: floa
             .checkpoint(eager=True)
         )
     return ranks.select("node", "rank")
+
+
+def _least_reaching(edges: DataFrame) -> DataFrame:
+    """(node, least) for every node of the directed ``edges``: the smallest node id with a
+    path to it, its own included.
+
+    Each round takes the least id over incoming links, then that id's own least id, since
+    whatever reaches a node's predecessor reaches the node.  So a path of n links takes far
+    fewer than n rounds when ids ascend along it, and n at worst.
+    """
+    own = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    least = own.withColumn("least", F.col("node")).withColumn("moved", F.lit(True)).checkpoint(eager=True)
+    while least.filter("moved").limit(1).count():
+        offered = (
+            edges.join(least.filter("moved").select(F.col("node").alias("src"), "least"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("least").alias("offer"))
+        )
+        nearer = least.join(offered, "node", "left").select(
+            "node", F.col("least").alias("before"), F.least("least", "offer").alias("least")
+        )
+        known = least.select(F.col("node").alias("least"), F.col("least").alias("further"))
+        least = (
+            nearer.join(known, "least")
+            .select("node", F.least("least", "further").alias("least"), "before")
+            .select("node", "least", (F.col("least") < F.col("before")).alias("moved"))
+            .checkpoint(eager=True)
+        )
+    return least.select("node", "least")
+
+
+def _on_the_way(edges: DataFrame) -> DataFrame:
+    """The links left once those that start at a node without incoming links, or end at one
+    without outgoing links, are taken away again and again: no cycle loses a link."""
+    left = edges.count()
+    while left:
+        edges = (
+            edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+            .join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+            .select("src", "dst")
+            .checkpoint(eager=True)
+        )
+        before, left = left, edges.count()
+        # The rest is left to the labels, which cross long paths in fewer rounds.
+        if left > 0.9 * before:
+            break
+    return edges
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node on a directed cycle with another node: component is
+    the smallest id of the nodes that it reaches and that reach it.
+
+    Per round every node learns the smallest id that reaches it.  Nodes of one component agree
+    on it, so links between nodes that differ are dropped; a node that in turn reaches its
+    smallest id, along the links left, is in that id's component.  The others go on.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    found = e.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
+    while True:
+        e = _on_the_way(e)
+        if not e.limit(1).count():
+            break
+        source = _least_reaching(e)
+        e = _within(e, source).checkpoint(eager=True)
+        target = _least_reaching(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both = source.join(target.withColumnRenamed("least", "target"), "node").checkpoint(eager=True)
+        settled = F.col("least") == F.col("target")
+        found = found.unionByName(both.filter(settled).select("node", F.col("least").alias("component")))
+        labels = both.filter(~settled).select("node", F.struct("least", "target").alias("least"))
+        e = _within(e, labels).checkpoint(eager=True)
+    # A node that only itself leads back to isn't on a cycle.
+    shared = found.filter(F.col("node") != F.col("component")).select("component").distinct()
+    return found.join(shared, "component", "left_semi").select("node", "component")
+
+
+def _within(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links between nodes with the same label (``least``)."""
+    return (
+        edges.join(labels.select(F.col("node").alias("src"), F.col("least").alias("_from")), "src")
+        .join(labels.select(F.col("node").alias("dst"), F.col("least").alias("_to")), "dst")
+        .filter(F.col("_from") == F.col("_to"))
+        .select("src", "dst")
+    )
+
+
+def core_numbers(edges: DataFrame, least: int = 2) -> DataFrame:
+    """(node, core, links) for every node whose core is at least ``least``: the greatest k for
+    which some set of nodes holds it and links each of its nodes to at least k others in it.
+    ``links`` counts its linked nodes whose core is no smaller.
+
+    Every node starts with its number of links and lowers it, round by round, to the greatest
+    k for which k linked nodes still claim k or more (Montresor et al., 2013).  Linked nodes
+    are counted per claim first, so a node with very many links is never gathered in one place,
+    and nodes below ``least`` leave with their links.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    one_way = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    links = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    links = links.checkpoint(eager=True)
+    claims = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core"))
+    claims = claims.filter(F.col("core") >= least).checkpoint(eager=True)
+    mark = None
+    while True:
+        before, mark = mark, tuple(claims.agg(F.count(F.lit(1)), F.sum("core")).first())
+        seen = links.join(claims.select(F.col("node").alias("dst"), F.col("core").alias("claim")), "dst")
+        counted = seen.groupBy(F.col("src").alias("node"), "claim").agg(F.count(F.lit(1)).alias("n"))
+        if mark == before:
+            break
+        # One row per node and distinct claim.
+        downwards = Window.partitionBy("node").orderBy(F.desc("claim"))
+        claims = (
+            counted.withColumn("n", F.sum("n").over(downwards))
+            .groupBy("node")
+            .agg(F.max(F.least("claim", "n")).alias("core"))
+            .filter(F.col("core") >= least)
+            .checkpoint(eager=True)
+        )
+    return (
+        claims.join(counted, "node")
+        .filter(F.col("claim") >= F.col("core"))
+        .groupBy("node", "core")
+        .agg(F.sum("n").alias("links"))
+    )

@@ -89,8 +89,9 @@ def _sort_key(c: Column, dtype) -> tuple[Column, Column]:
     """Exact numeric keys that order a column's values: (integral, fractional)."""
     none_i, none_f = F.lit(None).cast("decimal(38,0)"), F.lit(None).cast("double")
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        micros = F.unix_micros(c) if isinstance(dtype, TimestampType) else F.unix_micros(c.cast("timestamp"))
-        return micros.cast("decimal(38,0)"), none_f
+        # Wall-clock times are read as UTC: the session's zone may skip or repeat an hour.
+        instant = c if isinstance(dtype, TimestampType) else F.concat(c.cast("string"), F.lit("Z")).cast("timestamp")
+        return F.unix_micros(instant).cast("decimal(38,0)"), none_f
     if isinstance(dtype, DateType):
         return F.unix_date(c).cast("decimal(38,0)"), none_f
     if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)) or (

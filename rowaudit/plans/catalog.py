@@ -5,6 +5,7 @@ from __future__ import annotations
 from rowaudit.plans import (
     activity,
     exports,
+    fraud,
     history,
     incremental,
     insights,
@@ -85,6 +86,9 @@ QUERIES = {
     "referral_graph_components": network.referral_graph_components,
     "referral_generations": network.referral_generations,
     "referrer_influence_rank": network.referrer_influence_rank,
+    "fraud_network_cases": fraud.fraud_network_cases,
+    "referral_rings": fraud.referral_rings,
+    "referral_phone_cores": fraud.referral_phone_cores,
     # keyed state and streams
     "latest_referral_state": state.latest_referral_state,
     "member_dimension_upsert": state.member_dimension_upsert,

@@ -96,6 +96,15 @@ SCHEMAS: dict[str, StructType] = {
 
 REFERRAL_TABLES = list(SCHEMAS)
 
+# Who invited whom into the club: not part of the audit, read by the network jobs.
+SCHEMAS["member_joins"] = _schema(
+    ("join_id", L),
+    ("user_id", S),
+    ("inviter_id", S),
+    ("joined_at", T),
+    ("join_type", S),
+)
+
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
