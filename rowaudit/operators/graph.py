@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowaudit.session import ensure_checkpoint_dir
+from rowaudit.session import ensure_checkpoint_dir, scratch_dir
 
 CHECKPOINT_EVERY = 4
 
@@ -149,6 +149,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: floa
     return ranks.select("node", "rank")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read again.  Unlike a checkpoint, the
+    table doesn't hand on what the optimizer inferred, which grows with every self-join."""
+    path = scratch_dir(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _least_reaching(edges: DataFrame) -> DataFrame:
     """(node, least) for every node of the directed ``edges``: the smallest node id with a
     path to it, its own included.
@@ -158,7 +166,7 @@ def _least_reaching(edges: DataFrame) -> DataFrame:
     fewer than n rounds when ids ascend along it, and n at worst.
     """
     own = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    least = own.withColumn("least", F.col("node")).withColumn("moved", F.lit(True)).checkpoint(eager=True)
+    least = _stored(own.withColumn("least", F.col("node")).withColumn("moved", F.lit(True)))
     while least.filter("moved").limit(1).count():
         offered = (
             edges.join(least.filter("moved").select(F.col("node").alias("src"), "least"), "src")
@@ -169,11 +177,10 @@ def _least_reaching(edges: DataFrame) -> DataFrame:
             "node", F.col("least").alias("before"), F.least("least", "offer").alias("least")
         )
         known = least.select(F.col("node").alias("least"), F.col("least").alias("further"))
-        least = (
+        least = _stored(
             nearer.join(known, "least")
             .select("node", F.least("least", "further").alias("least"), "before")
             .select("node", "least", (F.col("least") < F.col("before")).alias("moved"))
-            .checkpoint(eager=True)
         )
     return least.select("node", "least")
 
@@ -183,11 +190,10 @@ def _on_the_way(edges: DataFrame) -> DataFrame:
     without outgoing links, are taken away again and again: no cycle loses a link."""
     left = edges.count()
     while left:
-        edges = (
+        edges = _stored(
             edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
             .join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
             .select("src", "dst")
-            .checkpoint(eager=True)
         )
         before, left = left, edges.count()
         # The rest is left to the labels, which cross long paths in fewer rounds.
@@ -205,20 +211,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     smallest id, along the links left, is in that id's component.  The others go on.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    e = _stored(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     found = e.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
     while True:
         e = _on_the_way(e)
         if not e.limit(1).count():
             break
         source = _least_reaching(e)
-        e = _within(e, source).checkpoint(eager=True)
+        e = _stored(_within(e, source))
         target = _least_reaching(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        both = source.join(target.withColumnRenamed("least", "target"), "node").checkpoint(eager=True)
+        both = _stored(source.join(target.withColumnRenamed("least", "target"), "node"))
         settled = F.col("least") == F.col("target")
         found = found.unionByName(both.filter(settled).select("node", F.col("least").alias("component")))
         labels = both.filter(~settled).select("node", F.struct("least", "target").alias("least"))
-        e = _within(e, labels).checkpoint(eager=True)
+        e = _stored(_within(e, labels))
     # A node that only itself leads back to isn't on a cycle.
     shared = found.filter(F.col("node") != F.col("component")).select("component").distinct()
     return found.join(shared, "component", "left_semi").select("node", "component")
