@@ -10,6 +10,7 @@ from rowaudit.plans import (
     incremental,
     insights,
     network,
+    privacy,
     profiling,
     quality,
     referrals,
@@ -17,7 +18,7 @@ from rowaudit.plans import (
     rewards,
     state,
 )
-from rowaudit.streaming import audit, hourly, jobs
+from rowaudit.streaming import audit, grants, hourly, jobs
 
 QUERIES = {
     # the audit and its steps
@@ -51,6 +52,7 @@ QUERIES = {
     "late_log_rows": quality.late_log_rows,
     "export_quarantine": exports.export_quarantine,
     "column_drift_monthly": exports.column_drift_monthly,
+    "erase_deleted_members": privacy.erase_deleted_members,
     # rewards and history
     "reward_reconciliation": rewards.reward_reconciliation,
     "grant_wait_curve": rewards.grant_wait_curve,
@@ -96,6 +98,8 @@ QUERIES = {
     "stream_reward_rollup": jobs.stream_reward_rollup,
     "stream_latest_referral_state": jobs.stream_latest_referral_state,
     "stream_hourly_grants": hourly.stream_hourly_grants,
+    "stream_payment_grants": grants.stream_payment_grants,
+    "stream_overdue_rewards": grants.stream_overdue_rewards,
     "incremental_referral_audit": incremental.incremental_referral_audit,
     "stream_referral_audit": audit.stream_referral_audit,
     "referrer_anomaly_score": insights.referrer_anomaly_score,

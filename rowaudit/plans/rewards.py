@@ -27,6 +27,13 @@ def _due(details: DataFrame) -> DataFrame:
     )
 
 
+def due_rewards(t: dict[str, DataFrame]) -> DataFrame:
+    """Referrals whose reward is due, with its days and the time of the payment, whatever the
+    reward log says."""
+    without_log = {**t, "user_referral_logs": t["user_referral_logs"].limit(0)}
+    return _due(details_from_tables(without_log)).filter("days_due IS NOT NULL").select("referral_id", "days_due", "due_from")
+
+
 def _grants(logs: DataFrame) -> DataFrame:
     """Per referral of the log that was granted a reward: number of grants and the first one."""
     return (

@@ -36,7 +36,9 @@ def drop_late(rows: DataFrame, lateness: dt.timedelta, seen_before=None) -> Data
     of earlier batches in microseconds since 1970 (None for the first)."""
     scanned = prior_max(rows, "id", "created_at", "_prior")
     prior = F.col("_prior") if seen_before is None else F.greatest("_prior", F.timestamp_micros(F.lit(seen_before)))
-    keep = prior.isNull() | (F.col("created_at") >= prior - F.make_dt_interval(secs=F.lit(lateness.total_seconds())))
+    # Counted in microseconds, since intervals of whole days follow the session zone.
+    oldest = F.unix_micros(prior) - lateness // dt.timedelta(microseconds=1)
+    keep = prior.isNull() | (F.unix_micros("created_at") >= oldest)
     return scanned.filter(keep).drop("_prior")
 
 
