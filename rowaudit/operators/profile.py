@@ -1,11 +1,12 @@
-"""Column profiles of whole tables in a fixed number of scans.
+"""Column profiles of whole tables, however many columns they have.
 
 A profile has one row per column: type, row count, NULL count and share, distinct
 count, range and a few sample values.  Asking one question per column would scan the
-table a few times per column; here one unpivot of the values as text, counted per
-(column, value), answers every question of the exact profile in a single scan.  The de-duplication is a partial
-aggregate, so hot values collapse on the map side, and the three smallest values per
-column are found with a per-partition group limit before the shuffle.
+table a few times per column; here the values are unpivoted as text and counted per
+(column, value) in a single scan, and the stored counts answer every question of the exact
+profile.  Counting is a partial aggregate, so hot values collapse on the map side, and the
+three smallest values per column are found with a per-partition group limit before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql.types import (
 
 from rowaudit.functions.nulls import normalize_nulls_any_type
 from rowaudit.functions.time import utc_wallclock
+from rowaudit.session import ensure_checkpoint_dir
 
 PROFILE_COLUMNS = [
     "table_name",
@@ -140,13 +142,15 @@ def profile_tables(tables: dict[str, DataFrame], normalize: bool = True) -> Data
     A partial aggregate per (table, column, text) gives each value's count; from those
     distinct values come the row count (markers), the NULL count (rows minus counted
     values), the distinct count, the typed minimum and maximum (by exact numeric sort
-    keys) and the three smallest texts.  No table is read twice.
+    keys) and the three smallest texts.  The counts are checkpointed: no table is read twice.
     """
     keys = ["table_name", "ordinal"]
     values, meta = _unpivot(tables, normalize)
     counted = values.groupBy(*keys, "value").agg(
         F.count(F.lit(1)).alias("n"), F.max("ki").alias("ki"), F.max("kf").alias("kf")
     )
+    ensure_checkpoint_dir(values.sparkSession)
+    counted = counted.checkpoint()
     rows = counted.filter(F.col("ordinal") == -1).groupBy("table_name").agg(F.sum("n").alias("row_count"))
     per_col = (
         counted.filter(F.col("ordinal") >= 0)
@@ -286,8 +290,3 @@ def approx_profile_tables(tables: dict[str, DataFrame], normalize: bool = True,
 def approx_profile_table(df: DataFrame, table_name: str, normalize: bool = True, exact_below: int = 100) -> DataFrame:
     """:func:`approx_profile_tables` for a single table."""
     return approx_profile_tables({table_name: df}, normalize, exact_below)
-
-
-def union_profiles(profiles: list[DataFrame]) -> DataFrame:
-    """Stack per-table profiles by column name, keeping every row."""
-    return reduce(DataFrame.unionByName, profiles)

@@ -27,6 +27,7 @@ from rowaudit.operators.numbering import sequential_id
 from rowaudit.operators.rollup import grant_rollup
 from rowaudit.operators.rules import Rule, first_code, first_reason, holds, verdict
 from rowaudit.sources.files import write_report
+from rowaudit.session import scratch_dir
 from rowaudit.sources.tables import REFERRAL_TABLES, load_table, load_tables
 
 # Status descriptions of the scheme (Indonesian): pending, successful, failed.
@@ -318,22 +319,23 @@ REPORT_TIE_BREAKERS = [
 ]
 
 
-def report(judged: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
+def report(judged: DataFrame) -> DataFrame:
     """The 23-column report: a gap-free id in referral_id order, local times under the
-    UTC names.  ``key_sample`` (referral ids of the fact table) lets the numbering pick
-    its ranges without computing the joins twice."""
-    cols = [c if isinstance(c, str) else c[0] for c in REPORT_COLUMNS if c != "referral_details_id"]
+    UTC names.  Numbering reads the rows more than once, so pass a stored table."""
     numbered = sequential_id(
-        judged.select(*cols, F.col("updated_at").alias("_updated_utc")),
+        judged.select(*_judged_columns(), F.col("updated_at").alias("_updated_utc")),
         "referral_id",
         "referral_details_id",
         tie_breakers=REPORT_TIE_BREAKERS,
-        key_sample=key_sample,
         split_depth=2,
     )
     return numbered.select(*[F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1]) for c in REPORT_COLUMNS])
 
 
+def _judged_columns() -> list[str]:
+    return [c if isinstance(c, str) else c[0] for c in REPORT_COLUMNS if c != "referral_details_id"]
+
+
 # --------------------------------------------------------------------------- queries
 
 
@@ -447,11 +449,13 @@ def rule_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def referral_audit(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The flagship report: one row per referral row, 23 columns, gap-free id.
+    """The flagship report: one row per referral row, 23 columns, gap-free id.  The judged rows
+    are stored before they are numbered, so the joins run once.
     ``fmt="csv"`` reads headed CSV exports with the same declared schemas."""
-    t = _load(spark, source_dir, fmt=fmt)
-    keys = t["user_referrals"].select("referral_id", F.col("updated_at").alias("_updated_utc"))
-    return report(judge(details_from_tables(t)), key_sample=keys)
+    path = scratch_dir(spark, "judged-referrals")
+    judged = judge(details_from_tables(_load(spark, source_dir, fmt=fmt)))
+    judged.select(*_judged_columns(), "updated_at").write.parquet(path)
+    return report(spark.read.parquet(path))
 
 
 def run_referral_audit(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:

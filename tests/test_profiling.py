@@ -50,3 +50,30 @@ def test_profile_edge_cases(spark):
     assert rows["b"].null_count == 2 and rows["b"].distinct_value_count == 1
     assert rows["c"].null_count == 2 and rows["c"].min_value == "1.5"
     assert rows["a"].null_percentage == 33.33
+
+
+def test_profile_reads_its_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = spark.range(1000).selectExpr("id", "id % 7 AS week_day", "string(id) AS name").mapInPandas(
+        count_rows, "id long, week_day long, name string"
+    )
+    rows = {r.column_name: r.distinct_value_count for r in profile_table(df, "t").collect()}
+    assert rows == {"id": 1000, "week_day": 7, "name": 1000}
+    assert read.value == 1000
+
+
+def test_range_of_wall_clock_times_ignores_the_session_zone(spark):
+    """New York skips the hour from 02:00 on this day."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = "VALUES TIMESTAMP_NTZ '2024-03-10 02:30:00', TIMESTAMP_NTZ '2024-03-10 03:00:00' AS t(at)"
+        row = profile_table(spark.sql(f"SELECT at FROM {times}"), "t").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.min_value, row.max_value) == ("2024-03-10 02:30:00", "2024-03-10 03:00:00")

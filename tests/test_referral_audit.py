@@ -77,3 +77,9 @@ def test_report_same_for_any_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_report_reads_judged_rows_without_joining_again(spark, sf001):
+    """The one join left adds the offsets of the numbering."""
+    plan = referrals.referral_audit(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "user_referrals" not in plan
