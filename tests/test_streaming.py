@@ -8,9 +8,11 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from rowaudit.operators.merge import KeyedTable
 from rowaudit.plans import referrals, state
+from rowaudit.sources.tables import REFERRAL_TABLES
 from rowaudit.streaming import audit, hourly, jobs
 
 
@@ -111,3 +113,24 @@ def test_hourly_lateness_drops_rows(spark, sf01):
     table = pq.read_table(os.path.join(sf01, "user_referral_logs.parquet"))
     distinct_ids = len(pc.unique(table["id"]))
     assert 0 < counted <= distinct_ids
+
+
+# Each streaming job and a query that gives the same rows from single files.
+STREAMED = {
+    "stream_hourly_grants": (hourly.stream_hourly_grants, hourly.hourly_grants_with_lateness),
+}
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_streams_tables_stored_as_folders(spark, sf001, tmp_path, name):
+    """Large exports hold a folder of parts where small ones hold a file."""
+    for table in REFERRAL_TABLES:
+        rows = pq.read_table(os.path.join(sf001, f"{table}.parquet"))
+        (tmp_path / f"{table}.parquet").mkdir()
+        half = rows.num_rows // 2
+        for i, part in enumerate((rows.slice(0, half), rows.slice(half))):
+            pq.write_table(part, tmp_path / f"{table}.parquet" / f"part-{i}.parquet")
+    stream, batch = STREAMED[name]
+    got = stream(spark, str(tmp_path))
+    _same(got, batch(spark, sf001))
+    assert got.count()
