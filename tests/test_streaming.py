@@ -118,6 +118,7 @@ def test_hourly_lateness_drops_rows(spark, sf01):
 # Each streaming job and a query that gives the same rows from single files.
 STREAMED = {
     "stream_hourly_grants": (hourly.stream_hourly_grants, hourly.hourly_grants_with_lateness),
+    "stream_latest_referral_state": (jobs.stream_latest_referral_state, state.latest_referral_state),
 }
 
 
