@@ -13,7 +13,7 @@ import pytest
 from rowaudit.operators.merge import KeyedTable
 from rowaudit.plans import referrals, state
 from rowaudit.sources.tables import REFERRAL_TABLES
-from rowaudit.streaming import audit, hourly, jobs
+from rowaudit.streaming import audit, grants, hourly, jobs
 
 
 def _split(source_dir, name, parts, order=None, reverse=False):
@@ -119,6 +119,7 @@ def test_hourly_lateness_drops_rows(spark, sf01):
 STREAMED = {
     "stream_hourly_grants": (hourly.stream_hourly_grants, hourly.hourly_grants_with_lateness),
     "stream_latest_referral_state": (jobs.stream_latest_referral_state, state.latest_referral_state),
+    "stream_overdue_rewards": (grants.stream_overdue_rewards, grants.stream_overdue_rewards),
 }
 
 
