@@ -120,6 +120,7 @@ STREAMED = {
     "stream_hourly_grants": (hourly.stream_hourly_grants, hourly.hourly_grants_with_lateness),
     "stream_latest_referral_state": (jobs.stream_latest_referral_state, state.latest_referral_state),
     "stream_overdue_rewards": (grants.stream_overdue_rewards, grants.stream_overdue_rewards),
+    "stream_payment_grants": (grants.stream_payment_grants, grants.stream_payment_grants),
 }
 
 
