@@ -121,6 +121,7 @@ STREAMED = {
     "stream_latest_referral_state": (jobs.stream_latest_referral_state, state.latest_referral_state),
     "stream_overdue_rewards": (grants.stream_overdue_rewards, grants.stream_overdue_rewards),
     "stream_payment_grants": (grants.stream_payment_grants, grants.stream_payment_grants),
+    "stream_referral_audit": (audit.stream_referral_audit, referrals.referral_audit),
 }
 
 
