@@ -122,6 +122,7 @@ STREAMED = {
     "stream_overdue_rewards": (grants.stream_overdue_rewards, grants.stream_overdue_rewards),
     "stream_payment_grants": (grants.stream_payment_grants, grants.stream_payment_grants),
     "stream_referral_audit": (audit.stream_referral_audit, referrals.referral_audit),
+    "stream_reward_rollup": (jobs.stream_reward_rollup, referrals.reward_log_rollup_query),
 }
 
 
