@@ -186,24 +186,29 @@ def approx_grant_latency_quantiles(spark: SparkSession, source_dir: str, accurac
     )
 
 
+def sketched_referees(refs: DataFrame, referrers: DataFrame) -> DataFrame:
+    """(referrer_id, _est): a sketched count of distinct referee phones of the given referrers."""
+    rows = refs.join(referrers.select("referrer_id"), "referrer_id", "left_semi")
+    return rows.groupBy("referrer_id").agg(F.approx_count_distinct("referee_phone", 0.01).alias("_est"))
+
+
 def approx_distinct_referees(spark: SparkSession, source_dir: str, exact_below: int = 100) -> DataFrame:
     """Per referrer: rows, and a sketched count of distinct referee phones.
 
-    A HyperLogLog++ sketch (about 1% error) gives the count; referrers whose estimate is
-    small are recounted exactly, which is cheap because their groups are small.
+    A HyperLogLog++ sketch (about 1% error) takes some kilobytes, so only referrers with many
+    rows get one.  The others, and those whose estimate is small, are counted exactly, which is
+    cheap because their groups are small.
     """
     refs = load_table(spark, source_dir, "user_referrals").filter(F.col("referrer_id").isNotNull())
-    est = refs.groupBy("referrer_id").agg(
-        F.count(F.lit(1)).alias("referral_rows"),
-        F.approx_count_distinct("referee_phone", 0.01).alias("_est"),
-    )
-    small = est.filter(F.col("_est") < 2 * exact_below).select("referrer_id")
+    rows = refs.groupBy("referrer_id").agg(F.count(F.lit(1)).alias("referral_rows"))
+    est = sketched_referees(refs, rows.filter(F.col("referral_rows") >= 2 * exact_below))
+    est = est.filter(F.col("_est") >= 2 * exact_below)
     exact = (
-        refs.join(small, "referrer_id", "left_semi")
+        refs.join(est, "referrer_id", "left_anti")
         .groupBy("referrer_id")
         .agg(F.count_distinct("referee_phone").alias("_exact"))
     )
-    return est.join(exact, "referrer_id", "left").select(
+    return rows.join(est, "referrer_id", "left").join(exact, "referrer_id", "left").select(
         "referrer_id", "referral_rows", F.coalesce("_exact", "_est").cast("long").alias("approx_referees")
     )
 
