@@ -240,6 +240,26 @@ def _within(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def linked_enough(links: DataFrame, least: int) -> DataFrame:
+    """The links left once nodes with fewer than ``least`` of them are taken away again and
+    again.  ``links`` holds each link in both directions."""
+    ensure_checkpoint_dir(links.sparkSession)
+    left = links.count()
+    while left:
+        nodes = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).select("src")
+        links = (
+            links.join(nodes, "src", "left_semi")
+            .join(nodes.withColumnRenamed("src", "dst"), "dst", "left_semi")
+            .select("src", "dst")
+            .checkpoint(eager=True)
+        )
+        before, left = left, links.count()
+        # The rest is left to the claims, which lower many nodes at once.
+        if left > 0.9 * before:
+            break
+    return links
+
+
 def core_numbers(edges: DataFrame, least: int = 2) -> DataFrame:
     """(node, core, links) for every node whose core is at least ``least``: the greatest k for
     which some set of nodes holds it and links each of its nodes to at least k others in it.
@@ -247,13 +267,14 @@ def core_numbers(edges: DataFrame, least: int = 2) -> DataFrame:
 
     Every node starts with its number of links and lowers it, round by round, to the greatest
     k for which k linked nodes still claim k or more (Montresor et al., 2013).  Linked nodes
-    are counted per claim first, so a node with very many links is never gathered in one place,
-    and nodes below ``least`` leave with their links.
+    are counted per claim first, so a node with very many links is never gathered in one place.
+    Nodes with fewer than ``least`` links leave first, with their links, so the rounds read only
+    the dense part.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     one_way = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     links = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = links.checkpoint(eager=True)
+    links = linked_enough(links.checkpoint(eager=True), least)
     claims = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core"))
     claims = claims.filter(F.col("core") >= least).checkpoint(eager=True)
     mark = None

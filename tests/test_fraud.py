@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from rowaudit.operators.graph import core_numbers, strong_components
+from rowaudit.operators.graph import core_numbers, linked_enough, strong_components
 from rowaudit.plans import fraud, network, quality, referrals
 from rowaudit.sources.tables import load_table
 
@@ -72,6 +72,14 @@ def test_rings_and_cores_of_made_up_graphs(spark, links):
     assert {r.node: (r.core, r.links) for r in core_numbers(edges).collect()} == cores(links)
 
 
+def test_core_rounds_read_only_the_dense_part(spark):
+    """A triangle with a tail, and a star: made up."""
+    one_way = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), *((9, n) for n in range(10, 40))]
+    links = spark.createDataFrame(one_way + [(b, a) for a, b in one_way], "src long, dst long")
+    left = {(r.src, r.dst) for r in linked_enough(links, 2).collect()}
+    assert left == {(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a != b}
+
+
 @pytest.mark.parametrize("name", TABLES)
 def test_member_rings(spark, name):
     nodes, edges = network.referral_links(spark, folder(name))
