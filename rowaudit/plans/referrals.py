@@ -157,6 +157,7 @@ def join_referrals(c: dict[str, DataFrame]) -> DataFrame:
                     "membership_expired_date": "referrer_membership_expired_date",
                     "is_deleted": "referrer_is_deleted",
                 },
+                spread_by="referral_id",
             ),
             Lookup(c["leads"], "referee_id", "lead_id", {"source_category": "lead_source_category"}),
             # Code tables of a handful of rows.
@@ -178,6 +179,7 @@ def join_referrals(c: dict[str, DataFrame]) -> DataFrame:
                     "timezone_transaction": "timezone_transaction",
                     "transaction_type": "transaction_type",
                 },
+                spread_by="referral_id",
             ),
             Lookup(
                 c["rollup"],
