@@ -169,16 +169,16 @@ def _least_reaching(edges: DataFrame) -> DataFrame:
     least = _stored(own.withColumn("least", F.col("node")).withColumn("moved", F.lit(True)))
     while least.filter("moved").limit(1).count():
         offered = (
-            edges.join(least.filter("moved").select(F.col("node").alias("src"), "least"), "src")
+            edges.join(least.filter("moved").select(F.col("node").alias("src"), "least").hint("merge"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("least").alias("offer"))
         )
-        nearer = least.join(offered, "node", "left").select(
+        nearer = least.join(offered.hint("merge"), "node", "left").select(
             "node", F.col("least").alias("before"), F.least("least", "offer").alias("least")
         )
         known = least.select(F.col("node").alias("least"), F.col("least").alias("further"))
         least = _stored(
-            nearer.join(known, "least")
+            nearer.join(known.hint("merge"), "least")
             .select("node", F.least("least", "further").alias("least"), "before")
             .select("node", "least", (F.col("least") < F.col("before")).alias("moved"))
         )
@@ -191,8 +191,8 @@ def _on_the_way(edges: DataFrame) -> DataFrame:
     left = edges.count()
     while left:
         edges = _stored(
-            edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-            .join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+            edges.join(edges.select(F.col("dst").alias("src")).distinct().hint("merge"), "src", "left_semi")
+            .join(edges.select(F.col("src").alias("dst")).distinct().hint("merge"), "dst", "left_semi")
             .select("src", "dst")
         )
         before, left = left, edges.count()
@@ -209,6 +209,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Per round every node learns the smallest id that reaches it.  Nodes of one component agree
     on it, so links between nodes that differ are dropped; a node that in turn reaches its
     smallest id, along the links left, is in that id's component.  The others go on.
+
+    There are many rounds, so the joins are merge joins: broadcasts would pass through the
+    Spark driver in each.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = _stored(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
@@ -220,21 +223,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
         source = _least_reaching(e)
         e = _stored(_within(e, source))
         target = _least_reaching(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        both = _stored(source.join(target.withColumnRenamed("least", "target"), "node"))
+        both = _stored(source.join(target.withColumnRenamed("least", "target").hint("merge"), "node"))
         settled = F.col("least") == F.col("target")
         found = found.unionByName(both.filter(settled).select("node", F.col("least").alias("component")))
         labels = both.filter(~settled).select("node", F.struct("least", "target").alias("least"))
         e = _stored(_within(e, labels))
     # A node that only itself leads back to isn't on a cycle.
     shared = found.filter(F.col("node") != F.col("component")).select("component").distinct()
-    return found.join(shared, "component", "left_semi").select("node", "component")
+    return found.join(shared.hint("merge"), "component", "left_semi").select("node", "component")
 
 
 def _within(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Links between nodes with the same label (``least``)."""
     return (
-        edges.join(labels.select(F.col("node").alias("src"), F.col("least").alias("_from")), "src")
-        .join(labels.select(F.col("node").alias("dst"), F.col("least").alias("_to")), "dst")
+        edges.join(labels.select(F.col("node").alias("src"), F.col("least").alias("_from")).hint("merge"), "src")
+        .join(labels.select(F.col("node").alias("dst"), F.col("least").alias("_to")).hint("merge"), "dst")
         .filter(F.col("_from") == F.col("_to"))
         .select("src", "dst")
     )

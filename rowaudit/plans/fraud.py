@@ -70,20 +70,20 @@ def referral_rings(spark: SparkSession, source_dir: str) -> DataFrame:
     invited = (
         load_table(spark, source_dir, "member_joins")
         .select(F.col("inviter_id").alias("src"), F.col("user_id").alias("dst"))
-        .join(members.select(F.col("node").alias("src")), "src", "left_semi")
-        .join(members.select(F.col("node").alias("dst")), "dst", "left_semi")
+        .join(members.select(F.col("node").alias("src")).hint("merge"), "src", "left_semi")
+        .join(members.select(F.col("node").alias("dst")).hint("merge"), "dst", "left_semi")
     )
     ensure_checkpoint_dir(spark)
     links = referred.unionByName(invited).filter("src != dst").distinct().checkpoint(eager=True)
     rings = strong_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("ring"))
     sizes = rings.groupBy("ring").agg(F.count(F.lit(1)).alias("members"))
     brought = (
-        links.join(rings.select(F.col("user_id").alias("src"), "ring"), "src")
-        .join(rings.select(F.col("user_id").alias("dst"), "ring"), ["dst", "ring"])
+        links.join(rings.select(F.col("user_id").alias("src"), "ring").hint("merge"), "src")
+        .join(rings.select(F.col("user_id").alias("dst"), "ring").hint("merge"), ["dst", "ring"])
         .groupBy(F.col("src").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("brought"))
     )
-    return rings.join(sizes, "ring").join(brought, "user_id").select("user_id", "ring", "members", "brought")
+    return rings.join(sizes.hint("merge"), "ring").join(brought.hint("merge"), "user_id").select("user_id", "ring", "members", "brought")
 
 
 def referral_phone_cores(spark: SparkSession, source_dir: str) -> DataFrame:

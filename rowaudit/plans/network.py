@@ -29,8 +29,8 @@ def referral_links(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
         F.col("user_id").alias("dst"), F.col("phone_number").alias("referee_phone")
     )
     edges = (
-        pairs.join(referred, "referee_phone")
-        .join(nodes, F.col("referrer_id") == F.col("node"), "left_semi")
+        pairs.join(referred.hint("merge"), "referee_phone")
+        .join(nodes.hint("merge"), F.col("referrer_id") == F.col("node"), "left_semi")
         .select(F.col("referrer_id").alias("src"), "dst")
         .distinct()
     )

@@ -132,3 +132,9 @@ def test_network_cases(spark, name):
     got = sorted(fraud.fraud_network_cases(spark, at).collect(), key=lambda r: r.priority)
     assert [tuple(r) for r in got] == [(*c, i) for i, c in enumerate(want, 1)]
     assert got
+
+
+def test_rings_send_no_table_through_the_driver(spark, capsys):
+    fraud.referral_rings(spark, folder("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
