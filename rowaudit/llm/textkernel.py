@@ -17,7 +17,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+#: Numpy needs up to 50 times as much for a moment, in every task.
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 50_000
 
 _BYTES = np.arange(256)
@@ -47,7 +48,7 @@ def _powers(base: int, n: int) -> np.ndarray:
         kept = np.full(max(n, 1 << 20), base, np.uint64)
         kept[0] = 1
         np.multiply.accumulate(kept, out=kept)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 16 * SLICE_BYTES:
             _power_cache[base] = kept
     return kept[:n]
 

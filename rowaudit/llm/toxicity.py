@@ -28,6 +28,8 @@ PREFIX_BYTES = (4, 5, 6)
 TRAINING_DOCS = 20_000
 LEXICON_SIZE = 20_000
 SEGMENT_WORDS = 32
+#: Segments start anew in every slice, so few slices lose few words.
+SEGMENT_SLICE_BYTES = 4 << 20
 SEGMENTS = 20_000
 
 
@@ -131,7 +133,7 @@ def _segments(lexicon: np.ndarray) -> Callable:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, texts in text_slices(batch.column("text")):
+            for lo, hi, texts in text_slices(batch.column("text"), SEGMENT_SLICE_BYTES):
                 words = Words(texts, ALPHANUMERIC)
                 toxic = batch.column("label").slice(lo, hi - lo).to_numpy(zero_copy_only=False) > 0
                 n = len(words.starts) // SEGMENT_WORDS
