@@ -19,14 +19,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowaudit.llm.hashfilter import build_filter, join_few, passes
+from rowaudit.llm.hashfilter import bits_for, build_filter, join_few, passes
 from rowaudit.llm.joins import broadcast_if_small, prepare_session, row_key, shuffle_files_removed
 from rowaudit.llm.textkernel import SPACED, Words, ngram_hashes, text_slices
 
 LEAST_WORDS = 20
+#: Passages whose anchor occurs this often are compared by partial aggregates, so that no task gets all of one.
+COMMON = 1000
 
 
 def _units(separator: str, least_words: int) -> Callable:
@@ -74,9 +76,9 @@ def _words(texts: list[str], removed: list, separator: str) -> tuple[Words, np.n
     return Words(pa.array(joined, pa.large_string()), SPACED), np.concatenate([np.zeros(0, bool), *gone])
 
 
-def _passages(separator: str, least_words: int, repeated: Broadcast | None) -> Callable:
+def _passages(separator: str, least_words: int, repeated: Broadcast | None, common: Broadcast | None = None) -> Callable:
     """Without ``repeated``, the anchors of all passages of ``least_words`` words; with it, the
-    passages whose anchor it holds.
+    passages whose anchor it holds, and whether ``common`` holds it too.
 
     A passage's anchor is the least hash of the shorter word runs inside it, so equal passages
     have equal anchors, and overlapping ones mostly share theirs.
@@ -99,7 +101,8 @@ def _passages(separator: str, least_words: int, repeated: Broadcast | None) -> C
                 if repeated is None:
                     yield pa.RecordBatch.from_pydict({"hash": pa.array(runs[np.unique(anchor)].view(np.int64))})
                     continue
-                start = start[passes(repeated.value, runs[anchor])]
+                near = passes(repeated.value, runs[anchor])
+                start, anchor = start[near], anchor[near]
                 text = np.searchsorted(words.first, start, "right") - 1
                 rows = pa.array(lo + text)
                 yield pa.RecordBatch.from_pydict(
@@ -108,6 +111,7 @@ def _passages(separator: str, least_words: int, repeated: Broadcast | None) -> C
                         "row_id": batch.column("row_id").take(rows),
                         "word": pa.array(start - words.first[text]),
                         "hash": pa.array(ngram_hashes(words.hashes, least_words)[start].view(np.int64)),
+                        "common": pa.array(passes(common.value, runs[anchor])),
                     }
                 )
 
@@ -199,20 +203,28 @@ def drop_repeated_passages(
         )
         rest = join_few(texts, removed, "row_id", "_row")
         anchors = rest.mapInArrow(_passages(separator, least_words, None), "hash long")
-        repeated = build_filter(anchors.groupBy("hash").count().filter("count > 1"), "hash")
-        schema = f"id {id_type}, row_id long, word long, hash long"
-        passages = rest.mapInArrow(_passages(separator, least_words, repeated), schema).checkpoint()
+        counts = anchors.groupBy("hash").count().filter("count > 1").checkpoint()
+        repeated = build_filter(counts, "hash", bits_for(counts.count()))
+        common = build_filter(counts.filter(F.col("count") >= COMMON), "hash")
+        schema = f"id {id_type}, row_id long, word long, hash long, common boolean"
+        passages = rest.mapInArrow(_passages(separator, least_words, repeated, common), schema).checkpoint()
         place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id", "word")
         firsts = (
-            passages.groupBy("hash")
+            passages.filter("common")
+            .groupBy("hash")
             .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1")
             .select("hash", "first")
             .checkpoint()
         )
+        # Equal passages have equal anchors, so all of them are on the same side.
+        often = passages.filter("common").join(broadcast_if_small(firsts), "hash").select("row_id", "word", "first")
+        # Dealt out before the places are made, which would double the rows on their way.
+        seldom = passages.filter("not common").repartition("hash")
+        seldom = seldom.withColumn("first", F.min(place).over(Window.partitionBy("hash")))
         # A passage that overlaps its own first occurrence is part of it.
         again = (
-            passages.join(broadcast_if_small(firsts), "hash")
+            often.unionByName(seldom.select("row_id", "word", "first"))
             .filter((F.col("row_id") != F.col("first.row_id")) | (F.col("word") >= F.col("first.word") + least_words))
             .groupBy(F.col("row_id").alias("_row"))
             .agg(F.collect_set("word").alias("_passages"))

@@ -3,6 +3,10 @@
 import random
 import re
 
+import numpy as np
+
+from rowaudit.llm import passage_dedup
+from rowaudit.llm.hashfilter import bits_for, build_filter, passes
 from rowaudit.llm.passage_dedup import drop_repeated_passages
 
 
@@ -69,3 +73,25 @@ def test_passages_inside_lines_and_over_short_lines(spark):
     assert got[3].text == f"{some('e', 30)}\nheading\n{some('f', 3)}"
     begin, end = got[2].removed[0]
     assert docs[1][1][begin:end] == shared.upper() + " " and len(got[2].removed) == 1
+
+
+def test_common_and_rare_passages_are_cut_alike(spark, monkeypatch):
+    rng = random.Random(8)  # invented lines
+    runs = [" ".join(f"w{rng.randrange(900)}" for _ in range(12)) for _ in range(30)]
+    docs = [(i % 90, " ".join([f"own{i}", *rng.choices(runs, k=3), f"end{i}"])) for i in range(100)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = []
+    for common in (2, 10, 10**6):
+        monkeypatch.setattr(passage_dedup, "COMMON", common)
+        got.append(sorted((r.doc_id, r.text, str(r.removed)) for r in drop_repeated_passages(df, least_words=8).collect()))
+    assert got[0] == got[1] == got[2] and sum(r[2] != "[]" for r in got[0]) > 60
+
+
+def test_filter_grows_with_its_hashes(spark):
+    """A filter that fills up lets passages through that occur once."""
+    n = 2_000_000
+    held = build_filter(spark.range(n).selectExpr("xxhash64(id) AS hash"), "hash", bits_for(n)).value
+    others = np.random.default_rng(5).integers(0, 2**64 - 1, 100_000, dtype=np.uint64)
+    assert passes(held, others).mean() < 0.02
+    own = [r.hash for r in spark.range(1000).selectExpr("xxhash64(id) AS hash").collect()]
+    assert passes(held, np.array(own, np.int64).view(np.uint64)).all()
