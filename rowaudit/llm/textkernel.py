@@ -17,8 +17,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-#: Numpy needs up to 50 times as much for a moment, in every task.
-SLICE_BYTES = 1 << 20
+#: Numpy needs up to 50 times as much for a moment, and each of an executor's Python workers keeps it.
+SLICE_BYTES = 1 << 18
 SLICE_ROWS = 50_000
 
 _BYTES = np.arange(256)

@@ -134,16 +134,22 @@ def _segments(lexicon: np.ndarray) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, texts in text_slices(batch.column("text"), SEGMENT_SLICE_BYTES):
-                words = Words(texts, ALPHANUMERIC)
                 toxic = batch.column("label").slice(lo, hi - lo).to_numpy(zero_copy_only=False) > 0
-                n = len(words.starts) // SEGMENT_WORDS
-                places = lexicon_places(lexicon, word_features(words))[: n * SEGMENT_WORDS]
+                # Hashing takes much more memory than the places, so it goes by smaller slices.
+                counts, places = [], []
+                for _, _, part in text_slices(texts):
+                    words = Words(part, ALPHANUMERIC)
+                    counts.append(words.counts)
+                    places.append(lexicon_places(lexicon, word_features(words)).astype(np.int32))
+                counts, places = np.concatenate(counts), np.concatenate(places)
+                n = len(places) // SEGMENT_WORDS
+                places = places[: n * SEGMENT_WORDS]
                 found = (places >= 0).any(axis=1)
-                state = found & np.repeat(toxic, words.counts)[: len(found)]
+                state = found & np.repeat(toxic, counts)[: len(found)]
                 keep = found.reshape(n, -1).any(axis=1) | (np.arange(n) % 50 == 0)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "places": pa.array(list(places.reshape(n, -1)[keep].astype(np.int32)), pa.list_(pa.int32())),
+                        "places": pa.array(list(places.reshape(n, -1)[keep]), pa.list_(pa.int32())),
                         "states": pa.array(list(state.reshape(n, -1)[keep].astype(np.int32)), pa.list_(pa.int32())),
                     }
                 )
